@@ -11,3 +11,17 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Functions and classes of this package that run inside tasks (UDFs,
+    ``mapInPandas`` closures, push senders) are serialised by value, so
+    executors need not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

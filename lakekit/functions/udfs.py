@@ -62,12 +62,3 @@ def first_initial_series(s: pd.Series) -> pd.Series:
     first = s.str[:1].str.upper()
     return first.where(s.notna() & (s.str.len() > 0), None)
 
-
-def _ship() -> None:
-    import sys
-
-    from lakekit.session import ship_by_value
-    ship_by_value(sys.modules[__name__])
-
-
-_ship()

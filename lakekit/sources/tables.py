@@ -74,18 +74,18 @@ SENSOR_STREAM_BODY = T.StructType([
     T.StructField("humidity", T.StringType()),
 ])
 
-# Camera detection frame.
+# Camera detection frame; leaves are read as text and converted with try_cast.
 CAMERA_FRAME = T.StructType([
-    T.StructField("timestamp", T.LongType()),
+    T.StructField("timestamp", T.StringType()),
     T.StructField("objects", T.ArrayType(T.StructType([
         T.StructField("id", T.StringType()),
         T.StructField("display_name", T.StringType()),
-        T.StructField("confidence", T.DoubleType()),
+        T.StructField("confidence", T.StringType()),
         T.StructField("position", T.StructType([
-            T.StructField("x", T.DoubleType()),
-            T.StructField("y", T.DoubleType()),
-            T.StructField("width", T.DoubleType()),
-            T.StructField("height", T.DoubleType()),
+            T.StructField("x", T.StringType()),
+            T.StructField("y", T.StringType()),
+            T.StructField("width", T.StringType()),
+            T.StructField("height", T.StringType()),
         ])),
     ]))),
 ])
