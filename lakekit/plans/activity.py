@@ -94,3 +94,11 @@ def vitals_protected_view(vitals: DataFrame, members: DataFrame, principal: str,
         out.createOrReplaceTempView(view)
         return out.sparkSession.table(view)
     return out
+
+VITALS_MASKED_SQL = """
+SELECT device_id,
+       CASE WHEN mrn IS NULL THEN NULL WHEN length(mrn) <= 2 THEN mrn
+            ELSE repeat('*', length(mrn) - 2) || right(mrn, 2) END AS mrn,
+       name, time, heartrate
+FROM vitals
+"""

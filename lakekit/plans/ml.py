@@ -282,3 +282,13 @@ def refresh_embeddings(items: DataFrame, cache: DataFrame, model_id: str, dimens
             .join(todo.select("vec_id"), "vec_id").dropDuplicates(["vec_id"]) \
             .select("vec_id", "model_id", "vector", F.lit(True).alias("computed"))
     return kept.unionByName(fresh)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+STABLE_SPLIT_SQL = """
+WITH h AS (SELECT contact_id, y,
+             (('0x' || right(sha1(CAST(contact_id AS VARCHAR)), 7))::BIGINT % 134217728) * 100.0 / 134217727 AS p
+           FROM campaign_contacts)
+SELECT contact_id, y, CASE WHEN p < 10 THEN 'validation' WHEN p < 20 THEN 'test' ELSE 'train' END AS split FROM h
+"""

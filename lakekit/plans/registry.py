@@ -278,3 +278,83 @@ def registry_change_cycle(spark: SparkSession, root: str) -> DataFrame:
         .select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{base}/history")
     history.change_summary(spark.read.parquet(f"{base}/history")).write.parquet(f"{base}/summary")
     return after
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+LATEST_CHANGE_SQL = """
+SELECT * EXCLUDE (op), lower(op) AS op FROM device_changes
+QUALIFY row_number() OVER (PARTITION BY connection_device_id ORDER BY change_seq DESC) = 1
+"""
+
+APPLY_CHANGES_SQL = f"""
+WITH s AS ({LATEST_CHANGE_SQL})
+SELECT r.connection_device_id,
+       CASE WHEN s.op = 'update' THEN s.device_model ELSE r.device_model END AS device_model,
+       CASE WHEN s.op = 'update' THEN s.site ELSE r.site END AS site,
+       CASE WHEN s.op = 'update' THEN s.firmware ELSE r.firmware END AS firmware,
+       CASE WHEN s.op = 'update' THEN s.status ELSE r.status END AS status,
+       CASE WHEN s.op = 'update' THEN s.owner_email ELSE r.owner_email END AS owner_email,
+       r.installed_at
+FROM device_registry r LEFT JOIN s ON r.connection_device_id = s.connection_device_id
+WHERE s.op IS DISTINCT FROM 'delete'
+UNION ALL
+SELECT s.connection_device_id, s.device_model, s.site, s.firmware, s.status, s.owner_email, s.changed_at
+FROM s WHERE s.op = 'insert'
+  AND NOT EXISTS (SELECT 1 FROM device_registry r WHERE r.connection_device_id = s.connection_device_id)
+"""
+
+UPDATE_WHERE_SQL = """
+SELECT connection_device_id, device_model, site,
+       CASE WHEN firmware = '2.0.0-rc1' THEN '2.0.1' ELSE firmware END AS firmware,
+       CASE WHEN firmware = '2.0.0-rc1' THEN 'active' ELSE status END AS status,
+       owner_email, installed_at
+FROM device_registry
+"""
+
+DELETE_WHERE_SQL = """
+SELECT * FROM device_registry WHERE NOT coalesce(status = 'retired', false)
+"""
+
+INSERT_ROWS_SQL = f"""
+WITH s AS ({LATEST_CHANGE_SQL})
+SELECT * FROM device_registry
+UNION ALL
+SELECT connection_device_id, device_model, site, firmware, status, owner_email, changed_at FROM s
+WHERE op = 'insert'
+  AND NOT EXISTS (SELECT 1 FROM device_registry r WHERE r.connection_device_id = s.connection_device_id)
+"""
+
+GENERATED_COLUMNS_SQL = """
+SELECT *, CAST(installed_at AT TIME ZONE 'UTC' AS DATE) AS install_date FROM device_registry
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH rows AS (
+  SELECT connection_device_id, status, installed_at AS known FROM device_registry
+  UNION ALL
+  SELECT connection_device_id, status, changed_at FROM device_changes WHERE lower(op) IN ('insert', 'update'))
+SELECT rule, violations FROM (
+  SELECT count(*) FILTER (WHERE connection_device_id IS NULL) AS a,
+         count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'retired')) AS b,
+         count(*) FILTER (WHERE known IS NULL) AS c FROM rows) t,
+LATERAL (VALUES ('id_not_null', a), ('status_valid', b), ('installed_known', c)) v(rule, violations)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS ({APPLY_CHANGES_SQL}), b AS (SELECT * FROM device_registry)
+SELECT coalesce(a.connection_device_id, b.connection_device_id) AS connection_device_id,
+       CASE WHEN b.connection_device_id IS NULL THEN 'insert' WHEN a.connection_device_id IS NULL THEN 'delete'
+            ELSE 'update' END AS change,
+       CASE WHEN a.connection_device_id IS NULL THEN b.device_model ELSE a.device_model END AS device_model,
+       CASE WHEN a.connection_device_id IS NULL THEN b.site ELSE a.site END AS site,
+       CASE WHEN a.connection_device_id IS NULL THEN b.firmware ELSE a.firmware END AS firmware,
+       CASE WHEN a.connection_device_id IS NULL THEN b.status ELSE a.status END AS status,
+       CASE WHEN a.connection_device_id IS NULL THEN b.owner_email ELSE a.owner_email END AS owner_email,
+       CASE WHEN a.connection_device_id IS NULL THEN b.installed_at ELSE a.installed_at END AS installed_at
+FROM a FULL OUTER JOIN b ON a.connection_device_id = b.connection_device_id
+WHERE a.connection_device_id IS NULL OR b.connection_device_id IS NULL
+   OR a.device_model IS DISTINCT FROM b.device_model OR a.site IS DISTINCT FROM b.site
+   OR a.firmware IS DISTINCT FROM b.firmware OR a.status IS DISTINCT FROM b.status
+   OR a.owner_email IS DISTINCT FROM b.owner_email OR a.installed_at IS DISTINCT FROM b.installed_at
+"""

@@ -184,3 +184,41 @@ def table_file_actions(spark: SparkSession, root: str) -> DataFrame:
     v1 = commit_version(spark, merged, base, 1, replaces=v0)
     commit_version(spark, spark.read.parquet(f"{base}/data/v1").coalesce(1), base, 2, replaces=v1)
     return layout.file_actions(read_commit_log(spark, base))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+LATEST_UPDATE_SQL = """
+SELECT origin.update_id AS update_id, "timestamp" FROM run_events WHERE event_type = 'create_update'
+ORDER BY "timestamp" DESC, origin.update_id DESC LIMIT 1
+"""
+
+AUDIT_SQL = """
+SELECT DISTINCT ON (id) id, "timestamp", origin.update_id AS update_id,
+       CASE WHEN json_valid(details) THEN json_extract_string(details, '$.user_action.action') END AS action,
+       CASE WHEN json_valid(details) THEN json_extract_string(details, '$.user_action.user_name') END AS user_name
+FROM run_events WHERE event_type = 'user_action'
+"""
+
+RUN_OUTCOMES_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) *, CASE WHEN json_valid(details) THEN details END AS d FROM run_events)
+SELECT origin.update_id AS update_id, max(origin.pipeline_name) AS pipeline_name,
+       min("timestamp") AS started_at, max("timestamp") AS ended_at,
+       arg_max(json_extract_string(d, '$.update_progress.state'), "timestamp")
+         FILTER (WHERE event_type = 'update_progress' AND json_extract_string(d, '$.update_progress.state') IS NOT NULL)
+         AS final_state,
+       count(DISTINCT origin.flow_name) FILTER (WHERE event_type = 'flow_progress'
+         AND json_extract_string(d, '$.flow_progress.status') = 'FAILED') AS failed_flows
+FROM e GROUP BY origin.update_id
+"""
+
+QUALITY_SQL = f"""
+WITH latest AS ({LATEST_UPDATE_SQL}),
+e AS (SELECT DISTINCT ON (id) * FROM run_events WHERE event_type = 'flow_progress'),
+x AS (SELECT unnest(from_json(json_extract(details, '$.flow_progress.data_quality.expectations'),
+         '[{{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}}]')) AS x
+      FROM e WHERE json_valid(details) AND origin.update_id = (SELECT update_id FROM latest))
+SELECT x.dataset AS dataset, x.name AS expectation, sum(x.passed_records) AS passing_records,
+       sum(x.failed_records) AS failing_records
+FROM x GROUP BY ALL
+"""

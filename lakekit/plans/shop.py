@@ -478,3 +478,114 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines payload files (folder or glob) with the declared schema; damaged
     lines keep their raw text in ``corrupt_record``."""
     return files.scan_json(spark, path, SHOP_EVENT_PAYLOAD, corrupt_column="corrupt_record")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# Plain-SQL statements of what several jobs return, used by the tests as an
+# independent check over the same tables.
+
+USERS_CLEAN_SQL = """
+WITH g AS (
+  SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+  FROM shop_users WHERE user_id IS NOT NULL GROUP BY user_id, user_first_touch_timestamp)
+SELECT user_id, user_first_touch_timestamp, email, updated,
+       make_timestamp(user_first_touch_timestamp) AS first_touch,
+       strftime(make_timestamp(user_first_touch_timestamp), '%b %-d, %Y') AS first_touch_date,
+       strftime(make_timestamp(user_first_touch_timestamp), '%H:%M:%S') AS first_touch_time,
+       CASE WHEN email IS NULL THEN NULL WHEN position('@' IN email) = 0 THEN ''
+            ELSE substr(email, position('@' IN email) + 1) END AS email_domain
+FROM g
+"""
+
+USERS_NULL_PROFILE_SQL = """
+SELECT c AS column_name, total AS total_rows, nn AS non_null, total - nn AS null_count FROM (
+  SELECT count(*) AS total, count(user_id) AS a, count(user_first_touch_timestamp) AS b,
+         count(email) AS c2, count(updated) AS d FROM shop_users) t,
+LATERAL (VALUES ('user_id', a), ('user_first_touch_timestamp', b), ('email', c2), ('updated', d)) v(c, nn)
+"""
+
+USERS_DISTINCT_COUNT_SQL = """
+SELECT count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_users)) AS distinct_rows,
+       count(DISTINCT user_id) AS distinct_user_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, email FROM shop_users)) AS distinct_pairs
+FROM shop_users
+"""
+
+ORDER_QUANTITY_FOLD_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders)
+SELECT order_id,
+       CASE WHEN items IS NULL THEN NULL
+            ELSE coalesce(list_sum(list_transform(items, lambda x: coalesce(x.quantity, 0))), 0) END AS item_quantity_sum,
+       CASE WHEN items IS NULL THEN NULL
+            ELSE round(coalesce(list_reduce(list_prepend(0.0::DOUBLE, list_transform(items, lambda x: coalesce(x.item_revenue_in_usd, 0.0))), lambda a, b: a + b), 0.0), 2) END AS item_revenue_sum,
+       item_quantity_sum = total_item_quantity AS quantity_matches,
+       item_revenue_sum = round(purchase_revenue_in_usd, 2) AS revenue_matches
+FROM o
+"""
+
+TOP_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders WHERE purchase_revenue_in_usd IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY purchase_revenue_in_usd DESC, order_id) AS INTEGER) AS rank,
+       order_id, user_id, transaction_timestamp, purchase_revenue_in_usd, unique_items
+FROM o ORDER BY purchase_revenue_in_usd DESC, order_id LIMIT 10
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT DISTINCT order_id, user_id FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.user_id = o.user_id)
+"""
+
+USER_ORDER_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+r AS (SELECT user_id, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY user_id)
+SELECT coalesce(l.user_id, r.user_id) AS user_id, l.user_id IS NOT NULL AS known_user,
+       coalesce(r.n, 0) AS order_count
+FROM l FULL OUTER JOIN r ON l.user_id = r.user_id
+"""
+
+ITEM_TIERS_SQL = """
+SELECT item_id, name, CASE WHEN suffix(item_id, '_L') THEN 'large' WHEN suffix(item_id, '_M') THEN 'standard'
+                           WHEN suffix(item_id, '_S') THEN 'compact' ELSE 'other' END AS tier
+FROM product_catalog
+"""
+
+PRICE_LABELS_SQL = """
+SELECT item_id, name, price,
+       CAST(round(CAST(trunc(price) AS DECIMAL(18,0)) * 0.8, 0) AS BIGINT) AS sale_price,
+       name || ': now $' || CAST(CAST(round(CAST(trunc(price) AS DECIMAL(18,0)) * 0.8, 0) AS BIGINT) AS VARCHAR) AS label
+FROM product_catalog
+"""
+
+ORDER_CATEGORY_FLAGS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, items FROM shop_orders)
+SELECT order_id,
+""" + ",\n".join(
+    f"  CASE WHEN items IS NULL THEN NULL ELSE coalesce(list_bool_or(list_transform(items, "
+    f"lambda x: coalesce(split_part(x.item_id, '_', 1) = '{c}', false))), false) END AS has_{c.lower()}"
+    for c in CATEGORIES) + "\nFROM o"
+
+ORDER_ITEM_CENTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, items FROM shop_orders),
+m AS (SELECT order_id, list_filter(items, lambda x: coalesce(contains(x.item_name, 'Oak'), false)) AS kept FROM o)
+SELECT order_id, list_transform(kept, lambda x: CAST(trunc(x.item_revenue_in_usd * 100) AS INTEGER)) AS matched_cents
+FROM m WHERE len(kept) > 0
+"""
+
+ORDER_LINES_ENRICHED_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
+e AS (SELECT order_id, user_id, transaction_timestamp, unnest(items) AS it FROM o WHERE len(items) >= 1)
+SELECT order_id, user_id, transaction_timestamp, it.item_id AS item_id, it.quantity AS quantity,
+       it.item_revenue_in_usd AS item_revenue_in_usd, it.coupon AS coupon, c.name AS catalog_name,
+       c.price AS catalog_price
+FROM e JOIN product_catalog c ON c.item_id = it.item_id
+"""
+
+USERS_CHECKS_SQL = f"""
+WITH c AS ({USERS_CLEAN_SQL})
+SELECT (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM c GROUP BY user_id)) AS user_id_unique,
+       CASE WHEN (SELECT count(*) FROM c) = 0 THEN NULL
+            ELSE coalesce((SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM c
+                           WHERE email IS NOT NULL AND user_id IS NOT NULL GROUP BY email)), true) END
+         AS email_single_user
+"""
