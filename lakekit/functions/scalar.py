@@ -74,7 +74,7 @@ def is_json_object(text) -> Column:
     """True when the text is one complete JSON object: it parses and opens with '{'."""
     t = col(text)
     return F.coalesce(
-        F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{"),
+        F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$"),
         F.lit(False),
     )
 

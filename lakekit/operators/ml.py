@@ -191,10 +191,10 @@ def encode_features(df: DataFrame, numeric: Sequence[str], text: Sequence[str],
 
 def candidates(seed: int = 7) -> dict:
     return {
-        "logistic_regression": LogisticRegression(maxIter=100, regParam=0.001),
-        "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
-        "random_forest": RandomForestClassifier(numTrees=60, maxDepth=8, seed=seed),
-        "gradient_boosted_trees": GBTClassifier(maxIter=40, maxDepth=4, seed=seed),
+        "logistic_regression": LogisticRegression(maxIter=100, regParam=0.05, elasticNetParam=0.5),
+        "decision_tree": DecisionTreeClassifier(maxDepth=4, seed=seed),
+        "random_forest": RandomForestClassifier(numTrees=200, maxDepth=5, seed=seed),
+        "gradient_boosted_trees": GBTClassifier(maxIter=50, maxDepth=2, stepSize=0.1, seed=seed),
     }
 
 

@@ -23,6 +23,7 @@ from lakekit.sources.files import scan_binary
 from lakekit.sources.tables import read_table, table_path
 
 KEY, LABEL = "contact_id", "y"
+MODEL_FORMAT = "contacts-pipeline-2"  # part of the saved model's key; change when the preparation changes
 NUMERIC = ["age", "duration", "campaign", "pdays", "previous", "emp_var_rate", "cons_price_idx",
            "cons_conf_idx", "euribor3m", "nr_employed"]
 TEXT = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "day_of_week",
@@ -120,7 +121,7 @@ def _model_dir(spark: SparkSession, root: str) -> str:
     """Storage folder for the saved pipeline, keyed by the input file's identity."""
     src = table_path(root, "campaign_contacts")
     meta = scan_binary(spark, src, with_content=False).select("path", "length", "modificationTime").first()
-    digest = hashlib.sha1(json.dumps([str(x) for x in meta]).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(json.dumps([MODEL_FORMAT, *[str(x) for x in meta]]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/lakekit/models/contacts-{digest}"
 
 
@@ -219,16 +220,34 @@ def with_argmax_label(emb: DataFrame) -> DataFrame:
     return emb.withColumn("label", ml.argmax_label("embedding"))
 
 
+def usable_vectors(df: DataFrame, col: str = "embedding") -> tuple[DataFrame, DataFrame, int]:
+    """Split rows into (usable, unusable, dimension): a usable vector is non-null, has
+    no null element and has the most common length."""
+    dim = df.where(F.col(col).isNotNull()).groupBy(F.size(col).alias("n")).count() \
+        .orderBy(F.col("count").desc(), F.col("n").desc()).first()
+    dim = dim["n"] if dim else 0
+    ok = F.col(col).isNotNull() & (F.size(col) == dim) & F.forall(col, lambda x: x.isNotNull())
+    return df.where(ok), df.where(~F.coalesce(ok, F.lit(False))), dim
+
+
 @job
 def embeddings_softmax_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Multinomial softmax on fixed vectors; held-out predictions (model saved)."""
+    """Multinomial softmax on fixed vectors; held-out predictions (model saved).
+
+    Rows whose vector is missing or malformed are kept in the output without a
+    prediction."""
     emb = ml.stable_split(with_argmax_label(read_table(spark, root, "embeddings")), "vec_id")
-    emb = emb.withColumn("features", array_to_vector("embedding"))
-    model = LogisticRegression(family="multinomial", maxIter=200, regParam=0.0).fit(emb.where(F.col("split") == "train"))
+    good, bad, _ = usable_vectors(emb)
+    good = good.withColumn("features", array_to_vector("embedding"))
+    model = LogisticRegression(family="multinomial", maxIter=200, regParam=0.0).fit(good.where(F.col("split") == "train"))
     model.write().overwrite().save(work_dir(spark, "embeddings-softmax"))
-    test = model.transform(emb.where(F.col("split") == "test"))
-    return test.select("vec_id", "label", F.col("prediction").cast("int").alias("prediction"),
-                       vector_to_array("probability").alias("probabilities"))
+    test = model.transform(good.where(F.col("split") == "test")).select(
+        "vec_id", "label", F.col("prediction").cast("int").alias("prediction"),
+        vector_to_array("probability").alias("probabilities"))
+    missing = bad.where(F.col("split") == "test").select(
+        "vec_id", "label", F.lit(None).cast("int").alias("prediction"),
+        F.lit(None).cast("array<double>").alias("probabilities"))
+    return test.unionByName(missing)
 
 
 @job

@@ -417,7 +417,8 @@ def orders_jdbc_copy(spark: SparkSession, root: str, partitions: int = 8) -> Dat
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose user id matches no user record."""
     users = read_table(spark, root, "shop_users").where(F.col("user_id").isNotNull()).select("user_id")
-    return relational.join_missing(_orders(spark, root).select("order_id", "user_id"), users, "user_id")
+    return relational.join_missing(_orders(spark, root).select("order_id", "user_id"), users, "user_id") \
+        .select("order_id", "user_id")
 
 
 @job
