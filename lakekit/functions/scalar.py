@@ -102,3 +102,20 @@ def first_char_upper(c) -> Column:
     """Upper-cased first code point; null for null or empty text."""
     c = col(c)
     return F.when(F.char_length(c) > 0, F.upper(F.substring(c, 1, 1)))
+
+
+def parse_time_parts(c, fmt: str | None = None) -> dict[str, Column]:
+    """Text to timestamp (null when it does not parse), plus its UTC date and hour."""
+    ts = F.try_to_timestamp(col(c), F.lit(fmt)) if fmt else col(c).try_cast("timestamp")
+    return {"ts": ts, "date": utc_date(ts), "hour": utc_hour(ts)}
+
+
+def shift_date(c, months: int = 0, days: int = 0) -> Column:
+    """Calendar arithmetic on a date or timestamp: whole months (clamped to month
+    end), then days."""
+    out = col(c)
+    if months:
+        out = F.add_months(out, months)
+    if days:
+        out = F.date_add(out, days)
+    return out

@@ -303,7 +303,7 @@ def refresh_embeddings(items: DataFrame, cache: DataFrame, model_id: str, dimens
     return kept.unionByName(fresh)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 
 STABLE_SPLIT_SQL = """
 WITH h AS (SELECT contact_id, y,

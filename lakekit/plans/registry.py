@@ -280,7 +280,7 @@ def registry_change_cycle(spark: SparkSession, root: str) -> DataFrame:
     return after
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 
 LATEST_CHANGE_SQL = """
 SELECT * EXCLUDE (op), lower(op) AS op FROM device_changes

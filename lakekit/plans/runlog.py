@@ -186,7 +186,7 @@ def table_file_actions(spark: SparkSession, root: str) -> DataFrame:
     return layout.file_actions(read_commit_log(spark, base))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 
 LATEST_UPDATE_SQL = """
 SELECT origin.update_id AS update_id, "timestamp" FROM run_events WHERE event_type = 'create_update'

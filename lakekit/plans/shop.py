@@ -481,7 +481,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     return files.scan_json(spark, path, SHOP_EVENT_PAYLOAD, corrupt_column="corrupt_record")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 # Plain-SQL statements of what several jobs return, used by the tests as an
 # independent check over the same tables.
 

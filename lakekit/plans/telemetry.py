@@ -318,12 +318,7 @@ def daily_counts_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DE
     before = F.col("envelope_enqueued_time") < F.lit(cutoff)
     target = daily_counts(s.where(before))
     source = daily_counts(s.where(~before))
-    tc = F.col("`t.message_count`")
-    sc = F.col("`s.message_count`")
-    merged = changes.merge_changes(target, source, ["connection_device_id", "event_date"], [
-        changes.Clause("update", values={"message_count": tc + sc}),
-        changes.Clause("insert"),
-    ], null_safe=True)
+    merged = changes.merge_accumulate(target, source, ["connection_device_id", "event_date"], ["message_count"])
     base = work_dir(spark, "telemetry-daily-counts")
     target.write.parquet(f"{base}/v0")
     merged.write.parquet(f"{base}/v1")
@@ -463,7 +458,7 @@ def camera_stream(spark: SparkSession, root: str, checkpoint: str, min_conf: flo
     return spark.table(name)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 
 DEDUPE_COUNT_SQL = """
 SELECT count(*) FROM (SELECT DISTINCT partition, sequence_number FROM device_messages)

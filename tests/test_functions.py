@@ -85,3 +85,22 @@ def test_epoch_units(spark):
     r = df.select(scalar.epoch_to_time("v", "micros").alias("t"),
                   scalar.epoch_to_time(F.col("v") * 1000, "nanos").alias("n")).first()
     assert r["t"] == r["n"]
+
+
+def test_date_dimension(spark):
+    from lakekit.operators.calendar import date_dimension
+    df = date_dimension(spark, dt.date(2020, 12, 28), dt.date(2021, 1, 4))
+    assert len(df.columns) == 36 and df.count() == 8
+    rows = {r["DateName"]: r for r in df.collect()}
+    assert rows["2021-01-01"]["ISOYearKey"] == 2020  # a Friday in ISO week 53 of 2020
+    assert rows["2021-01-04"]["ISOYearKey"] == 2021 and rows["2021-01-04"]["ISODayOfWeekNumberKey"] == 1
+    assert rows["2020-12-31"]["QuarterKey"] == 20204
+
+
+def test_parse_time_parts_and_shift(spark):
+    df = one_col(spark, ["2026-03-02T23:10:00Z", "garbage", None], "string")
+    parts = scalar.parse_time_parts("v")
+    got = df.select(parts["date"].alias("d"), parts["hour"].alias("h")).collect()
+    assert [(r["d"], r["h"]) for r in got] == [(dt.date(2026, 3, 2), 23), (None, None), (None, None)]
+    d = spark.createDataFrame([(dt.date(2026, 1, 31),)], "d date")
+    assert d.select(scalar.shift_date("d", months=1)).first()[0] == dt.date(2026, 2, 28)
