@@ -66,7 +66,18 @@ def inject_missing(df: DataFrame, key: str, features: Sequence[str], rate: float
     return df.select(*cols)
 
 
-def balanced_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 0, buckets: int = 64) -> DataFrame:
+def _buckets_for(df: DataFrame, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Bucket count so each (class, bucket) holds about ``target_bytes`` of input,
+    from the optimizer's size estimate (no extra job)."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return max(64, min(1 << 20, size // target_bytes + 1))
+
+
+def balanced_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 0,
+                    buckets: int | None = None) -> DataFrame:
     """``n`` draws with replacement: a class uniformly, then a row of it uniformly.
 
     Rows are numbered within (class, hash bucket) and offset by bucket, so no class
@@ -74,6 +85,7 @@ def balanced_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 0,
     numbered rows on (class, position).  Negative ``n`` returns every row once.
     """
     rows = df.where(F.col(label).isNotNull())
+    buckets = buckets or _buckets_for(rows)
     rowhash = F.xxhash64(*[F.col(c) for c in rows.columns])
     rows = rows.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))).withColumn("_h", rowhash)
     counts = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -124,8 +136,9 @@ def impute_values(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
         stack = ", ".join(f"'{c}', `{c}`" for c in text)
         pairs = df.selectExpr(f"stack({len(text)}, {stack}) AS (_col, _val)").where(F.col("_val").isNotNull())
         freq = pairs.groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy("_col").orderBy(F.col("_n").desc(), F.col("_val").asc())
-        for r in freq.withColumn("_r", F.row_number().over(w)).where("_r = 1").collect():
+        top = freq.groupBy("_col").agg(F.max("_n").alias("_n"))
+        modes = freq.join(top, ["_col", "_n"]).groupBy("_col").agg(F.min("_val").alias("_val"))
+        for r in modes.collect():  # one row per text column
             fills[r["_col"]] = r["_val"]
     return fills
 

@@ -20,8 +20,9 @@ FLOW_PROGRESS = ("flow_progress struct<status: string, metrics: struct<num_outpu
 
 
 def _events(spark, root) -> DataFrame:
-    """Run events, each distinct id once (repeats are identical copies)."""
-    return read_table(spark, root, "run_events").dropDuplicates(["id"])
+    """Run events, each distinct id once.  Repeats are identical copies, so a hash
+    ``distinct`` over whole rows removes them without sorting."""
+    return read_table(spark, root, "run_events").distinct()
 
 
 def latest_update(log: DataFrame) -> DataFrame:

@@ -79,14 +79,17 @@ def clean_users(users: DataFrame) -> DataFrame:
     )
 
 
-def unique_orders(orders: DataFrame) -> DataFrame:
-    """Each distinct order id once (repeated rows are whole-row copies)."""
-    return orders.dropDuplicates(["order_id"])
+def unique_orders(orders: DataFrame, *cols: str) -> DataFrame:
+    """Each distinct order id once.  Repeated rows are whole-row copies, so a
+    hash ``distinct`` over the needed columns is enough (no sort, no ``first``)."""
+    keep = ["order_id", *[c for c in cols if c != "order_id"]] if cols else orders.columns
+    return orders.select(*keep).distinct()
 
 
-def decoded_unique(decoded: DataFrame) -> DataFrame:
-    """Each broker record (partition, offset) once."""
-    return decoded.dropDuplicates(["partition", "offset"])
+def decoded_unique(decoded: DataFrame, *cols: str) -> DataFrame:
+    """Each broker record (partition, offset) once, with the needed columns."""
+    keep = ["partition", "offset", *[c for c in cols if c not in ("partition", "offset")]]
+    return decoded.select(*keep).distinct()
 
 
 # ------------------------------------------------------------------ jobs
@@ -181,7 +184,7 @@ def cart_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_event_pivot_of(decoded: DataFrame) -> DataFrame:
-    d = decoded_unique(decoded.where(F.col("user_id").isNotNull()))
+    d = decoded_unique(decoded.where(F.col("user_id").isNotNull()), "user_id", "event_name")
     return aggregate.pivot_count(d.select("user_id", "event_name"), ["user_id"], "event_name", EVENT_NAMES)
 
 
@@ -191,8 +194,8 @@ def user_event_pivot(spark: SparkSession, root: str) -> DataFrame:
     return user_event_pivot_of(_decoded(spark, root))
 
 
-def _orders(spark, root):
-    return unique_orders(read_table(spark, root, "shop_orders"))
+def _orders(spark, root, *cols):
+    return unique_orders(read_table(spark, root, "shop_orders"), *cols)
 
 
 def _catalog(spark, root):
@@ -202,7 +205,8 @@ def _catalog(spark, root):
 @job
 def order_lines_enriched(spark: SparkSession, root: str, min_items: int = 1) -> DataFrame:
     """Order item lines with the catalog name and list price of each item."""
-    lines = nested.explode_items(_orders(spark, root), "items", "item", min_items)
+    lines = nested.explode_items(_orders(spark, root, "user_id", "transaction_timestamp", "items"),
+                                 "items", "item", min_items)
     cat = _catalog(spark, root).select(F.col("item_id").alias("_cid"), F.col("name").alias("catalog_name"),
                                        F.col("price").alias("catalog_price"))
     return lines.join(cat, F.col("item.item_id") == F.col("_cid"), "inner").select(
@@ -217,7 +221,7 @@ def order_item_pivot(spark: SparkSession, root: str) -> DataFrame:
     # The catalog is a small fixed dimension; its ids (in catalog order) become columns.
     cat = _catalog(spark, root).withColumn("_pos", F.monotonically_increasing_id())
     ids = [r["item_id"] for r in cat.orderBy("_pos").select("item_id").collect()]
-    lines = _orders(spark, root).select("order_id", "user_id", F.explode_outer("items").alias("it")) \
+    lines = _orders(spark, root, "user_id", "items").select("order_id", "user_id", F.explode_outer("items").alias("it")) \
         .select("order_id", "user_id", F.col("it.item_id").alias("item_id"), F.col("it.quantity").alias("q"))
     return aggregate.pivot_sum(lines, ["order_id", "user_id"], "item_id", ids, "q")
 
@@ -231,13 +235,13 @@ def order_category_flags(spark: SparkSession, root: str) -> DataFrame:
     """Per order, whether it holds any item of each product category."""
     flags = nested.array_flags("items", {
         f"has_{c.lower()}": _category_is(c) for c in CATEGORIES})
-    return _orders(spark, root).select("order_id", *[e.alias(n) for n, e in flags.items()])
+    return _orders(spark, root, "items").select("order_id", *[e.alias(n) for n, e in flags.items()])
 
 
 @job
 def order_item_cents(spark: SparkSession, root: str, word: str = "Oak") -> DataFrame:
     """Per order, revenue in whole cents of the items whose name contains ``word``."""
-    o = _orders(spark, root).select("order_id", "items")
+    o = _orders(spark, root, "items")
     kept = nested.array_filter(o, "items", lambda x: x["item_name"].contains(word), "_m")
     return kept.select("order_id", nested.array_transform(
         "_m", lambda x: to_minor_units(x["item_revenue_in_usd"])).alias("matched_cents"))
@@ -246,7 +250,7 @@ def order_item_cents(spark: SparkSession, root: str, word: str = "Oak") -> DataF
 @job
 def order_quantity_fold(spark: SparkSession, root: str) -> DataFrame:
     """Fold item arrays into totals and compare with the stated order totals."""
-    o = _orders(spark, root)
+    o = _orders(spark, root, "items", "total_item_quantity", "purchase_revenue_in_usd")
     qty = nested.array_reduce("items", F.lit(0).cast("long"),
                               lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0).cast("long")))
     rev = nested.array_reduce("items", F.lit(0.0).cast("double"),
@@ -313,7 +317,8 @@ def email_initial_vectorised(spark: SparkSession, root: str) -> DataFrame:
 @job
 def top_orders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue orders (a top-k report: the limit is the feature)."""
-    o = _orders(spark, root).where(F.col("purchase_revenue_in_usd").isNotNull())
+    o = _orders(spark, root, "user_id", "transaction_timestamp", "purchase_revenue_in_usd", "unique_items") \
+        .where(F.col("purchase_revenue_in_usd").isNotNull())
     top = relational.top_k(o, [F.col("purchase_revenue_in_usd").desc(), F.col("order_id").asc()], k)
     return top.select("rank", "order_id", "user_id", "transaction_timestamp", "purchase_revenue_in_usd",
                       "unique_items")
@@ -324,7 +329,7 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders, revenue and buyers per traffic source from order_placed events."""
     d = _decoded(spark, root).where((F.col("event_name") == "order_placed")
                                     & F.col("event_timestamp").isNotNull())
-    d = decoded_unique(d)
+    d = decoded_unique(d, "event_timestamp", "traffic_source", "ecommerce", "user_id")
     return d.groupBy(utc_date(F.timestamp_micros("event_timestamp")).alias("day"), "traffic_source").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("ecommerce.purchase_revenue_in_usd").alias("revenue"),
@@ -417,7 +422,7 @@ def orders_jdbc_copy(spark: SparkSession, root: str, partitions: int = 8) -> Dat
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose user id matches no user record."""
     users = read_table(spark, root, "shop_users").where(F.col("user_id").isNotNull()).select("user_id")
-    return relational.join_missing(_orders(spark, root).select("order_id", "user_id"), users, "user_id") \
+    return relational.join_missing(_orders(spark, root, "user_id"), users, "user_id") \
         .select("order_id", "user_id")
 
 

@@ -326,7 +326,7 @@ def daily_counts_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DE
 
 
 @job
-def temperature_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def temperature_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of temperature per gateway and day."""
     s = _silver(spark, root).where(F.col("temperature").isNotNull())
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
@@ -339,7 +339,7 @@ def temperature_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
 @job
 def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per registered gateway: message count, first and last seen, retired-but-active flag."""
-    msgs = _messages(spark, root).dropDuplicates(["partition", "sequence_number"])
+    msgs = _messages(spark, root).select("partition", "sequence_number", "body", "enqueued_time").distinct()
     gw = F.from_json(F.col("body").cast("string"), "IoTHub struct<ConnectionDeviceId:string>")
     per_gw = msgs.select(gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id"), "enqueued_time") \
         .where(F.col("connection_device_id").isNotNull()) \
