@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -125,17 +126,26 @@ def _model_dir(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/lakekit/models/contacts-{digest}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _newest_child(spark: SparkSession, path: str) -> str | None:
+    """The most recently written sub-folder of ``path`` holding a finished model."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    done = [st for st in fs.listStatus(p)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_fills"))]
+    if not done:
+        return None
+    return max(done, key=lambda st: st.getModificationTime()).getPath().toString()
 
 
 def train_contacts(spark: SparkSession, root: str, blocked=(), total_seconds: float = 0.3 * 3600,
                    per_model_seconds: float = 300, target: float = 0.9984):
     """Prepare, split, select a model and save preparation + model as one pipeline.
 
-    Returns (leaderboard DataFrame, saved model path).
+    Each training writes a new folder below the input's model key (nothing is
+    overwritten).  Returns (leaderboard DataFrame, saved model path).
     """
     conformed = ml.conform_features(_contacts(spark, root), keep=[KEY, LABEL])
     split = ml.stable_split(conformed, KEY)
@@ -147,20 +157,21 @@ def train_contacts(spark: SparkSession, root: str, blocked=(), total_seconds: fl
     enc = prep.transform(filled).withColumn("label", (F.col(LABEL) == "yes").cast("double")).cache()
     board, best = ml.select_model(enc.where(F.col("split") == "train"), enc.where(F.col("split") == "validation"),
                                   blocked, total_seconds, per_model_seconds, target)
-    path = _model_dir(spark, root)
-    PipelineModel(stages=[*prep.stages, best]).write().overwrite().save(path)
-    spark.createDataFrame([(json.dumps(fills),)], "fills string").write.mode("overwrite").json(path + "_fills")
+    path = f"{_model_dir(spark, root)}/{uuid.uuid4().hex}"
+    PipelineModel(stages=[*prep.stages, best]).write().save(f"{path}/pipeline")
+    spark.createDataFrame([(json.dumps(fills),)], "fills string").write.json(f"{path}/_fills")
     enc.unpersist()
     lb = spark.createDataFrame(board, "rank int, model_name string, weighted_auc double, train_seconds double")
     return lb, path
 
 
 def saved_contacts_model(spark: SparkSession, root: str) -> tuple[PipelineModel, dict]:
-    path = _model_dir(spark, root)
-    if not _exists(spark, path):
-        train_contacts(spark, root)
-    fills = json.loads(spark.read.json(path + "_fills").first()["fills"])
-    return PipelineModel.load(path), fills
+    """The newest saved pipeline for this input (trained first when there is none)."""
+    path = _newest_child(spark, _model_dir(spark, root))
+    if path is None:
+        _, path = train_contacts(spark, root)
+    fills = json.loads(spark.read.json(f"{path}/_fills").first()["fills"])
+    return PipelineModel.load(f"{path}/pipeline"), fills
 
 
 def score_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +251,7 @@ def embeddings_softmax_classifier(spark: SparkSession, root: str) -> DataFrame:
     good, bad, _ = usable_vectors(emb)
     good = good.withColumn("features", array_to_vector("embedding"))
     model = LogisticRegression(family="multinomial", maxIter=200, regParam=0.0).fit(good.where(F.col("split") == "train"))
-    model.write().overwrite().save(work_dir(spark, "embeddings-softmax"))
+    model.write().save(work_dir(spark, "embeddings-softmax"))
     test = model.transform(good.where(F.col("split") == "test")).select(
         "vec_id", "label", F.col("prediction").cast("int").alias("prediction"),
         vector_to_array("probability").alias("probabilities"))
@@ -269,7 +280,7 @@ def train_digits(pixels: DataFrame, save_to: str, layers=(300, 100), epochs: int
     mlp = MultilayerPerceptronClassifier(layers=[n_in, *layers, classes], blockSize=batch, maxIter=epochs * 10,
                                          stepSize=rate, seed=seed, labelCol="label_d")
     model = mlp.fit(df.where(F.col("split") == "train"))
-    model.write().overwrite().save(save_to)
+    model.write().save(save_to)
     return model.transform(df.where(F.col("split") == "test")).select(
         "vec_id", "label", F.col("prediction").cast("int").alias("prediction"))
 

@@ -121,7 +121,7 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, header:
             .option("mode", "FAILFAST").csv(path))
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None,
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists", path: str | None = None,
                fmt: str = "parquet", comment: str | None = None,
                partition_by: Sequence[str] | None = None) -> str:
     """Create or replace a catalog table from a query.  With ``path`` the table is
@@ -177,7 +177,7 @@ def append_and_refresh(spark: SparkSession, df: DataFrame, table: str, path: str
     spark.catalog.refreshTable(table)
 
 
-def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "errorifexists",
                batchsize: int = 10_000, num_partitions: int | None = None, **props) -> None:
     """Bulk insert into a SQL database table in batches from every task."""
     w = df.write.format("jdbc").option("url", url).option("dbtable", table) \

@@ -3,10 +3,6 @@ connection with every table of a folder registered as a view."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import glob
-import math
 import os
 import tempfile
 
@@ -45,32 +41,3 @@ def odd():
     return data_dir("odd")
 
 
-def duck(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(f)[:-len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def norm(v):
-    """Comparable form of a value from Spark or DuckDB."""
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def as_multiset(rows):
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

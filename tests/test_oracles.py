@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_multiset, duck
+from support import as_multiset, duck
 from lakekit.plans import activity, ml, registry, runlog, shop, warehouse
 
 CASES = {
