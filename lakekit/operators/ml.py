@@ -182,7 +182,7 @@ def slot_names(model: PipelineModel, numeric: Sequence[str], text: Sequence[str]
     for c in text:
         labels = list(indexers[c].labels)
         if levels[c] == 2:
-            names.append(c)
+            names.append(f"{c}={labels[1]}")  # 1 marks the greater of the two values
         else:
             names.extend(f"{c}={v}" for v in labels)
             if keep_unseen:

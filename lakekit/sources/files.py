@@ -107,18 +107,28 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
     as a quoted empty string, so the two stay distinct."""
     (df.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
      .option("quote", '"').option("escape", '"').option("nullValue", "")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
+EMPTY_MARK = "\u0000"
+
+
 def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
                    sep: str = ",") -> DataFrame:
-    """Reads what :func:`write_csv` wrote, with a declared schema."""
-    return (spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep)
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST").csv(path))
+    """Reads what :func:`write_csv` wrote, with a declared schema.
+
+    An unquoted empty field is null and a quoted empty field is empty text: the
+    reader marks quoted-empty values and the marks are turned back into ''."""
+    df = (spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep)
+          .option("quote", '"').option("escape", '"').option("multiLine", "true")
+          .option("nullValue", "").option("emptyValue", EMPTY_MARK)
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def save_table(df: DataFrame, name: str, mode: str = "errorifexists", path: str | None = None,
