@@ -64,16 +64,25 @@ def version_at(history: DataFrame, t) -> int | None:
     return history.where(F.col("committed_at") <= F.lit(t)).agg(F.max("version")).first()[0]
 
 
-def change_summary(history: DataFrame) -> DataFrame:
-    """Per version, newest first: when, operation, version read, and row counts."""
-    return history.groupBy("version").agg(
+def change_summary(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Per version, newest first: when, operation, version read, and row counts.
+
+    ``versions`` (version, committed_at, operation) lists every version, so one
+    whose changes altered no row still appears, with zeros.
+    """
+    counts = history.groupBy("version").agg(
         F.max("committed_at").alias("committed_at"), F.max("operation").alias("operation"),
         F.count_if(F.col("change") == "insert").alias("num_inserted"),
         F.count_if(F.col("change") == "update").alias("num_updated"),
         F.count_if(F.col("change") == "delete").alias("num_deleted"),
-    ).select("version", "committed_at", "operation",
-             F.when(F.col("version") > 0, F.col("version") - 1).alias("read_version"),
-             "num_inserted", "num_updated", "num_deleted").orderBy(F.col("version").desc())
+    )
+    if versions is not None:
+        n = ["num_inserted", "num_updated", "num_deleted"]
+        counts = versions.join(counts.select("version", *n), "version", "left") \
+            .select("version", "committed_at", "operation", *[F.coalesce(c, F.lit(0)).alias(c) for c in n])
+    return counts.select("version", "committed_at", "operation",
+                         F.when(F.col("version") > 0, F.col("version") - 1).alias("read_version"),
+                         "num_inserted", "num_updated", "num_deleted").orderBy(F.col("version").desc())
 
 
 def as_history(diff: DataFrame, keys: Sequence[str], values: Sequence[str], version: int, committed_at,

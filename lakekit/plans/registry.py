@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.scalar import utc_date
@@ -45,6 +45,26 @@ def apply_changes(registry: DataFrame, feed: DataFrame) -> DataFrame:
     ])
 
 
+def _days(feed: DataFrame) -> DataFrame:
+    """(day, version, committed_at): one row per UTC day with changes, numbered 1, 2, ...
+
+    The table is bounded by the feed's time span, not its size, so the global
+    window that numbers it is cheap and it is safe to broadcast.
+    """
+    days = feed.groupBy(utc_date("changed_at").alias("day")).agg(F.max("changed_at").alias("committed_at"))
+    return days.withColumn("version", F.row_number().over(Window.orderBy("day")).cast("long"))
+
+
+def change_versions(feed: DataFrame) -> DataFrame:
+    """Version catalogue of the day-by-day history: (version, committed_at, operation),
+    including versions whose changes turned out to change no row."""
+    first = feed.agg(F.min("changed_at")).first()[0]
+    v0_time = (first - dt.timedelta(days=1)) if first is not None else None
+    v0 = feed.sparkSession.createDataFrame([(0, v0_time, "create")],
+                                           "version long, committed_at timestamp, operation string")
+    return v0.unionByName(_days(feed).select("version", "committed_at", F.lit("merge").alias("operation")))
+
+
 def change_history(registry: DataFrame, feed: DataFrame) -> DataFrame:
     """Version 0 is the registry; each UTC day with changes is the next version.
 
@@ -52,10 +72,7 @@ def change_history(registry: DataFrame, feed: DataFrame) -> DataFrame:
     in version order per gateway, in one pass; only real changes are emitted.
     """
     f = feed.withColumn("day", utc_date("changed_at")).withColumn("op", F.lower("op"))
-    # One row per calendar day with changes: bounded by the feed's time span, not its size.
-    days = f.groupBy("day").agg(F.max("changed_at").alias("committed_at"))
-    days = days.withColumn("version", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("day")).cast("long"))
+    days = _days(feed)
     daily = dedupe_by_key(f, [KEY, "day"], order=F.col("change_seq")) \
         .join(F.broadcast(days.select("day", "version")), "day") \
         .withColumn("installed_at", F.when(F.col("op") == "insert", F.col("changed_at")))
@@ -124,8 +141,9 @@ def registry_as_of(spark: SparkSession, root: str, version: int | None = 7, at=N
 
 @job
 def registry_change_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per version: operation, time, version read and row counts; newest first."""
-    return history.change_summary(_history(spark, root))
+    """Per version: operation, time, version read and row counts; newest first.
+    Versions that changed no row are listed with zeros."""
+    return history.change_summary(_history(spark, root), change_versions(_feed(spark, root)))
 
 
 @job
@@ -259,102 +277,38 @@ def registry_check_constraints(spark: SparkSession, root: str, write: bool = Tru
     return counts
 
 
+def run_change_cycle(spark: SparkSession, base: str, state_path: str, batch: DataFrame, version: int) -> str:
+    """One merge cycle over the state at ``state_path``: merge the batch, write the
+    new state to a new folder, append the diff to ``base/history`` as ``version``
+    and the version to ``base/versions``, and rewrite the summary.  Returns the
+    new state's path."""
+    state = spark.read.parquet(state_path)
+    merged = apply_changes(state, batch)
+    new_path = f"{base}/state/v{version}"
+    merged.write.parquet(new_path)
+    after = spark.read.parquet(new_path)
+    now = dt.datetime.now(dt.timezone.utc)
+    diff = history.snapshot_diff(state, after, KEYS, VALUES)
+    history.as_history(diff, KEYS, VALUES, version, now, "merge") \
+        .select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{base}/history")
+    spark.createDataFrame([(version, now, "merge")], "version long, committed_at timestamp, operation string") \
+        .write.mode("append").parquet(f"{base}/versions")
+    summary = history.change_summary(spark.read.parquet(f"{base}/history"), spark.read.parquet(f"{base}/versions"))
+    summary.write.parquet(f"{base}/summary/v{version}")
+    return new_path
+
+
 @job
 def registry_change_cycle(spark: SparkSession, root: str) -> DataFrame:
     """One merge cycle: merge, diff, append as history version 1, serve the state."""
     base = work_dir(spark, "registry-cycle")
     reg = _registry(spark, root).select(*REGISTRY_COLUMNS)
     reg.write.parquet(f"{base}/state/v0")
-    hist0 = reg.select(*REGISTRY_COLUMNS, F.lit(0).cast("long").alias("version"),
-                       F.current_timestamp().alias("committed_at"), F.lit("create").alias("operation"),
-                       F.lit("insert").alias("change"))
-    hist0.write.parquet(f"{base}/history")
-    state = spark.read.parquet(f"{base}/state/v0")
-    merged = apply_changes(state, _feed(spark, root))
-    merged.write.parquet(f"{base}/state/v1")
-    after = spark.read.parquet(f"{base}/state/v1")
-    diff = history.snapshot_diff(state, after, KEYS, VALUES)
-    history.as_history(diff, KEYS, VALUES, 1, dt.datetime.now(dt.timezone.utc), "merge") \
-        .select(*HISTORY_COLUMNS).write.mode("append").parquet(f"{base}/history")
-    history.change_summary(spark.read.parquet(f"{base}/history")).write.parquet(f"{base}/summary")
-    return after
-
-
-# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
-
-LATEST_CHANGE_SQL = """
-SELECT * EXCLUDE (op), lower(op) AS op FROM device_changes
-QUALIFY row_number() OVER (PARTITION BY connection_device_id ORDER BY change_seq DESC) = 1
-"""
-
-APPLY_CHANGES_SQL = f"""
-WITH s AS ({LATEST_CHANGE_SQL})
-SELECT r.connection_device_id,
-       CASE WHEN s.op = 'update' THEN s.device_model ELSE r.device_model END AS device_model,
-       CASE WHEN s.op = 'update' THEN s.site ELSE r.site END AS site,
-       CASE WHEN s.op = 'update' THEN s.firmware ELSE r.firmware END AS firmware,
-       CASE WHEN s.op = 'update' THEN s.status ELSE r.status END AS status,
-       CASE WHEN s.op = 'update' THEN s.owner_email ELSE r.owner_email END AS owner_email,
-       r.installed_at
-FROM device_registry r LEFT JOIN s ON r.connection_device_id = s.connection_device_id
-WHERE s.op IS DISTINCT FROM 'delete'
-UNION ALL
-SELECT s.connection_device_id, s.device_model, s.site, s.firmware, s.status, s.owner_email, s.changed_at
-FROM s WHERE s.op = 'insert'
-  AND NOT EXISTS (SELECT 1 FROM device_registry r WHERE r.connection_device_id = s.connection_device_id)
-"""
-
-UPDATE_WHERE_SQL = """
-SELECT connection_device_id, device_model, site,
-       CASE WHEN firmware = '2.0.0-rc1' THEN '2.0.1' ELSE firmware END AS firmware,
-       CASE WHEN firmware = '2.0.0-rc1' THEN 'active' ELSE status END AS status,
-       owner_email, installed_at
-FROM device_registry
-"""
-
-DELETE_WHERE_SQL = """
-SELECT * FROM device_registry WHERE NOT coalesce(status = 'retired', false)
-"""
-
-INSERT_ROWS_SQL = f"""
-WITH s AS ({LATEST_CHANGE_SQL})
-SELECT * FROM device_registry
-UNION ALL
-SELECT connection_device_id, device_model, site, firmware, status, owner_email, changed_at FROM s
-WHERE op = 'insert'
-  AND NOT EXISTS (SELECT 1 FROM device_registry r WHERE r.connection_device_id = s.connection_device_id)
-"""
-
-GENERATED_COLUMNS_SQL = """
-SELECT *, CAST(installed_at AT TIME ZONE 'UTC' AS DATE) AS install_date FROM device_registry
-"""
-
-CHECK_CONSTRAINTS_SQL = """
-WITH rows AS (
-  SELECT connection_device_id, status, installed_at AS known FROM device_registry
-  UNION ALL
-  SELECT connection_device_id, status, changed_at FROM device_changes WHERE lower(op) IN ('insert', 'update'))
-SELECT rule, violations FROM (
-  SELECT count(*) FILTER (WHERE connection_device_id IS NULL) AS a,
-         count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'retired')) AS b,
-         count(*) FILTER (WHERE known IS NULL) AS c FROM rows) t,
-LATERAL (VALUES ('id_not_null', a), ('status_valid', b), ('installed_known', c)) v(rule, violations)
-"""
-
-SNAPSHOT_DIFF_SQL = f"""
-WITH a AS ({APPLY_CHANGES_SQL}), b AS (SELECT * FROM device_registry)
-SELECT coalesce(a.connection_device_id, b.connection_device_id) AS connection_device_id,
-       CASE WHEN b.connection_device_id IS NULL THEN 'insert' WHEN a.connection_device_id IS NULL THEN 'delete'
-            ELSE 'update' END AS change,
-       CASE WHEN a.connection_device_id IS NULL THEN b.device_model ELSE a.device_model END AS device_model,
-       CASE WHEN a.connection_device_id IS NULL THEN b.site ELSE a.site END AS site,
-       CASE WHEN a.connection_device_id IS NULL THEN b.firmware ELSE a.firmware END AS firmware,
-       CASE WHEN a.connection_device_id IS NULL THEN b.status ELSE a.status END AS status,
-       CASE WHEN a.connection_device_id IS NULL THEN b.owner_email ELSE a.owner_email END AS owner_email,
-       CASE WHEN a.connection_device_id IS NULL THEN b.installed_at ELSE a.installed_at END AS installed_at
-FROM a FULL OUTER JOIN b ON a.connection_device_id = b.connection_device_id
-WHERE a.connection_device_id IS NULL OR b.connection_device_id IS NULL
-   OR a.device_model IS DISTINCT FROM b.device_model OR a.site IS DISTINCT FROM b.site
-   OR a.firmware IS DISTINCT FROM b.firmware OR a.status IS DISTINCT FROM b.status
-   OR a.owner_email IS DISTINCT FROM b.owner_email OR a.installed_at IS DISTINCT FROM b.installed_at
-"""
+    created = dt.datetime.now(dt.timezone.utc)
+    reg.select(*REGISTRY_COLUMNS, F.lit(0).cast("long").alias("version"),
+               F.lit(created).cast("timestamp").alias("committed_at"), F.lit("create").alias("operation"),
+               F.lit("insert").alias("change")).write.parquet(f"{base}/history")
+    spark.createDataFrame([(0, created, "create")], "version long, committed_at timestamp, operation string") \
+        .write.parquet(f"{base}/versions")
+    path = run_change_cycle(spark, base, f"{base}/state/v0", _feed(spark, root), 1)
+    return spark.read.parquet(path)

@@ -162,3 +162,34 @@ def test_snapshot_diff_applied_gives_after(spark, sf01):
     rebuilt = before.join(diff.select(registry.KEY), registry.KEYS, "left_anti").unionByName(
         diff.where(F.col("change") != "delete").select(*registry.REGISTRY_COLUMNS))
     assert multiset_equal(rebuilt, after)
+
+
+def test_change_cycle_rerun_adds_empty_version(spark, sf01):
+    from lakekit.session import work_dir
+    reg = spark.read.parquet(f"{sf01}/device_registry.parquet").select(*registry.REGISTRY_COLUMNS)
+    feed = spark.read.parquet(f"{sf01}/device_changes.parquet")
+    base = work_dir(spark, "test-cycle")
+    reg.write.parquet(f"{base}/state/v0")
+    reg.select(*registry.REGISTRY_COLUMNS, F.lit(0).cast("long").alias("version"),
+               F.current_timestamp().alias("committed_at"), F.lit("create").alias("operation"),
+               F.lit("insert").alias("change")).write.parquet(f"{base}/history")
+    spark.createDataFrame([(0, dt.datetime(2026, 1, 1), "create")],
+                          "version long, committed_at timestamp, operation string").write.parquet(f"{base}/versions")
+    p1 = registry.run_change_cycle(spark, base, f"{base}/state/v0", feed, 1)
+    p2 = registry.run_change_cycle(spark, base, p1, feed, 2)
+    assert multiset_equal(spark.read.parquet(p1), registry.apply_changes(reg, feed))
+    assert multiset_equal(spark.read.parquet(p2), spark.read.parquet(p1))
+    summary = {r["version"]: r for r in spark.read.parquet(f"{base}/summary/v2").collect()}
+    assert set(summary) == {0, 1, 2}
+    last = summary[2]
+    assert (last["num_inserted"], last["num_updated"], last["num_deleted"]) == (0, 0, 0)
+    h = spark.read.parquet(f"{base}/history")
+    assert multiset_equal(history.table_as_of(h, registry.KEYS, registry.VALUES, 1), spark.read.parquet(p1))
+
+
+def test_summary_lists_every_day_version(spark, sf01):
+    feed = spark.read.parquet(f"{sf01}/device_changes.parquet")
+    days = feed.select(utc_date("changed_at")).distinct().count()
+    summary = registry.registry_change_summary(spark, sf01)
+    assert summary.count() == days + 1
+    assert [r["version"] for r in summary.collect()] == list(range(days, -1, -1))
