@@ -119,3 +119,12 @@ def shift_date(c, months: int = 0, days: int = 0) -> Column:
     if days:
         out = F.date_add(out, days)
     return out
+
+
+def row_hash(df) -> Column:
+    """A 64-bit hash of every column of a row (maps by their sorted entries, since
+    map hashing is not defined); equal rows hash equally."""
+    from pyspark.sql import types as T
+    cols = [F.array_sort(F.map_entries(F.col(f"`{f.name}`"))) if isinstance(f.dataType, T.MapType)
+            else F.col(f"`{f.name}`") for f in df.schema.fields]
+    return F.xxhash64(*cols)

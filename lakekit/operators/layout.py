@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.scalar import row_hash
 from lakekit.sources.files import scan_binary
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -66,7 +67,10 @@ def cluster_files(df: DataFrame, dst: str, cols: list[str], target_bytes: int =
     if size_hint_bytes:
         n = max(1, math.ceil(size_hint_bytes / target_bytes))
     order = [F.col(c).asc_nulls_first() for c in cols]
-    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.format(fmt).save(dst)
+    # A row hash after the clustering columns lets the range boundaries split a
+    # value that alone exceeds a file (a hot key) across consecutive files.
+    tie = row_hash(df)
+    df.repartitionByRange(n, *order, tie).sortWithinPartitions(*order).write.format(fmt).save(dst)
     return spark.read.format(fmt).load(dst)
 
 

@@ -219,11 +219,7 @@ def order_lines_enriched(spark: SparkSession, root: str, min_items: int = 1) ->
 def order_item_pivot(spark: SparkSession, root: str) -> DataFrame:
     """One row per order, one quantity column per catalog item id."""
     # The catalog is a small fixed dimension; its ids (in catalog order) become columns.
-    cat = _catalog(spark, root).withColumn("_pos", F.monotonically_increasing_id())
-    ids = [r["item_id"] for r in cat.orderBy("_pos").select("item_id").collect()]
-    lines = _orders(spark, root, "user_id", "items").select("order_id", "user_id", F.explode_outer("items").alias("it")) \
-        .select("order_id", "user_id", F.col("it.item_id").alias("item_id"), F.col("it.quantity").alias("q"))
-    return aggregate.pivot_sum(lines, ["order_id", "user_id"], "item_id", ids, "q")
+    return order_item_quantities(read_table(spark, root, "shop_orders"), catalog_ids(_catalog(spark, root)))
 
 
 def _category_is(category: str):
@@ -455,6 +451,34 @@ def clickpaths(pivot: DataFrame, orders: DataFrame) -> DataFrame:
     return pivot.join(unique_orders(orders), "user_id", "inner")
 
 
+def order_item_quantities(orders: DataFrame, item_ids: list[str]) -> DataFrame:
+    """One row per order with one quantity column per listed item id."""
+    lines = unique_orders(orders, "user_id", "items").select(
+        "order_id", "user_id", F.explode_outer("items").alias("it")) \
+        .select("order_id", "user_id", F.col("it.item_id").alias("item_id"), F.col("it.quantity").alias("q"))
+    return aggregate.pivot_sum(lines, ["order_id", "user_id"], "item_id", item_ids, "q")
+
+
+def catalog_ids(catalog: DataFrame) -> list[str]:
+    """Catalog item ids in catalog order (a small fixed dimension)."""
+    cat = catalog.withColumn("_pos", F.monotonically_increasing_id())
+    return [r["item_id"] for r in cat.orderBy("_pos").select("item_id").collect()]
+
+
+@job
+def clickpaths_full(spark: SparkSession, root: str) -> DataFrame:
+    """Per (user, order): the order's totals, the user's count of each event name and
+    the order's quantity of each catalog item, for users with events and orders."""
+    orders = read_table(spark, root, "shop_orders")
+    pivot = user_event_pivot_of(_decoded(spark, root))
+    items = order_item_quantities(orders, catalog_ids(_catalog(spark, root)))
+    totals = unique_orders(orders, "transaction_timestamp", "total_item_quantity", "purchase_revenue_in_usd",
+                           "unique_items")
+    return pivot.join(items, "user_id").join(totals, "order_id").select(
+        "user_id", "order_id", "transaction_timestamp", "total_item_quantity", "purchase_revenue_in_usd",
+        "unique_items", *EVENT_NAMES, *[c for c in items.columns if c not in ("order_id", "user_id")])
+
+
 @job
 def clickstream_refinement(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end web-shop flow: land, decode, quarantine, clean users, check them,

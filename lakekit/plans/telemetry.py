@@ -339,13 +339,16 @@ def temperature_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
 @job
 def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per registered gateway: message count, first and last seen, retired-but-active flag."""
-    msgs = _messages(spark, root).select("partition", "sequence_number", "body", "enqueued_time").distinct()
+    # Repeats are whole-row copies: parse the gateway first, then dedupe the small
+    # (envelope key, gateway, time) rows instead of shuffling message bodies.
     gw = F.from_json(F.col("body").cast("string"), "IoTHub struct<ConnectionDeviceId:string>")
-    per_gw = msgs.select(gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id"), "enqueued_time") \
-        .where(F.col("connection_device_id").isNotNull()) \
-        .groupBy("connection_device_id").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.min("enqueued_time").alias("first_seen"),
-                                             F.max("enqueued_time").alias("last_seen"))
+    msgs = _messages(spark, root).select(
+        "partition", "sequence_number", "enqueued_time",
+        gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id")) \
+        .where(F.col("connection_device_id").isNotNull()).distinct()
+    per_gw = msgs.groupBy("connection_device_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                      F.min("enqueued_time").alias("first_seen"),
+                                                      F.max("enqueued_time").alias("last_seen"))
     reg = read_table(spark, root, "device_registry")
     return reg.join(per_gw, "connection_device_id", "left").select(
         "connection_device_id", "site", "device_model", "status",

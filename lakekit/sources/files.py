@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.functions.scalar import row_hash
+
 
 # --------------------------------------------------------------------- readers
 
@@ -170,16 +172,34 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def partitioned_table(spark: SparkSession, df: DataFrame, path: str, by: Sequence[str],
-                      name: str | None = None, mode: str = "errorifexists") -> str:
-    """One folder per partition value.  Rows are shuffled by the partition
-    columns first so each task writes few folders (no small-file explosion)."""
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
+                      name: str | None = None, mode: str = "errorifexists",
+                      target_bytes: int = 128 * 1024 * 1024) -> str:
+    """One folder per partition value, readable back as a table.
+
+    Rows are range-partitioned on the partition columns plus a row hash, so each
+    writing task covers few folders (few files) while a large partition value is
+    still split across several tasks instead of landing in one.
+    """
+    n = _tasks_for(df, target_bytes)
+    tie = row_hash(df)
+    df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], tie) \
+        .write.mode(mode).partitionBy(*by).parquet(path)
     if name:
         spark.catalog.createTable(name, path=path, source="parquet")
         spark.catalog.recoverPartitions(name)
     return path
 
 
+def _tasks_for(df: DataFrame, target_bytes: int) -> int:
+    """Writing tasks so each handles about ``target_bytes``, from the optimizer's
+    size estimate (no extra job)."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return max(df.sparkSession.sparkContext.defaultParallelism, min(100_000, size // target_bytes + 1))
+
+
 def append_and_refresh(spark: SparkSession, df: DataFrame, table: str, path: str,
                        fmt: str = "parquet") -> None:
     """Append files behind an external table, then refresh so readers see them."""
