@@ -328,10 +328,13 @@ def daily_counts_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DE
 @job
 def temperature_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of temperature per gateway and day."""
-    s = _silver(spark, root).where(F.col("temperature").isNotNull())
+    s = _silver(spark, root)
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
+    # Groups without a temperature are dropped after aggregating (aggregates skip
+    # nulls), so the JSON body is parsed once rather than again for a pre-filter.
     return s.groupBy("connection_device_id", utc_date("event_enqueued_utc_time").alias("event_date")) \
         .agg(F.count("temperature").alias("readings"), q.alias("_q")) \
+        .where(F.col("readings") > 0) \
         .select("connection_device_id", "event_date", "readings",
                 F.col("_q")[0].alias("temperature_p50"), F.col("_q")[1].alias("temperature_p95"))
 
@@ -344,8 +347,9 @@ def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
     gw = F.from_json(F.col("body").cast("string"), "IoTHub struct<ConnectionDeviceId:string>")
     msgs = _messages(spark, root).select(
         "partition", "sequence_number", "enqueued_time",
-        gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id")) \
-        .where(F.col("connection_device_id").isNotNull()).distinct()
+        gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id")).distinct()
+    # No null filter here: it would be pushed below the projection and parse every
+    # body twice; the join to the registry drops the null gateway group anyway.
     per_gw = msgs.groupBy("connection_device_id").agg(F.count(F.lit(1)).alias("_n"),
                                                       F.min("enqueued_time").alias("first_seen"),
                                                       F.max("enqueued_time").alias("last_seen"))
