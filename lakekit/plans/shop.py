@@ -102,6 +102,17 @@ def _decoded(spark, root, provenance=False):
     return decode_shop_events(_log(spark, root), provenance=provenance)
 
 
+def payload_fields(log: DataFrame, fields: list[str], keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Broker records with only the named payload fields, parsed once.
+
+    The parse runs inside a one-element ``inline`` generator, so a later filter on
+    a payload field stays above it instead of being pushed down into a second
+    parse of the same text.  Every record keeps its row (unparseable: nulls).
+    """
+    schema = T.StructType([SHOP_EVENT_PAYLOAD[f] for f in fields])
+    return log.select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), schema))))
+
+
 @job
 def events_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decode broker records, write the decoded table and return it."""
@@ -178,7 +189,7 @@ def users_distinct_count(spark: SparkSession, root: str) -> DataFrame:
 @job
 def cart_history(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the sorted sets of event names and of item ids in their events."""
-    d = _decoded(spark, root).where(F.col("user_id").isNotNull())
+    d = payload_fields(_log(spark, root), ["user_id", "event_name", "items"]).where(F.col("user_id").isNotNull())
     return aggregate.collect_history(d, "user_id", "event_name", "items", "item_id",
                                      "event_history", "cart_history")
 
@@ -191,7 +202,7 @@ def user_event_pivot_of(decoded: DataFrame) -> DataFrame:
 @job
 def user_event_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per user, one count column per event name (null when none)."""
-    return user_event_pivot_of(_decoded(spark, root))
+    return user_event_pivot_of(payload_fields(_log(spark, root), ["user_id", "event_name"]))
 
 
 def _orders(spark, root, *cols):
@@ -323,8 +334,9 @@ def top_orders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 @job
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders, revenue and buyers per traffic source from order_placed events."""
-    d = _decoded(spark, root).where((F.col("event_name") == "order_placed")
-                                    & F.col("event_timestamp").isNotNull())
+    d = payload_fields(_log(spark, root), ["event_name", "event_timestamp", "traffic_source", "ecommerce",
+                                           "user_id"]) \
+        .where((F.col("event_name") == "order_placed") & F.col("event_timestamp").isNotNull())
     d = decoded_unique(d, "event_timestamp", "traffic_source", "ecommerce", "user_id")
     return d.groupBy(utc_date(F.timestamp_micros("event_timestamp")).alias("day"), "traffic_source").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -335,7 +347,8 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 @job
 def daily_unique_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Events and approximate distinct users (HyperLogLog++) per UTC day."""
-    d = _decoded(spark, root).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    d = payload_fields(_log(spark, root), ["user_id", "event_timestamp"], keep=()) \
+        .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     return d.groupBy(utc_date(F.timestamp_micros("event_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("user_id", rsd).alias("approx_users"))
@@ -470,7 +483,7 @@ def clickpaths_full(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, order): the order's totals, the user's count of each event name and
     the order's quantity of each catalog item, for users with events and orders."""
     orders = read_table(spark, root, "shop_orders")
-    pivot = user_event_pivot_of(_decoded(spark, root))
+    pivot = user_event_pivot_of(payload_fields(_log(spark, root), ["user_id", "event_name"]))
     items = order_item_quantities(orders, catalog_ids(_catalog(spark, root)))
     totals = unique_orders(orders, "transaction_timestamp", "total_item_quantity", "purchase_revenue_in_usd",
                            "unique_items")
