@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.changes import ConstraintViolation
 
-HISTORY_META = ("version", "committed_at", "operation", "change")
 MIN_RETAIN_HOURS = 7 * 24
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from lakekit.functions import udfs
 from lakekit.functions.scalar import extract_after, is_json_object, to_minor_units, utc_date
 from lakekit.operators import aggregate, changes, clean, nested, relational
-from lakekit.operators.compare import multiset_equal
 from lakekit.session import job, work_dir
 from lakekit.sources import files
 from lakekit.sources.tables import SHOP_EVENT_PAYLOAD, read_table, table_path

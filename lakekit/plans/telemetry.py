@@ -23,14 +23,6 @@ from lakekit.sources import files
 from lakekit.sources.tables import CAMERA_FRAME, SENSOR_BODY, SENSOR_STREAM_BODY, read_table, table_path
 from lakekit.streaming import files as streams
 
-SILVER_COLUMNS = (
-    "body", "connection_device_id", "device_id", "message_id", "temperature", "humidity",
-    "event_processed_utc_time", "event_enqueued_utc_time", "enqueued_time", "partition_key",
-    "partition", "sequence_number", "offset", "publisher", "properties", "system_properties",
-)
-GOLD_KEYS = ("connection_device_id", "device_id", "event_date", "event_hour")
-
-
 
 def expectations_rules() -> dict:
     """Quality rules on silver rows: name -> condition that must hold."""

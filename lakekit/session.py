@@ -75,11 +75,3 @@ def job(fn):
         return fn(spark, *args, **kwargs)
 
     return run
-
-
-def ship_by_value(module) -> None:
-    """Serialise a module's functions by value inside UDFs and ``mapInPandas``
-    closures, so executors need not have this package installed."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(module)
