@@ -455,10 +455,3 @@ def camera_stream(spark: SparkSession, root: str, checkpoint: str, min_conf: flo
     name = f"detections_{uuid.uuid4().hex[:8]}"
     streams.stream_to_memory(camera_detections(stream, min_conf=min_conf), name, checkpoint)
     return spark.table(name)
-
-
-# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
-
-DEDUPE_COUNT_SQL = """
-SELECT count(*) FROM (SELECT DISTINCT partition, sequence_number FROM device_messages)
-"""
