@@ -455,3 +455,23 @@ def camera_stream(spark: SparkSession, root: str, checkpoint: str, min_conf: flo
     name = f"detections_{uuid.uuid4().hex[:8]}"
     streams.stream_to_memory(camera_detections(stream, min_conf=min_conf), name, checkpoint)
     return spark.table(name)
+
+
+# ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
+
+GOLD_HOURLY_SQL = """
+WITH m AS (SELECT TRY(decode(body)) AS b FROM device_messages),
+j AS (SELECT CASE WHEN json_valid(b) AND json_type(b) = 'OBJECT' THEN b END AS b FROM m),
+s AS (SELECT json_extract_string(b, '$.IoTHub.ConnectionDeviceId') AS connection_device_id,
+             json_extract_string(b, '$.deviceId') AS device_id,
+             TRY_CAST(json_extract_string(b, '$.temperature') AS DOUBLE) AS temperature,
+             TRY_CAST(json_extract_string(b, '$.humidity') AS DOUBLE) AS humidity,
+             TRY_CAST(json_extract_string(b, '$.EventEnqueuedUtcTime') AS TIMESTAMPTZ) AS t
+      FROM j)
+SELECT connection_device_id, device_id, CAST(timezone('UTC', t) AS DATE) AS event_date,
+       CAST(hour(timezone('UTC', t)) AS INTEGER) AS event_hour,
+       avg(temperature) AS temperature_avg, min(temperature) AS temperature_min,
+       max(temperature) AS temperature_max, avg(humidity) AS humidity_avg,
+       min(humidity) AS humidity_min, max(humidity) AS humidity_max
+FROM s GROUP BY ALL
+"""

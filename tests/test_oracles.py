@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from support import as_multiset, duck
-from lakekit.plans import activity, ml, registry, runlog, shop, warehouse
+from lakekit.plans import activity, ml, registry, runlog, shop, telemetry, warehouse
 
 CASES = {
     "pricing_summary": (warehouse.pricing_summary, warehouse.PRICING_SUMMARY_SQL),
@@ -45,6 +45,8 @@ CASES = {
     "run_outcomes": (runlog.runlog_run_outcomes, runlog.RUN_OUTCOMES_SQL),
     "quality": (runlog.runlog_quality, runlog.QUALITY_SQL),
     "stable_split": (ml.contacts_stable_split, ml.STABLE_SPLIT_SQL),
+    "gold_hourly": (telemetry.gold_hourly, telemetry.GOLD_HOURLY_SQL),
+    "refinement_run": (telemetry.refinement_run, telemetry.GOLD_HOURLY_SQL),
 }
 
 
