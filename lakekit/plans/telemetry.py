@@ -475,3 +475,50 @@ SELECT connection_device_id, device_id, CAST(timezone('UTC', t) AS DATE) AS even
        min(humidity) AS humidity_min, max(humidity) AS humidity_max
 FROM s GROUP BY ALL
 """
+
+SILVER_SQL = """
+WITH m AS (SELECT *, TRY(decode(body)) AS b0 FROM device_messages),
+j AS (SELECT *, CASE WHEN json_valid(b0) AND json_type(b0) = 'OBJECT' THEN b0 END AS b FROM m)
+SELECT b0 AS body,
+       json_extract_string(b, '$.IoTHub.ConnectionDeviceId') AS connection_device_id,
+       json_extract_string(b, '$.deviceId') AS device_id,
+       TRY_CAST(json_extract_string(b, '$.messageId') AS INTEGER) AS message_id,
+       TRY_CAST(json_extract_string(b, '$.temperature') AS DOUBLE) AS temperature,
+       TRY_CAST(json_extract_string(b, '$.humidity') AS DOUBLE) AS humidity,
+       TRY_CAST(json_extract_string(b, '$.EventProcessedUtcTime') AS TIMESTAMPTZ) AS event_processed_utc_time,
+       TRY_CAST(json_extract_string(b, '$.EventEnqueuedUtcTime') AS TIMESTAMPTZ) AS event_enqueued_utc_time,
+       TRY_CAST(json_extract_string(b, '$.EnqueuedTime') AS TIMESTAMPTZ) AS enqueued_time,
+       TRY_CAST(partition_key AS INTEGER) AS partition_key, TRY_CAST(partition AS INTEGER) AS partition,
+       sequence_number, TRY_CAST("offset" AS BIGINT) AS "offset", publisher, properties, system_properties
+FROM j
+"""
+
+STREAM_DECODE_SQL = """
+WITH m AS (SELECT *, TRY(decode(body)) AS b0 FROM device_messages),
+j AS (SELECT *, CASE WHEN json_valid(b0) AND json_type(b0) = 'OBJECT' THEN b0 END AS b FROM m)
+SELECT json_extract_string(b, '$.deviceId') AS device_id,
+       TRY_CAST(json_extract_string(b, '$.messageId') AS INTEGER) AS message_id,
+       TRY_CAST(json_extract_string(b, '$.temperature') AS DOUBLE) AS machine_temperature,
+       TRY_CAST(json_extract_string(b, '$.humidity') AS DOUBLE) AS ambient_humidity,
+       enqueued_time, strftime(timezone('UTC', enqueued_time), '%Y%m%d') AS enqueued_date
+FROM j
+"""
+
+EXPECTATIONS_SQL = f"""
+WITH s AS ({SILVER_SQL})
+SELECT 'telemetry_silver' AS dataset, rule AS expectation, passed AS passed_records, failed AS failed_records
+FROM (SELECT count(*) FILTER (WHERE connection_device_id IS NOT NULL) AS p1,
+             count(*) FILTER (WHERE connection_device_id IS NULL) AS f1,
+             count(*) FILTER (WHERE temperature IS NOT NULL) AS p2,
+             count(*) FILTER (WHERE temperature IS NULL) AS f2,
+             count(*) FILTER (WHERE coalesce(humidity BETWEEN 0 AND 100, false)) AS p3,
+             count(*) FILTER (WHERE NOT coalesce(humidity BETWEEN 0 AND 100, false)) AS f3,
+             count(*) FILTER (WHERE event_enqueued_utc_time IS NOT NULL) AS p4,
+             count(*) FILTER (WHERE event_enqueued_utc_time IS NULL) AS f4 FROM s) t,
+LATERAL (VALUES ('valid_body', p1, f1), ('valid_temperature', p2, f2), ('humidity_in_range', p3, f3),
+                ('valid_time', p4, f4)) v(rule, passed, failed)
+"""
+
+DEDUPE_SQL = """
+SELECT DISTINCT ON (partition, sequence_number) * FROM device_messages
+"""

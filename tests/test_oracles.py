@@ -47,6 +47,10 @@ CASES = {
     "stable_split": (ml.contacts_stable_split, ml.STABLE_SPLIT_SQL),
     "gold_hourly": (telemetry.gold_hourly, telemetry.GOLD_HOURLY_SQL),
     "refinement_run": (telemetry.refinement_run, telemetry.GOLD_HOURLY_SQL),
+    "silver": (telemetry.silver, telemetry.SILVER_SQL),
+    "stream_decode": (telemetry.stream_decode, telemetry.STREAM_DECODE_SQL),
+    "expectations": (telemetry.expectations, telemetry.EXPECTATIONS_SQL),
+    "dedupe_redeliveries": (telemetry.dedupe_redeliveries, telemetry.DEDUPE_SQL),
 }
 
 
