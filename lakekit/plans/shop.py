@@ -631,3 +631,34 @@ SELECT (SELECT max(n) <= 1 FROM (SELECT count(*) AS n FROM c GROUP BY user_id))
                            WHERE email IS NOT NULL AND user_id IS NOT NULL GROUP BY email)), true) END
          AS email_single_user
 """
+
+PAYLOAD_SQL = """
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+            THEN TRY(decode(value)) END AS p
+FROM shop_event_log
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH e AS ({PAYLOAD_SQL}),
+d AS (SELECT DISTINCT "partition", "offset",
+             TRY_CAST(json_extract_string(p, '$.event_timestamp') AS BIGINT) AS ts,
+             json_extract_string(p, '$.traffic_source') AS traffic_source,
+             TRY_CAST(json_extract_string(p, '$.ecommerce.purchase_revenue_in_usd') AS DOUBLE) AS revenue,
+             json_extract_string(p, '$.user_id') AS user_id
+      FROM e WHERE json_extract_string(p, '$.event_name') = 'order_placed')
+SELECT CAST(timezone('UTC', make_timestamp(ts)) AS DATE) AS day, traffic_source, count(*) AS orders,
+       sum(revenue) AS revenue, count(DISTINCT user_id) AS buyers
+FROM d WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+CART_HISTORY_SQL = f"""
+WITH e AS ({PAYLOAD_SQL}),
+d AS (SELECT json_extract_string(p, '$.user_id') AS user_id, json_extract_string(p, '$.event_name') AS event_name,
+             json_extract_string(p, '$.items[*].item_id') AS item_ids
+      FROM e)
+SELECT user_id,
+       list_sort(list_distinct(list(event_name) FILTER (WHERE event_name IS NOT NULL))) AS event_history,
+       coalesce(list_sort(list_distinct(flatten(list(list_filter(item_ids, lambda x: x IS NOT NULL))))), []) AS cart_history
+FROM d WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -522,3 +522,21 @@ LATERAL (VALUES ('valid_body', p1, f1), ('valid_temperature', p2, f2), ('humidit
 DEDUPE_SQL = """
 SELECT DISTINCT ON (partition, sequence_number) * FROM device_messages
 """
+
+LAYER_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS row_count FROM device_messages
+UNION ALL SELECT 'silver', count(*) FROM ({SILVER_SQL})
+UNION ALL SELECT 'gold', count(*) FROM ({GOLD_HOURLY_SQL})
+"""
+
+GATEWAY_ACTIVITY_SQL = """
+WITH m AS (SELECT DISTINCT "partition", sequence_number, enqueued_time,
+                  CASE WHEN json_valid(TRY(decode(body))) AND json_type(TRY(decode(body))) = 'OBJECT'
+                       THEN json_extract_string(TRY(decode(body)), '$.IoTHub.ConnectionDeviceId') END AS gw
+           FROM device_messages),
+g AS (SELECT gw, count(*) AS n, min(enqueued_time) AS first_seen, max(enqueued_time) AS last_seen
+      FROM m WHERE gw IS NOT NULL GROUP BY gw)
+SELECT r.connection_device_id, r.site, r.device_model, r.status, coalesce(g.n, 0) AS message_count,
+       g.first_seen, g.last_seen, r.status = 'retired' AND coalesce(g.n, 0) > 0 AS retired_but_active
+FROM device_registry r LEFT JOIN g ON g.gw = r.connection_device_id
+"""

@@ -51,6 +51,10 @@ CASES = {
     "stream_decode": (telemetry.stream_decode, telemetry.STREAM_DECODE_SQL),
     "expectations": (telemetry.expectations, telemetry.EXPECTATIONS_SQL),
     "dedupe_redeliveries": (telemetry.dedupe_redeliveries, telemetry.DEDUPE_SQL),
+    "layer_counts": (telemetry.layer_counts, telemetry.LAYER_COUNTS_SQL),
+    "gateway_activity": (telemetry.gateway_activity, telemetry.GATEWAY_ACTIVITY_SQL),
+    "daily_revenue": (shop.daily_revenue, shop.DAILY_REVENUE_SQL),
+    "cart_history": (shop.cart_history, shop.CART_HISTORY_SQL),
 }
 
 
