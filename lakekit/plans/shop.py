@@ -662,3 +662,17 @@ SELECT user_id,
        coalesce(list_sort(list_distinct(flatten(list(list_filter(item_ids, lambda x: x IS NOT NULL))))), []) AS cart_history
 FROM d WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+USER_EVENT_PIVOT_SQL = f"""
+WITH e AS ({PAYLOAD_SQL}),
+d AS (SELECT DISTINCT "partition", "offset", json_extract_string(p, '$.user_id') AS user_id,
+             json_extract_string(p, '$.event_name') AS event_name FROM e)
+SELECT user_id,
+""" + ",\n".join(f"  nullif(count(*) FILTER (WHERE event_name = '{n}'), 0) AS {n}" for n in EVENT_NAMES) + """
+FROM d WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+DAMAGED_RECORDS_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS raw_text FROM shop_event_log
+WHERE NOT CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END
+"""

@@ -540,3 +540,8 @@ SELECT r.connection_device_id, r.site, r.device_model, r.status, coalesce(g.n, 0
        g.first_seen, g.last_seen, r.status = 'retired' AND coalesce(g.n, 0) > 0 AS retired_but_active
 FROM device_registry r LEFT JOIN g ON g.gw = r.connection_device_id
 """
+
+UNPARSED_BODIES_SQL = """
+SELECT "partition", sequence_number, enqueued_time, decode(body) AS body_text FROM device_messages
+WHERE NOT CASE WHEN json_valid(decode(body)) THEN json_type(decode(body)) = 'OBJECT' ELSE false END
+"""

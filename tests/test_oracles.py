@@ -55,6 +55,9 @@ CASES = {
     "gateway_activity": (telemetry.gateway_activity, telemetry.GATEWAY_ACTIVITY_SQL),
     "daily_revenue": (shop.daily_revenue, shop.DAILY_REVENUE_SQL),
     "cart_history": (shop.cart_history, shop.CART_HISTORY_SQL),
+    "user_event_pivot": (shop.user_event_pivot, shop.USER_EVENT_PIVOT_SQL),
+    "damaged_records": (shop.events_damaged_records, shop.DAMAGED_RECORDS_SQL),
+    "unparsed_bodies": (telemetry.unparsed, telemetry.UNPARSED_BODIES_SQL),
 }
 
 
