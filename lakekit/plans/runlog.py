@@ -223,3 +223,13 @@ SELECT x.dataset AS dataset, x.name AS expectation, sum(x.passed_records) AS pas
        sum(x.failed_records) AS failing_records
 FROM x GROUP BY ALL
 """
+
+LINEAGE_SQL = f"""
+WITH latest AS ({LATEST_UPDATE_SQL}),
+e AS (SELECT DISTINCT ON (id) * FROM run_events WHERE event_type = 'flow_definition'),
+d AS (SELECT "timestamp", json_extract_string(details, '$.flow_definition.output_dataset') AS output_dataset,
+             from_json(json_extract(details, '$.flow_definition.input_datasets'), '["VARCHAR"]') AS inputs
+      FROM e WHERE json_valid(details) AND origin.update_id = (SELECT update_id FROM latest))
+SELECT output_dataset, arg_max(coalesce(inputs, []), "timestamp") AS input_datasets
+FROM d WHERE output_dataset IS NOT NULL GROUP BY output_dataset
+"""

@@ -676,3 +676,14 @@ DAMAGED_RECORDS_SQL = """
 SELECT "partition", "offset", "timestamp", decode(value) AS raw_text FROM shop_event_log
 WHERE NOT CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END
 """
+
+# Catalog item ids in catalog order: category x material x size.
+CATALOG_ITEM_IDS = [f"{c}_{m}_{s}" for c in CATEGORIES for m in ("OAK", "ASH", "WOOL") for s in ("S", "M", "L")]
+
+ORDER_ITEM_PIVOT_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, user_id, items FROM shop_orders),
+l AS (SELECT order_id, user_id, unnest(CASE WHEN len(items) = 0 THEN [NULL] ELSE items END) AS it FROM o)
+SELECT order_id, user_id,
+""" + ",\n".join(f"  sum(it.quantity) FILTER (WHERE it.item_id = '{i}') AS \"{i}\"" for i in CATALOG_ITEM_IDS) + """
+FROM l GROUP BY order_id, user_id
+"""
