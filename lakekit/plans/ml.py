@@ -322,3 +322,26 @@ WITH h AS (SELECT contact_id, y,
            FROM campaign_contacts)
 SELECT contact_id, y, CASE WHEN p < 10 THEN 'validation' WHEN p < 20 THEN 'test' ELSE 'train' END AS split FROM h
 """
+
+CONFORM_FEATURES_SQL = """
+SELECT contact_id, CAST(age AS DOUBLE) AS age, job, marital, education, "default", housing, loan, contact,
+       month, day_of_week, CAST(duration AS DOUBLE) AS duration, CAST(campaign AS DOUBLE) AS campaign,
+       CAST(pdays AS DOUBLE) AS pdays, CAST(previous AS DOUBLE) AS previous, poutcome, emp_var_rate,
+       cons_price_idx, cons_conf_idx, euribor3m, nr_employed, y
+FROM campaign_contacts
+"""
+
+IMPUTE_SQL = f"""
+WITH c AS ({CONFORM_FEATURES_SQL}),
+means AS (SELECT {', '.join(f'avg({n}) AS {n}' for n in NUMERIC)} FROM c),
+""" + ",\n".join(
+    f"mode_{t} AS (SELECT \"{t}\" AS v FROM c WHERE \"{t}\" IS NOT NULL GROUP BY \"{t}\" "
+    f"ORDER BY count(*) DESC, \"{t}\" LIMIT 1)" for t in TEXT) + """
+SELECT c.contact_id, """ + ", ".join(
+    [f"coalesce(c.{n}, (SELECT {n} FROM means)) AS {n}" if n in NUMERIC else
+     f"coalesce(c.\"{n}\", (SELECT v FROM mode_{n})) AS \"{n}\""
+     for n in ["age", "job", "marital", "education", "default", "housing", "loan", "contact", "month",
+               "day_of_week", "duration", "campaign", "pdays", "previous", "poutcome", "emp_var_rate",
+               "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed"]]) + """, c.y
+FROM c
+"""

@@ -233,3 +233,14 @@ d AS (SELECT "timestamp", json_extract_string(details, '$.flow_definition.output
 SELECT output_dataset, arg_max(coalesce(inputs, []), "timestamp") AS input_datasets
 FROM d WHERE output_dataset IS NOT NULL GROUP BY output_dataset
 """
+
+LINEAGE_TRANSITIVE_SQL = f"""
+WITH RECURSIVE l AS ({LINEAGE_SQL}),
+edges AS (SELECT output_dataset AS ds, unnest(input_datasets) AS up FROM l),
+paths(dataset, upstream, depth) AS (
+  SELECT ds, up, 1 FROM edges
+  UNION
+  SELECT p.dataset, e.up, p.depth + 1 FROM paths p JOIN edges e ON e.ds = p.upstream
+  WHERE p.depth < (SELECT count(*) FROM edges))
+SELECT dataset, upstream, CAST(min(depth) AS INTEGER) AS depth FROM paths GROUP BY dataset, upstream
+"""

@@ -58,6 +58,9 @@ CASES = {
     "user_event_pivot": (shop.user_event_pivot, shop.USER_EVENT_PIVOT_SQL),
     "damaged_records": (shop.events_damaged_records, shop.DAMAGED_RECORDS_SQL),
     "unparsed_bodies": (telemetry.unparsed, telemetry.UNPARSED_BODIES_SQL),
+    "lineage_transitive": (runlog.runlog_lineage_transitive, runlog.LINEAGE_TRANSITIVE_SQL),
+    "conform_features": (ml.contacts_conform_features, ml.CONFORM_FEATURES_SQL),
+    "impute": (ml.contacts_impute, ml.IMPUTE_SQL),
 }
 
 
