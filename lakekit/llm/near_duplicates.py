@@ -177,6 +177,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
+                            percent: int = 75) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns.
+
+    The least doc_id of a group stays.  Of rows that share a doc_id one stays; rows
+    without a doc_id all do.
+    """
+    groups = near_duplicates(spark, docs, text, percent)
+    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept"))
+    single = (docs.join(kept.distinct(), F.col("doc_id") == F.col("_kept")).drop("_kept")
+              .dropDuplicates(["doc_id"]))
+    return single.unionByName(docs.where("doc_id is null"))
+
+
 def _shared_buckets(heads: DataFrame) -> DataFrame:
     """``band, key, id`` of every bucket with several members, its size and least member."""
     rows = heads.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))

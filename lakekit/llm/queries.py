@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import fingerprints, near_duplicates, neighbours, packing, shards, token_counts
+from lakekit.llm import (decontamination, fingerprints, language_model, languages, near_duplicates,
+                         neighbours, packing, shards, token_counts)
 from lakekit.sources.tables import read_table
 
 SHARD_COUNT = 8
@@ -69,3 +70,32 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         F.base64("own").alias("fingerprint"), F.base64("changed").alias("edited_fingerprint"),
         fingerprints.fingerprint_resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.fingerprint_resemblance(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def document_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and its number of equal words."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_matches(spark, F.col("text"), read_table(spark, root, "benchmark"))
+    return docs.select("doc_id", F.inline(found))
+
+
+def fold(doc_id: str, count: int) -> Column:
+    """The fold of a document: the checksum of its id's digits, modulo the number of folds."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % count
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two of three folds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    found = languages.language(spark, F.col("text"), languages.train(docs.where(~held_out)))
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine of ten folds."""
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    scores = language_model.score_documents(spark, read_table(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
