@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import (decontamination, fingerprints, language_model, languages, near_duplicates,
-                         neighbours, packing, shards, token_counts)
+from lakekit.llm import (decontamination, fingerprints, html_text, language_model, languages, licenses,
+                         near_duplicates, neighbours, packing, shards, token_counts)
 from lakekit.sources.tables import read_table
 
 SHARD_COUNT = 8
@@ -99,3 +99,16 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = language_model.score_documents(spark, read_table(spark, root, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, root, "pages")
+    return (pages.select("page_id", "url", html_text.article_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice found in a document, with its place and coverage."""
+    docs = read_table(spark, root, "documents")
+    return docs.select("doc_id", F.inline(licenses.license_notices(F.col("text"))))
