@@ -15,16 +15,37 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakekit.llm.text import windows
+from lakekit.llm.text import mix, odd_multipliers
 
 SKETCH_SIZE = 128
-SHINGLE_CHARS = 8
+SHINGLE_CHARS = 8  # a power of two
 BLOCK_CHARS = 1 << 20
 _SCALE = float(2 ** 64)
+_FACTORS = odd_multipliers(SHINGLE_CHARS, seed=17)
 
 
-def sketch_text(text: str | None, size: int = SKETCH_SIZE, width: int = SHINGLE_CHARS) -> np.ndarray:
-    """The sorted bottom-k hashes of a text; a text below ``width`` characters is one shingle.
+def shingle_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of every ``SHINGLE_CHARS`` characters in a row, from hashes of half as many."""
+    hashes, width = codes.astype(np.uint64), 1
+    while width < SHINGLE_CHARS:
+        hashes = hashes[:-width] * _FACTORS[width] + hashes[width:]
+        width *= 2
+    return mix(hashes)
+
+
+def smallest(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The least distinct hashes, sorted; only about as many as needed are compared."""
+    share = 4 * size / max(1, len(hashes))
+    while share < 1:
+        kept = np.unique(hashes[hashes < np.uint64(share * _SCALE)])
+        if len(kept) >= size:
+            return kept[:size]
+        share *= 8
+    return np.unique(hashes)[:size]
+
+
+def sketch_text(text: str | None, size: int = SKETCH_SIZE) -> np.ndarray:
+    """The sorted bottom-k hashes of a text; one shorter than a shingle counts as one.
 
     Very long texts are sketched in overlapping blocks that are merged, so memory
     stays bounded by the text itself.
@@ -32,13 +53,11 @@ def sketch_text(text: str | None, size: int = SKETCH_SIZE, width: int = SHINGLE_
     if not text:
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    if len(codes) < width:
-        codes = np.concatenate([codes, np.full(width - len(codes), 0x110000, np.uint32)])
-    kept = np.zeros(0, np.uint64)
-    for start in range(0, len(codes) - width + 1, BLOCK_CHARS):
-        block = codes[start:start + BLOCK_CHARS + width - 1].astype(np.uint64)
-        kept = merge(kept, windows(block, range(width)), size)
-    return kept
+    if len(codes) < SHINGLE_CHARS:
+        codes = np.concatenate([codes, np.full(SHINGLE_CHARS - len(codes), 0x110000, np.uint32)])
+    kept = [smallest(shingle_hashes(codes[start:start + BLOCK_CHARS + SHINGLE_CHARS - 1]), size)
+            for start in range(0, len(codes) - SHINGLE_CHARS + 1, BLOCK_CHARS)]
+    return kept[0] if len(kept) == 1 else smallest(np.concatenate(kept), size)
 
 
 def merge(a: np.ndarray, b: np.ndarray, size: int = SKETCH_SIZE) -> np.ndarray:

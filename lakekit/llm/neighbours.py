@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
-def with_next_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: the text of the next lower ``doc_id``.
+def map_with_next(spark: SparkSession, docs: DataFrame, prepare: Callable[[str], Any],
+                  combine: Callable[[Any, Any], tuple], schema: pa.Schema) -> DataFrame:
+    """``doc_id`` and what ``combine`` makes of each text and that of the next lower ``doc_id``.
 
-    The lowest document is followed by the highest.  Null texts read as empty ones.
-    Rows that share a doc_id follow each other in the order of their texts; rows
-    without one come last.  A single document is followed by itself.
+    ``prepare`` is called once for every text, and ``combine`` with its results; it returns
+    the values of ``schema``.  The lowest document is followed by the highest.  Null texts
+    read as empty ones.  Rows that share a doc_id follow each other in the order of their
+    texts; rows without one come last.  A single document is followed by itself.
 
     Documents are dealt into ranges of ``doc_id`` of about equal size.  Each range
     also gets a copy of the first document of the range after it, so each text is
@@ -32,8 +36,6 @@ def with_next_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
                           .otherwise(len(splits) - 2 - F.col("_range")).cast("int")))
     firsts = (ranged.groupBy("_part").agg(F.max("doc_id").alias("first"))
               .orderBy("_part").collect())  # one row a range
-    if not firsts:
-        return docs.withColumn("next_text", F.col("text"))
     # The first document of each range also goes to the range before it.
     before = {row["_part"]: firsts[i - 1]["_part"] for i, row in enumerate(firsts)}
     copies = spark.createDataFrame(
@@ -47,18 +49,18 @@ def with_next_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .repartitionById(len(splits), "part")
              .sortWithinPartitions("part", "copied", F.desc_nulls_last("doc_id"), "text"))
 
+    schema = pa.schema([("doc_id", pa.int64()), *schema])
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the row that waits for its next one
         for batch in batches:
             out = []
             for doc_id, text, copied in zip(*(batch.column(i) for i in range(3))):
+                own = prepare(text.as_py())
                 if held is not None:
-                    out.append((*held, text))
-                held = None if copied.as_py() else (doc_id, text)
-            if out:
-                columns = [pa.array([row[i].as_py() for row in out], kind)
-                           for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "next_text"])
+                    out.append((held[0], *combine(held[1], own)))
+                held = None if copied.as_py() else (doc_id.as_py(), own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in out], field.type) for i, field in enumerate(schema)], schema=schema)
 
-    return (dealt.select("doc_id", "text", "copied")
-            .mapInArrow(pairs, "doc_id long, text string, next_text string"))
+    return dealt.select("doc_id", "text", "copied").mapInArrow(pairs, from_arrow_schema(schema))

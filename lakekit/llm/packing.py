@@ -13,9 +13,12 @@ shuffled, and memory does not grow with the table.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,11 @@ END_ID = 1
 WINDOW_TOKENS = 1 << 22
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
 TRIED_SEQUENCES = 32
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+GROUPED_WORDS = 200_000
 ID_BYTES = 4
+#: Words, with a full stop or comma after plain letters on its own.
+_WORD = re.compile(rb"[A-Za-z]+(?=[.,](?:[ \t-\r]|\Z))|[^ \t-\r]+")
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
                 "sequence_id long, offset long, ids binary")
@@ -86,37 +92,66 @@ def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[Piece]:
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, kept while there is room."""
 
-    def __init__(self, encode, capacity: int = CACHED_WORDS):
+    def __init__(self, tokenizer, capacity: int = CACHED_WORDS):
         super().__init__()
-        self._encode, self._capacity = encode, capacity
+        self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False)
+        self._capacity = capacity
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = id_bytes(self._encode(word.decode("utf-8"), add_special_tokens=False).ids)
-        if len(word) <= 64:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[word] = ids
-        return ids
+        return id_bytes(self._encode(word.decode("utf-8")).ids)
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encodes new words all at once; very long ones are left to be encoded when used."""
+        new = [word.decode("utf-8") for word in words if len(word) <= 64 and word not in self]
+        if len(self) + len(new) > self._capacity:
+            self.clear()
+            new = [word.decode("utf-8") for word in words if len(word) <= 64]
+        encoding = self._encode(" ".join(new))
+        data = id_bytes(encoding.ids)
+        begins = np.cumsum([0, *(len(word) + 1 for word in new)])
+        firsts = np.searchsorted(np.array([start for start, _ in encoding.offsets], np.int64), begins)
+        for word, first, last in zip(new, (firsts * ID_BYTES).tolist(), (firsts[1:] * ID_BYTES).tolist()):
+            self[word.encode("utf-8")] = data[first:last]
+
+    def encode_all(self, texts: Iterator[bytes]) -> Iterator[bytes]:
+        """The ids of each text, in groups small enough to be held as lists of words."""
+        held, size = [], 0
+        for text in texts:
+            held.append(_WORD.findall(text))
+            size += len(held[-1])
+            if size >= GROUPED_WORDS:
+                yield from self._group(held)
+                held, size = [], 0
+        yield from self._group(held)
+
+    def _group(self, held: list[list[bytes]]) -> Iterator[bytes]:
+        self.learn(set().union(*held))
+        for words in held:
+            yield b"".join(map(self.__getitem__, words))
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+    return np.array(ids, "<u4").tobytes()
 
 
-def drops_spaces(tokenizer) -> bool:
-    """Whether a text's ids are those of its space-separated words, one after another."""
+def text_encoder(tokenizer):
+    """A function from many UTF-8 texts to the ids of each, by words if the tokenizer allows it."""
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    probe = " One  two,\tthree's 45 -- x.\n\nÉtÉ! "
-    return ids(probe) == [i for word in probe.split() for i in ids(word)]
+    probe = " One  two,\tthree's 45 -- x.\n\nÉtÉ! a.b, "
+    if ids(probe) != [i for word in _WORD.findall(probe.encode()) for i in ids(word.decode())]:
+        return lambda texts: (id_bytes(ids(text.decode("utf-8"))) for text in texts)
+    return WordIds(tokenizer).encode_all
 
 
-def load_tokenizer(definition: str):
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str):
+    """The encoder of a worker, which keeps the words it has met from one task to the next."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return text_encoder(tokenizer)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
@@ -150,20 +185,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         return pa.RecordBatch.from_arrays(columns, schema=schema), first + pieces[-1].sequence + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
-        by_word = WordIds(tokenizer.encode) if drops_spaces(tokenizer) else None
+        encode = worker_encoder(definition.value)
         end = id_bytes([end_id])
         # Unique for each task's sequences, and the same when a task is run again.
         first = TaskContext.get().partitionId() << 32
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for doc_id, value in zip(batch.column(0), batch.column(1)):
-                value = value.as_py() or b""
-                if by_word is not None:
-                    found = b"".join(map(by_word.__getitem__, value.split()))
-                else:
-                    found = id_bytes(tokenizer.encode(value.decode("utf-8"),
-                                                      add_special_tokens=False).ids)
+            texts = (value.as_py() or b"" for value in batch.column(1))
+            for doc_id, found in zip(batch.column(0), encode(texts)):
                 doc_ids.append(doc_id.as_py())
                 ids.append(found + end)
                 held += len(found) // ID_BYTES + 1

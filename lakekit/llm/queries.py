@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from base64 import b64encode
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,21 +59,23 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     The edited text keeps the first half of a document and continues with the start
     of the next one, so its likeness should lie well above that of the next document.
     """
-    docs = neighbours.with_next_text(spark, read_table(spark, root, "documents"))
-    n_chars = F.char_length("text")
-    cut = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - cut), F.substring("next_text", F.lit(1), cut))
-    sketched = (docs.select("doc_id", n_chars.cast("long").alias("n_chars"), "text", "next_text",
-                            edited.alias("edited"))
-                .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                        fingerprints.fingerprint(F.col("text")).alias("own"),
-                        fingerprints.fingerprint(F.col("edited")).alias("changed"),
-                        fingerprints.fingerprint(F.col("next_text")).alias("next")))
-    return sketched.select(
-        "doc_id", "n_chars", "edited_sha256",
-        F.base64("own").alias("fingerprint"), F.base64("changed").alias("edited_fingerprint"),
-        fingerprints.fingerprint_resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
-        fingerprints.fingerprint_resemblance(F.col("own"), F.col("next")).alias("near_next"))
+    def sketched(text: str) -> tuple[str, np.ndarray]:
+        return text, fingerprints.sketch_text(text)
+
+    def compared(own: tuple[str, np.ndarray], after: tuple[str, np.ndarray]) -> tuple:
+        text, sketch = own
+        cut = len(text) // 2
+        edited = text[:len(text) - cut] + after[0][:cut]
+        changed = fingerprints.sketch_text(edited)
+        printed = (b64encode(fingerprints.to_bytes(x)).decode() for x in (sketch, changed))
+        return (len(text), sha256(edited.encode("utf-8")).hexdigest(), *printed,
+                fingerprints.resemblance(sketch, changed), fingerprints.resemblance(sketch, after[1]))
+
+    return neighbours.map_with_next(
+        spark, read_table(spark, root, "documents"), sketched, compared,
+        pa.schema([("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+                   ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()),
+                   ("near_next", pa.float64())]))
 
 
 def document_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakekit.llm import fingerprints as fp
@@ -53,16 +54,22 @@ def test_columns_and_merging_aggregate(spark, documents, odd_rows):
     assert tuple(row) == (5.0, 1.0)
 
 
+def next_texts(spark, docs):
+    """Rows of a doc_id, its text and the next one's."""
+    return neighbours.map_with_next(spark, docs, str, lambda a, b: (a, b),
+                                    pa.schema([("text", pa.string()), ("next_text", pa.string())]))
+
+
 def test_next_text_in_descending_order(spark, documents, odd_rows):
     rng = random.Random(4)
     rows = [(i * i, f"text {i}") for i in range(300)]
     rng.shuffle(rows)
-    out = {r.doc_id: r.next_text for r in neighbours.with_next_text(spark, documents(rows).repartition(7)).collect()}
+    out = {r.doc_id: r.next_text for r in next_texts(spark, documents(rows).repartition(7)).collect()}
     order = sorted(rows, reverse=True)
     assert out == {i: order[(k + 1) % len(order)][1] for k, (i, _) in enumerate(order)}
-    assert neighbours.with_next_text(spark, documents(odd_rows)).count() == len(odd_rows)
-    assert neighbours.with_next_text(spark, documents([])).count() == 0
-    assert neighbours.with_next_text(spark, documents([(1, "a")])).collect()[0].next_text == "a"
+    assert next_texts(spark, documents(odd_rows)).count() == len(odd_rows)
+    assert next_texts(spark, documents([])).count() == 0
+    assert next_texts(spark, documents([(1, "a")])).collect()[0].next_text == "a"
 
 
 def test_all_documents(spark, sf01):
