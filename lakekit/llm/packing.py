@@ -13,7 +13,6 @@ shuffled, and memory does not grow with the table.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,11 +28,9 @@ END_ID = 1
 WINDOW_TOKENS = 1 << 22
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
 TRIED_SEQUENCES = 32
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_600_000
 GROUPED_WORDS = 200_000
 ID_BYTES = 4
-#: Words, with a full stop or comma after plain letters on its own.
-_WORD = re.compile(rb"[A-Za-z]+(?=[.,](?:[ \t-\r]|\Z))|[^ \t-\r]+")
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
                 "sequence_id long, offset long, ids binary")
@@ -101,23 +98,41 @@ class WordIds(dict):
         return id_bytes(self._encode(word.decode("utf-8")).ids)
 
     def learn(self, words: set[bytes]) -> None:
-        """Encodes new words all at once; very long ones are left to be encoded when used."""
-        new = [word.decode("utf-8") for word in words if len(word) <= 64 and word not in self]
+        """Encodes new words all at once; very long ones are left to be encoded when used.
+
+        Words that differ only by A-Z or by a full stop or comma after letters are encoded once.
+        """
+        new = [word for word in words if len(word) <= 64 and word not in self]
         if len(self) + len(new) > self._capacity:
             self.clear()
-            new = [word.decode("utf-8") for word in words if len(word) <= 64]
-        encoding = self._encode(" ".join(new))
+            new = [word for word in words if len(word) <= 64]
+        stems = [self.stem(word) for word in new]
+        marks = {b",", b"."}
+        self._encode_together([stem.decode("utf-8") for stem in marks.union(stems) if stem not in self])
+        for word, stem in zip(new, stems):
+            if word is not stem:
+                ended = word[-1:] if len(stem) < len(word) else b""
+                self[word] = self[stem] + self[ended] if ended else self[stem]
+
+    @staticmethod
+    def stem(word: bytes) -> bytes:
+        if b"<|" in word:  # may be a special token, which is spelled exactly
+            return word
+        return (word[:-1] if word.endswith((b",", b".")) and word[:-1].isalpha() else word).lower()
+
+    def _encode_together(self, words: list[str]) -> None:
+        encoding = self._encode(" ".join(words))
         data = id_bytes(encoding.ids)
-        begins = np.cumsum([0, *(len(word) + 1 for word in new)])
-        firsts = np.searchsorted(np.array([start for start, _ in encoding.offsets], np.int64), begins)
-        for word, first, last in zip(new, (firsts * ID_BYTES).tolist(), (firsts[1:] * ID_BYTES).tolist()):
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        firsts = np.searchsorted(np.array([start for start, _ in encoding.offsets], np.int64), begins) * ID_BYTES
+        for word, first, last in zip(words, firsts.tolist(), firsts[1:].tolist()):
             self[word.encode("utf-8")] = data[first:last]
 
     def encode_all(self, texts: Iterator[bytes]) -> Iterator[bytes]:
         """The ids of each text, in groups small enough to be held as lists of words."""
         held, size = [], 0
         for text in texts:
-            held.append(_WORD.findall(text))
+            held.append(text.split())
             size += len(held[-1])
             if size >= GROUPED_WORDS:
                 yield from self._group(held)
@@ -136,11 +151,10 @@ def id_bytes(ids: list[int]) -> bytes:
 
 def text_encoder(tokenizer):
     """A function from many UTF-8 texts to the ids of each, by words if the tokenizer allows it."""
-    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    probe = " One  two,\tthree's 45 -- x.\n\nÉtÉ! a.b, "
-    if ids(probe) != [i for word in _WORD.findall(probe.encode()) for i in ids(word.decode())]:
-        return lambda texts: (id_bytes(ids(text.decode("utf-8"))) for text in texts)
-    return WordIds(tokenizer).encode_all
+    ids = lambda text: id_bytes(tokenizer.encode(text.decode("utf-8"), add_special_tokens=False).ids)
+    by_words = WordIds(tokenizer).encode_all
+    probe = " One  two,\tthree's 45, -- x.\n\nÉtÉ! a.b, end. ".encode()
+    return by_words if [ids(probe)] == list(by_words([probe])) else lambda texts: map(ids, texts)
 
 
 @lru_cache(maxsize=1)
