@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_SAMPLE = 6  # every 64th zero is indexed
 _U = np.uint64
 
 
@@ -47,43 +46,37 @@ def encode(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     for start in range(0, len(values), 1 << 20):
         block = values[start:start + (1 << 20), None].astype(_U)
         low.append(((block >> np.arange(width, dtype=_U)) & _U(1)).astype(bool).ravel())
-    return {"width": np.array([width]), "upper": _pack(upper), "low": _pack(np.concatenate(low)),
-            "zeros": np.flatnonzero(~upper)[::1 << _SAMPLE]}
+    packed = _pack(upper)
+    zeros = 64 - np.bitwise_count(packed).astype(np.int64)
+    return {"width": np.array([width]), "upper": packed, "low": _pack(np.concatenate(low)),
+            "zeros": np.cumsum(zeros) - zeros}
 
 
 def _zero(code: dict[str, np.ndarray], number: np.ndarray) -> np.ndarray:
     """The position of each numbered zero among the high bits."""
-    at = code["zeros"][number >> _SAMPLE].copy()
-    rank, place = number & ((1 << _SAMPLE) - 1), np.zeros(len(number), np.int64)
-    open_ones = np.arange(len(number))
-    while len(open_ones):
-        window = ~_read(code["upper"], at[open_ones])
-        zeros = np.bitwise_count(window).astype(np.int64)
-        here = rank[open_ones] < zeros
-        done = open_ones[here]
-        place[done] = at[done] + _select(window[here], rank[done])
-        open_ones, passed = open_ones[~here], zeros[~here]
-        at[open_ones] += 64
-        rank[open_ones] -= passed
-    return place
+    word = np.searchsorted(code["zeros"], number, side="right") - 1
+    return word * 64 + _select(~code["upper"][word], number - code["zeros"][word])
 
 
 def find(code: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
-    """The index of each value, or -1: its successor is searched from where its high part begins."""
+    """The index of each value, or -1: its successor is searched among those with its high part."""
     width = int(code["width"][0])
-    high, low = values >> width, (values & ((1 << width) - 1)).astype(_U)
-    at = np.zeros(len(values), np.int64)
+    mask = _U((1 << width) - 1)
+    high, low = values >> width, values.astype(_U) & mask
+    first = np.zeros(len(values), np.int64)
     later = high > 0
-    at[later] = _zero(code, high[later] - 1) + 1
-    index, found = at - high, np.full(len(values), -1)
-    mask, open_ones = _U((1 << width) - 1), np.arange(len(values))
+    first[later] = _zero(code, high[later] - 1) + 1 - high[later]
+    last = end = _zero(code, high) - high
+    open_ones = np.flatnonzero(first < last)
+    last = last.copy()
     while len(open_ones):
-        bit = (_read(code["upper"], at[open_ones]) & _U(1)).astype(bool)
-        open_ones = open_ones[bit]  # a zero ends the run of equal high parts
-        stored = _read(code["low"], index[open_ones] * width) & mask
-        hit = stored == low[open_ones]
-        found[open_ones[hit]] = index[open_ones[hit]]
-        open_ones = open_ones[stored < low[open_ones]]
-        at[open_ones] += 1
-        index[open_ones] += 1
+        middle = (first[open_ones] + last[open_ones]) >> 1
+        below = (_read(code["low"], middle * width) & mask) < low[open_ones]
+        first[open_ones[below]] = middle[below] + 1
+        last[open_ones[~below]] = middle[~below]
+        open_ones = open_ones[first[open_ones] < last[open_ones]]
+    found = np.full(len(values), -1)
+    inside = np.flatnonzero(first < end)
+    hit = inside[(_read(code["low"], first[inside] * width) & mask) == low[inside]]
+    found[hit] = first[hit]
     return found

@@ -32,7 +32,8 @@ from lakekit.llm import elias_fano
 from lakekit.llm.text import word_hashes
 from lakekit.session import work_dir
 
-ORDER = 3
+#: Each further order costs one more pass over the texts.
+ORDER = 2
 MODEL_WORDS = 1 << 23
 MODEL_GRAMS = 1 << 25
 DISCOUNT = 0.75
