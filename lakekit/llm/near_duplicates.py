@@ -12,9 +12,10 @@
 4.  What is left is confirmed on the full sets, and the links are joined into
     components.
 
-Small buckets compare all their members.  Large ones compare every member with the
-least one; a second pass then compares those that did not end up in its component
-with the members of other components, so that the shortcut loses no link.
+A bucket first compares every member with its least one only.  A second pass then
+compares those that did not end up in its component with the members of other
+components, so that the shortcut loses no link, and large groups of copies never
+make all their pairs.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 #: Sketches of sets at the least similarity differ in about 96 bits, with a standard
 #: deviation of about 10; five deviations more are still compared in full.
 MOST_BITS = 150
-SMALL_BUCKET = 16
+#: Bits of the filter that tells which texts occur in a pair: 8 MB for any corpus.
+FILTER_BITS = 1 << 26
 
 _MULTIPLIERS = odd_multipliers(SAMPLES, seed=7)
 _SALTS = odd_multipliers(SAMPLES, seed=11)
@@ -103,11 +105,26 @@ def differing_bits(a: str, b: str) -> Column:
                                    for i in range(SKETCH_WORDS)))
 
 
+def probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and perhaps a few more.
+
+    The ids are hashed into a bitmap of fixed size that is sent to all workers, so that
+    texts outside any pair are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "_bucket")
+            .where(F.get(F.array(*(F.lit(1 << i) for i in range(8))), (place % 8).cast("int"))
+                   .bitwiseAND(byte) != 0).select(*docs.columns))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # Only texts that occur in a pair are moved on.
-    texts = docs.join(wanted, "doc_id")
+    texts = probably_in(docs, wanted)
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -199,20 +216,15 @@ def _shared_buckets(heads: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of a bucket whose sketches are close: all of a small one, a star of a large one."""
-    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("band", "key")
-             .agg(F.collect_set("id").alias("ids"))
-             .select(F.explode("ids").alias("a"), "ids")
-             .select("a", F.explode("ids").alias("b")).where("a < b"))
-    large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("least")))
-    pairs = small.union(large.select(F.col("least").alias("a"), F.col("id").alias("b"))).distinct()
+    """Members of a bucket whose sketches are close to that of its least one."""
+    pairs = members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     return (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
             .where(differing_bits("sketch_a", "sketch_b") <= MOST_BITS).select("a", "b"))
 
 
 def _missed_pairs(members: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Close pairs of large buckets that are not in one component yet."""
-    labelled = (members.where(F.col("n") > SMALL_BUCKET)
+    """Close pairs of a bucket that are not in one component yet."""
+    labelled = (members.where("n > 2")
                 .join(components.toDF("id", "group"), "id", "left")
                 .join(components.toDF("least", "least_group"), "least", "left")
                 .withColumn("group", F.coalesce("group", "id"))

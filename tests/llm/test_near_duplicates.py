@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from lakekit.llm import near_duplicates, queries
 from lakekit.llm.components import connected_components
@@ -55,9 +54,7 @@ def edited(rng, words, share):
                     for w in words)
 
 
-@pytest.mark.parametrize("small_bucket", [16, 1])
-def test_chains_hot_groups_and_shared_passages(spark, documents, monkeypatch, small_bucket):
-    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
+def test_chains_hot_groups_and_shared_passages(spark, documents):
     rng = random.Random(3)
     word = lambda: "w" + str(rng.randrange(5000))
     base, passage = [word() for _ in range(200)], [word() for _ in range(80)]
