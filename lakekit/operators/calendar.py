@@ -1,4 +1,4 @@
-"""A date dimension generated with ``spark.range``: one row per day."""
+"""Calendar days for grouping and labelling reports."""
 
 from __future__ import annotations
 
@@ -9,36 +9,19 @@ from pyspark.sql import functions as F
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """Calendar rows for every day in [start, end]: a surrogate key, the date, and
-    key/name pairs for year, half-year, quarter, month, week, ISO week and day
-    numbers (36 columns).  Keys are sortable integers; names are readable text."""
-    days = (end - start).days + 1
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    base = spark.range(days).select(d.alias("d"))
-    y, m, q = F.year("d"), F.month("d"), F.quarter("d")
-    half = F.when(m <= 6, 1).otherwise(2)
-    week = F.weekofyear("d")
-    # ISO weekday 1 (Monday) .. 7 (Sunday); the ISO year is the year of that week's Thursday.
-    iso_dow = F.when(F.dayofweek("d") == 1, 7).otherwise(F.dayofweek("d") - 1)
-    iso_year = F.year(F.date_add(F.col("d"), (F.lit(4) - iso_dow).cast("int")))
-    return base.select(
-        (y * 10000 + m * 100 + F.dayofmonth("d")).alias("DateSID"),
-        F.col("d").cast("timestamp").alias("DateValue"),
-        (y * 10000 + m * 100 + F.dayofmonth("d")).alias("DateKey"), F.date_format("d", "yyyy-MM-dd").alias("DateName"),
-        y.alias("YearKey"), y.cast("string").alias("YearName"),
-        (y * 10 + half).alias("HalfYearKey"), F.format_string("H%d %d", half, y).alias("HalfYearName"),
-        half.alias("HalfYearNumberKey"), F.format_string("H%d", half).alias("HalfYearNumberName"),
-        (y * 10 + q).alias("QuarterKey"), F.format_string("Q%d %d", q, y).alias("QuarterName"),
-        q.alias("QuarterNumberKey"), F.format_string("Q%d", q).alias("QuarterNumberName"),
-        (y * 100 + m).alias("MonthKey"), F.date_format("d", "MMMM yyyy").alias("MonthName"),
-        m.alias("MonthNumberKey"), F.date_format("d", "MMMM").alias("MonthNumberName"),
-        (y * 100 + week).alias("WeekKey"), F.format_string("Week %d %d", week, y).alias("WeekName"),
-        week.alias("WeekNumberKey"), F.format_string("Week %d", week).alias("WeekNumberName"),
-        F.dayofweek("d").alias("DayOfWeekNumberKey"), F.date_format("d", "EEEE").alias("DayOfWeekNumberName"),
-        (iso_year * 100 + week).alias("ISOWeekKey"), F.format_string("%d-W%02d", iso_year, week).alias("ISOWeekName"),
-        week.alias("ISOWeekNumberKey"), F.format_string("W%02d", week).alias("ISOWeekNumberName"),
-        iso_year.alias("ISOYearKey"), iso_year.cast("string").alias("ISOYearName"),
-        iso_dow.alias("ISODayOfWeekNumberKey"), F.date_format("d", "E").alias("ISODayOfWeekNumberName"),
-        F.dayofyear("d").alias("DayOfYearNumberKey"), F.format_string("Day %d", F.dayofyear("d")).alias("DayOfYearNumberName"),
-        F.dayofmonth("d").alias("DayOfMonthNumberKey"), F.format_string("%d", F.dayofmonth("d")).alias("DayOfMonthNumberName"),
-    )
+    """One row for each day from ``start`` to ``end``, to be joined by ``day``.
+
+    ``year``, ``quarter`` and ``month`` (its first day) group by calendar periods.
+    ``week`` is the Monday a week begins with, so that weeks around New Year stay whole;
+    ``week_label`` names it by the ISO rule, such as 2022-W52 for 1 January 2023.
+    ``weekday`` runs from 1 (Monday) to 7.
+    """
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    monday = F.trunc("day", "week").cast("date")
+    # A week belongs to the year that its Thursday lies in.
+    week_year = F.year(F.date_add(monday, 3))
+    return spark.range((end - start).days + 1).select(day.alias("day")).select(
+        "day", F.year("day").alias("year"), F.quarter("day").alias("quarter"),
+        F.trunc("day", "month").alias("month"), monday.alias("week"),
+        F.format_string("%d-W%02d", week_year, F.weekofyear("day")).alias("week_label"),
+        (F.weekday("day") + 1).alias("weekday"), (F.weekday("day") >= 5).alias("is_weekend"))

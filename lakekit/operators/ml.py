@@ -8,7 +8,9 @@ do not depend on partitioning or on re-running.
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -66,18 +68,13 @@ def inject_missing(df: DataFrame, key: str, features: Sequence[str], rate: float
     return df.select(*cols)
 
 
-def _buckets_for(df: DataFrame, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Bucket count so each (class, bucket) holds about ``target_bytes`` of input,
-    from the optimizer's size estimate (no extra job)."""
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    return max(64, min(1 << 20, size // target_bytes + 1))
+#: Rows of a class are numbered in so many hash buckets; fixed, so that neither the
+#: size nor the layout of a table changes the sample of a seed.
+SAMPLE_BUCKETS = 4096
 
 
 def balanced_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 0,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int = SAMPLE_BUCKETS) -> DataFrame:
     """``n`` draws with replacement: a class uniformly, then a row of it uniformly.
 
     Rows are numbered within (class, hash bucket) and offset by bucket, so no class
@@ -85,7 +82,6 @@ def balanced_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 0,
     numbered rows on (class, position).  Negative ``n`` returns every row once.
     """
     rows = df.where(F.col(label).isNotNull())
-    buckets = buckets or _buckets_for(rows)
     rowhash = F.xxhash64(*[F.col(c) for c in rows.columns])
     rows = rows.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))).withColumn("_h", rowhash)
     counts = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -145,7 +141,9 @@ def impute_values(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
 
 def impute(df: DataFrame, numeric: Sequence[str], text: Sequence[str], fills: dict | None = None) -> DataFrame:
     fills = fills if fills is not None else impute_values(df, numeric, text)
-    return df.fillna({c: v for c, v in fills.items() if c in df.columns})
+    # Only nulls are filled; NaN is a value.
+    return df.withColumns({c: F.coalesce(c, F.lit(v).cast(df.schema[c].dataType))
+                           for c, v in fills.items() if c in df.columns and v is not None})
 
 
 def encoding_pipeline(numeric: Sequence[str], text: Sequence[str], levels: dict[str, int],
@@ -226,28 +224,55 @@ def select_model(train: DataFrame, valid: DataFrame, blocked: Sequence[str] = ()
                  per_model_seconds: float = 300, target: float = 0.9984, seed: int = 7):
     """Fits each candidate on ``train`` and ranks them by validation AUC.
 
-    Stops starting new candidates when the total time is spent or a candidate
-    reaches ``target``; a candidate over its own time budget is reported but not
-    chosen.  Returns (leaderboard rows, best fitted model).
+    Stops when the total time is spent or a candidate reaches ``target``.  A fit that
+    exceeds its own time is cancelled and left out.  Returns (leaderboard rows, the
+    model of rank 1) and fails when no candidate finished in time.
     """
-    board, best, best_auc = [], None, -1.0
+    board, models = [], {}
     start = time.perf_counter()
     for name, est in candidates(seed).items():
         if name in blocked:
             continue
-        if time.perf_counter() - start > total_seconds:
+        left = total_seconds - (time.perf_counter() - start)
+        if left <= 0:
             break
         t0 = time.perf_counter()
-        model = est.setFeaturesCol("features").setLabelCol("label").fit(train)
+        model = _fit_within(est.setFeaturesCol("features").setLabelCol("label"), train, min(left, per_model_seconds))
+        if model is None:
+            continue
         secs = time.perf_counter() - t0
         auc = binary_auc(model.transform(valid), "probability")
         board.append((name, float(auc), float(secs)))
-        if secs <= per_model_seconds and auc > best_auc:
-            best, best_auc = model, auc
+        models[name] = model
         if auc >= target:
             break
+    if not board:
+        raise TimeoutError("no model was fitted within the time limits; raise them or train on fewer rows")
     board.sort(key=lambda r: (-r[1], r[0]))
-    return [(i + 1, *r) for i, r in enumerate(board)], best
+    return [(i + 1, *r) for i, r in enumerate(board)], models[board[0][0]]
+
+
+def _fit_within(estimator, train: DataFrame, seconds: float):
+    """The fitted model, or None if its jobs had to be cancelled at the time limit."""
+    context, group = train.sparkSession.sparkContext, f"fit-{uuid.uuid4().hex}"
+    late = threading.Event()
+
+    def stop():
+        late.set()
+        context.cancelJobGroup(group)
+    timer = threading.Timer(seconds, stop)
+    context.setJobGroup(group, "model selection")
+    timer.start()
+    try:
+        model = estimator.fit(train)
+        return None if late.is_set() else model
+    except Exception:
+        if late.is_set():
+            return None
+        raise
+    finally:
+        timer.cancel()
+        context.setLocalProperty("spark.jobGroup.id", None)
 
 
 # ------------------------------------------------------------------ evaluation

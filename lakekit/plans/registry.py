@@ -148,14 +148,15 @@ def registry_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def registry_restore(spark: SparkSession, root: str, version: int = 1) -> DataFrame:
-    """History rows of a new version that returns the registry to ``version``; appended."""
+    """History rows of a new version that returns the registry to ``version``; appended.
+    Restoring the current state changes nothing and returns no rows."""
     path = work_dir(spark, "registry-history")
     change_history(_registry(spark, root), _feed(spark, root)).write.parquet(path)
     h = spark.read.parquet(path)
+    current = h.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
     restore = history.restore_version(h, KEYS, VALUES, version).select(*HISTORY_COLUMNS)
     restore.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(
-        F.col("version") == spark.read.parquet(path).agg(F.max("version")).first()[0]).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(path).where(F.col("version") > current).select(*HISTORY_COLUMNS)
 
 
 @job

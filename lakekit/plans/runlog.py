@@ -54,17 +54,17 @@ def lineage(log: DataFrame, update_id: str | None = None) -> DataFrame:
         F.max_by(F.coalesce("input_datasets", F.array().cast("array<string>")), "timestamp").alias("input_datasets"))
 
 
-def transitive_lineage(edges: DataFrame, max_depth: int = 64) -> DataFrame:
+def transitive_lineage(edges: DataFrame) -> DataFrame:
     """Every (dataset, upstream, depth) reachable through one or more edges, with the
     shortest path length.  Breadth-first, one join per level; a pair is expanded
-    only the first time it is reached, so cycles end the search.  Each level is
+    only the first time it is reached, so the search ends by itself, also on cycles.  Each level is
     checkpointed to keep the plan short."""
     e = edges.select(F.col("output_dataset").alias("mid"), F.explode("input_datasets").alias("up")).distinct()
     frontier = e.select(F.col("mid").alias("dataset"), F.col("up").alias("upstream"),
                         F.lit(1).alias("depth")).distinct()
     seen = frontier
     depth = 1
-    while depth < max_depth:
+    while True:
         nxt = frontier.join(e, F.col("upstream") == F.col("mid")).select(
             "dataset", F.col("up").alias("upstream"), F.lit(depth + 1).alias("depth")).distinct()
         nxt = nxt.join(seen, ["dataset", "upstream"], "left_anti").checkpoint()

@@ -89,12 +89,14 @@ def test_epoch_units(spark):
 
 def test_date_dimension(spark):
     from lakekit.operators.calendar import date_dimension
-    df = date_dimension(spark, dt.date(2020, 12, 28), dt.date(2021, 1, 4))
-    assert len(df.columns) == 36 and df.count() == 8
-    rows = {r["DateName"]: r for r in df.collect()}
-    assert rows["2021-01-01"]["ISOYearKey"] == 2020  # a Friday in ISO week 53 of 2020
-    assert rows["2021-01-04"]["ISOYearKey"] == 2021 and rows["2021-01-04"]["ISODayOfWeekNumberKey"] == 1
-    assert rows["2020-12-31"]["QuarterKey"] == 20204
+    rows = {r.day: r for r in date_dimension(spark, dt.date(2020, 12, 28), dt.date(2023, 1, 4)).collect()}
+    assert len(rows) == 738
+    for day, r in rows.items():
+        year, week, weekday = day.isocalendar()
+        assert (r.week_label, r.weekday) == (f"{year}-W{week:02d}", weekday)
+        assert r.week == day - dt.timedelta(days=weekday - 1) and r.month == day.replace(day=1)
+        assert r.is_weekend == (weekday > 5) and r.quarter == (day.month + 2) // 3
+
 
 
 def test_parse_time_parts_and_shift(spark):
