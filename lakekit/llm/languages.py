@@ -59,7 +59,7 @@ class LanguageModel:
         for length in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
             found = [s for g in grams(word, length) if (s := self.scores.get((length, g))) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return self.nothing
 
 
