@@ -8,14 +8,17 @@
 3.  All MinHash values are also folded into an odd sketch, a bitmap in which each
     value flips one bit.  The number of bits that differ between two sketches gives
     their similarity, most precisely when it is high, so that clearly different pairs
-    from a bucket are discarded without their texts.
+    from a bucket are discarded without their texts.  A second odd sketch, of the whole
+    shingle set, never differs in more bits than the sets have shingles not in common.
+    It proves of most other pairs of short texts that they are too different.
 4.  What is left is confirmed on the full sets, and the links are joined into
     components.
 
-A bucket first compares every member with its least one only.  A second pass then
-compares those that did not end up in its component with the members of other
-components, so that the shortcut loses no link, and large groups of copies never
-make all their pairs.
+The least member of a bucket leads it.  Every class is first compared with one leader
+only, the one it shares most buckets with, which links almost all of a large group of
+copies by one pair each.  Then it is compared with those of its leaders, and at last with
+those members of its buckets, that did not end up in its component.  So no link is lost,
+and large groups never make all their pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 #: Sketches of sets at the least similarity differ in about 96 bits, with a standard
 #: deviation of about 10; five deviations more are still compared in full.
 MOST_BITS = 150
+#: Longs in the sketch of the whole set; it tells texts of up to about 2000 words apart.
+SET_WORDS = 16
 #: Bits of the filter that tells which texts occur in a pair: 8 MB for any corpus.
 FILTER_BITS = 1 << 26
 
@@ -49,7 +54,7 @@ _BAND_PLACES = odd_multipliers(SAMPLES, seed=13).reshape(BANDS, BAND_ROWS)
 _BLOCK = 2048
 
 FEATURES = ("doc_id long, n_shingles long, set_id binary, bands array<long>, "
-            + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS)))
+            + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS + SET_WORDS)))
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
@@ -67,13 +72,19 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def odd_sketch(least: np.ndarray) -> np.ndarray:
     """Flips one bit for each MinHash value: equal values cancel out between two sketches."""
-    places = mix(least * _SALTS + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    bits = (np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
+    return parities(mix(least * _SALTS + np.arange(SAMPLES, dtype=np.uint64)), SKETCH_WORDS)
+
+
+def parities(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of so many longs, in which each hash flips one bit."""
+    places = (hashes % np.uint64(64 * words)).astype(np.int64)
+    bits = (np.bincount(places, minlength=64 * words) & 1).astype(np.uint8)
     return np.packbits(bits, bitorder="little").view("<i8")
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_shingles", "set_id", "bands", *(f"s{i}" for i in range(SKETCH_WORDS))]
+    longs = SKETCH_WORDS + SET_WORDS
+    names = ["doc_id", "n_shingles", "set_id", "bands", *(f"s{i}" for i in range(longs))]
     for batch in batches:
         counts, set_ids, bands, sketches = [], [], [], []
         for text in batch.column(1):
@@ -83,26 +94,32 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least = minhashes(shingles)
                 set_ids.append(xxh3_128_digest(shingles.tobytes()))
                 bands.append(band_keys(least).view(np.int64))
-                sketches.append(odd_sketch(least))
+                sketches.append(np.concatenate([odd_sketch(least), parities(mix(shingles), SET_WORDS)]))
             else:
                 set_ids.append(None)
                 bands.append(None)
-                sketches.append(np.zeros(SKETCH_WORDS, np.int64))
-        grid = np.array(sketches, np.int64).reshape(-1, SKETCH_WORDS)
+                sketches.append(np.zeros(longs, np.int64))
+        grid = np.array(sketches, np.int64).reshape(-1, longs)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(set_ids, pa.binary()),
              pa.array(bands, pa.list_(pa.int64())),
-             *(pa.array(grid[:, i]) for i in range(SKETCH_WORDS))], names)
+             *(pa.array(grid[:, i]) for i in range(longs))], names)
+
 
+def differing_bits(a: str, b: str, words: range) -> Column:
+    """Population count of the exclusive or of some longs of two sketch structs."""
+    return reduce(Column.__add__, (F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in words))
 
-def _sketch(alias: str = "") -> Column:
-    return F.struct(*(F.col(f"{alias}s{i}") for i in range(SKETCH_WORDS)))
 
+def maybe_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sketch structs leave it open that their sets reach the similarity.
 
-def differing_bits(a: str, b: str) -> Column:
-    """Population count of the exclusive or of two sketch structs."""
-    return reduce(Column.__add__, (F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}")))
-                                   for i in range(SKETCH_WORDS)))
+    Two sets reach it if at most ``(100 - percent) / (100 + percent)`` of the sum of
+    their sizes are shingles not in common.
+    """
+    apart = differing_bits(a, b, range(SKETCH_WORDS, SKETCH_WORDS + SET_WORDS))
+    return ((apart * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent))
+            & (differing_bits(a, b, range(SKETCH_WORDS)) <= MOST_BITS))
 
 
 def probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -176,15 +193,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
 
     buckets = _shared_buckets(heads)
     members = save(buckets, "bucket-members")
-    sketches = heads.select(F.col("doc_id").alias("id"), _sketch().alias("sketch"))
-    likely = save(_likely_pairs(members, sketches), "likely-pairs")
-    links = save(confirm(likely, docs, percent).union(_repeated_ids(usable, classes)), "near-links")
+    sketches = heads.select(F.col("doc_id").alias("id"), F.struct(
+        "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS + SET_WORDS))).alias("sketch"))
+    tried = save(_close(_closest_leaders(members), sketches, percent), "likely-pairs")
+    links = save(confirm(tried, docs, percent).union(_repeated_ids(usable, classes)), "near-links")
     components = connected_components(spark, links)
-
-    missed = save(_missed_pairs(members, sketches, components).join(likely, ["a", "b"], "left_anti"),
-                  "missed-pairs")
-    if not missed.isEmpty():
-        components = connected_components(spark, links.union(confirm(missed, docs, percent)))
+    for pairs_apart in (_leaders_apart, _members_apart):
+        pairs = save(pairs_apart(members, sketches, components, percent).join(tried, ["a", "b"], "left_anti"),
+                     "pairs-apart")
+        if not pairs.isEmpty():
+            tried = tried.union(pairs)
+            found = save(confirm(pairs, docs, percent), "near-links")
+            if not found.isEmpty():
+                links = links.union(found)
+                components = connected_components(spark, links)
 
     return (features.join(classes, "set_id", "left")
             .join(components.toDF("head", "component"), "head", "left")
@@ -215,25 +237,41 @@ def _shared_buckets(heads: DataFrame) -> DataFrame:
     return rows.join(buckets.where("n > 1"), ["band", "key"])
 
 
-def _likely_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Members of a bucket whose sketches are close to that of its least one."""
-    pairs = members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+def _closest_leaders(members: DataFrame) -> DataFrame:
+    """For each class the bucket leader that it shares most buckets with, the least of several."""
+    shared = members.where("id != least").groupBy("id", "least").agg(F.count("*").alias("shared"))
+    return shared.groupBy("id").agg(F.max_by("least", F.struct("shared", -F.col("least"))).alias("a")).select(
+        "a", F.col("id").alias("b"))
+
+
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that may be similar by their sketches."""
     return (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .where(differing_bits("sketch_a", "sketch_b") <= MOST_BITS).select("a", "b"))
+            .where(maybe_similar("sketch_a", "sketch_b", percent)).select("a", "b"))
+
+
+def _grouped(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Bucket members with the components that they and their leader are in by now."""
+    return (members.join(components.toDF("id", "group"), "id", "left")
+            .join(components.toDF("least", "least_group"), "least", "left")
+            .withColumn("group", F.coalesce("group", "id"))
+            .withColumn("least_group", F.coalesce("least_group", "least")))
+
+
+def _leaders_apart(members: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Close pairs of a bucket's leader and a member that are not in one component yet."""
+    apart = _grouped(members, components).where("group != least_group")
+    return _close(apart.select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), sketches, percent)
 
 
-def _missed_pairs(members: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Close pairs of a bucket that are not in one component yet."""
-    labelled = (members.where("n > 2")
-                .join(components.toDF("id", "group"), "id", "left")
-                .join(components.toDF("least", "least_group"), "least", "left")
-                .withColumn("group", F.coalesce("group", "id"))
-                .withColumn("least_group", F.coalesce("least_group", "least"))
+def _members_apart(members: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Close pairs of any two members of a bucket that are not in one component yet."""
+    labelled = (_grouped(members.where("n > 2"), components)
                 .join(sketches, "id").select("band", "key", "id", "group", "least_group", "sketch"))
     apart = labelled.where("group != least_group").alias("x")
     close = ((F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
              & (F.col("x.group") != F.col("y.group"))
-             & (differing_bits("x.sketch", "y.sketch") <= MOST_BITS))
+             & maybe_similar("x.sketch", "y.sketch", percent))
     return (apart.join(labelled.alias("y"), close)
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 

@@ -102,6 +102,15 @@ def test_sketch_distance_follows_similarity():
     assert 90 < np.mean(bits) < 115 and max(bits) <= near_duplicates.MOST_BITS
 
 
+def test_set_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    for size, words in ((40, 1), (400, near_duplicates.SET_WORDS), (4000, near_duplicates.SET_WORDS)):
+        for other in range(0, size, size // 10):
+            values = rng.integers(0, 1 << 63, size + other, np.uint64)
+            a, b = (near_duplicates.parities(part, words) for part in (values[:size], values[other:]))
+            assert int(np.bitwise_count((a ^ b).view(np.uint64)).sum()) <= 2 * other
+
+
 def test_components_of_long_chains(spark):
     links = [(i + 1, i) for i in range(50)] + [(100, 90), (90, 100), (7, 7), (200, None)]
     found = connected_components(spark, spark.createDataFrame(links, "x long, y long")).collect()
