@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -70,13 +71,27 @@ def json_path(c, path: str) -> Column:
     return F.get_json_object(col(c), "$." + p)
 
 
+def parse_json(text, schema: T.StructType) -> Column:
+    """Parses text that must be one complete JSON object; read the result by :func:`json_field`.
+
+    The text becomes a field of a larger object.  The number behind it is only reached
+    when the text ends where its object does, so cut-off text, trailing text, several
+    objects and single-quoted names all fail.
+    """
+    whole = T.StructType([T.StructField("value", schema), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"value":'), col(text), F.lit(',"end":1}')), whole,
+                       {"allowSingleQuotes": "false"})
+
+
+def json_field(parsed: str, path: str) -> Column:
+    """A field of a column made by :func:`parse_json`; null when the text was not one object."""
+    return F.when(F.col(f"{parsed}.end") == 1, F.col(f"{parsed}.value.{path}"))
+
+
 def is_json_object(text) -> Column:
-    """True when the text is one complete JSON object: it parses and opens with '{'."""
-    t = col(text)
-    return F.coalesce(
-        F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
+    """True when the text is one complete JSON object, by the parse of :func:`parse_json`."""
+    ends = parse_json(text, T.StructType([T.StructField("any", T.StringType())]))["end"]
+    return F.coalesce((ends == 1) & col(text).rlike(r"^\s*\{"), F.lit(False))
 
 
 def mask_keep_last(c, keep: int = 2, width: int | None = None) -> Column:
@@ -124,7 +139,6 @@ def shift_date(c, months: int = 0, days: int = 0) -> Column:
 def row_hash(df) -> Column:
     """A 64-bit hash of every column of a row (maps by their sorted entries, since
     map hashing is not defined); equal rows hash equally."""
-    from pyspark.sql import types as T
     cols = [F.array_sort(F.map_entries(F.col(f"`{f.name}`"))) if isinstance(f.dataType, T.MapType)
             else F.col(f"`{f.name}`") for f in df.schema.fields]
     return F.xxhash64(*cols)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions import udfs
-from lakekit.functions.scalar import extract_after, is_json_object, to_minor_units, utc_date
+from lakekit.functions.scalar import (extract_after, is_json_object, json_field, parse_json, to_minor_units,
+                                      utc_date)
 from lakekit.operators import aggregate, changes, clean, nested, relational
 from lakekit.session import job, work_dir
 from lakekit.sources import files
@@ -44,11 +45,11 @@ def decode_shop_events(log: DataFrame, provenance: bool = True) -> DataFrame:
     base = log.select(
         F.col("key").cast("string").alias("key"), "offset", "partition",
         F.timestamp_millis(F.col("timestamp")).alias("broker_time"), "topic",
-        F.from_json(F.col("value").cast("string"), SHOP_EVENT_PAYLOAD).alias("_p"),
+        parse_json(F.col("value").cast("string"), SHOP_EVENT_PAYLOAD).alias("_p"),
         *([F.col("_metadata.file_path").alias("source_file")] if provenance else []),
     )
     out = base.select("key", "offset", "partition", "broker_time", "topic",
-                      *[F.col(f"_p.{c}").alias(c) for c in PAYLOAD_COLUMNS],
+                      *[json_field("_p", c).alias(c) for c in PAYLOAD_COLUMNS],
                       *(["source_file"] if provenance else []))
     if provenance:
         out = out.withColumn("ingested_at", F.current_timestamp())
@@ -109,7 +110,9 @@ def payload_fields(log: DataFrame, fields: list[str], keep: tuple[str, ...] = ("
     parse of the same text.  Every record keeps its row (unparseable: nulls).
     """
     schema = T.StructType([SHOP_EVENT_PAYLOAD[f] for f in fields])
-    return log.select(*keep, F.inline(F.array(F.from_json(F.col("value").cast("string"), schema))))
+    parsed = log.select(*keep, F.inline(F.array(F.struct(
+        parse_json(F.col("value").cast("string"), schema).alias("_p")))))
+    return parsed.select(*keep, *[json_field("_p", f).alias(f) for f in fields])
 
 
 @job
@@ -143,8 +146,8 @@ def events_infer_schema(spark: SparkSession, root: str, sample: str | None = Non
     if sample is None:
         sample = default_sample(log).first()["sample"]
     schema = T._parse_datatype_string(nested.json_infer_schema(sample))
-    parsed = log.select(F.from_json(F.col("value").cast("string"), schema).alias("_p"))
-    return parsed.select(*[F.col(f"_p.`{f.name}`").alias(f.name) for f in schema.fields])
+    parsed = log.select(parse_json(F.col("value").cast("string"), schema).alias("_p"))
+    return parsed.select(*[json_field("_p", f"`{f.name}`").alias(f.name) for f in schema.fields])
 
 
 @job
@@ -448,13 +451,18 @@ def user_order_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def events_land_raw(spark: SparkSession, root: str, start: dict | None = None,
-                    available_now: bool = True) -> DataFrame:
-    """Land broker records undecoded into a raw table from a checkpointed stream."""
+                    available_now: bool = True, base: str | None = None):
+    """Land broker records undecoded into a raw table from a checkpointed stream.
+
+    A later run with the same ``base`` folder goes on where the last one stopped.  Returns
+    the landed rows, or the running query when not ``available_now``."""
     src_path = table_path(root, "shop_event_log")
     schema = spark.read.parquet(src_path).schema
-    base = work_dir(spark, "shop-raw")
+    base = base or work_dir(spark, "shop-raw")
     stream = streams.stream_source(spark, src_path, schema, start=start)
-    streams.stream_land_raw(stream, f"{base}/table", f"{base}/_checkpoint", available_now=available_now)
+    query = streams.stream_land_raw(stream, f"{base}/table", f"{base}/_checkpoint", available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.schema(schema).parquet(f"{base}/table")
 
 

@@ -15,8 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakekit.functions.scalar import is_json_object, utc_date, utc_hour
+from lakekit.functions.scalar import is_json_object, json_field, parse_json, utc_date, utc_hour
 from lakekit.operators import changes, layout
 from lakekit.session import job, to_local_path, work_dir
 from lakekit.sources import files
@@ -46,21 +47,21 @@ def to_silver(bronze: DataFrame, keep_envelope_time: bool = False) -> DataFrame:
     No row is dropped.
     """
     body = F.col("body").cast("string")
-    j = F.from_json(body, SENSOR_BODY)
+    j = parse_json(body, SENSOR_BODY)
     out = bronze.select(
         body.alias("body"), j.alias("_j"), "partition_key", "partition", "sequence_number", "offset",
         "publisher", "properties", "system_properties",
         *([F.col("enqueued_time").alias("envelope_enqueued_time")] if keep_envelope_time else []),
     ).select(
         "body",
-        F.col("_j.IoTHub.ConnectionDeviceId").alias("connection_device_id"),
-        F.col("_j.deviceId").alias("device_id"),
-        F.col("_j.messageId").try_cast("int").alias("message_id"),
-        F.col("_j.temperature").try_cast("double").alias("temperature"),
-        F.col("_j.humidity").try_cast("double").alias("humidity"),
-        F.col("_j.EventProcessedUtcTime").try_cast("timestamp").alias("event_processed_utc_time"),
-        F.col("_j.EventEnqueuedUtcTime").try_cast("timestamp").alias("event_enqueued_utc_time"),
-        F.col("_j.EnqueuedTime").try_cast("timestamp").alias("enqueued_time"),
+        json_field("_j", "IoTHub.ConnectionDeviceId").alias("connection_device_id"),
+        json_field("_j", "deviceId").alias("device_id"),
+        json_field("_j", "messageId").try_cast("int").alias("message_id"),
+        json_field("_j", "temperature").try_cast("double").alias("temperature"),
+        json_field("_j", "humidity").try_cast("double").alias("humidity"),
+        json_field("_j", "EventProcessedUtcTime").try_cast("timestamp").alias("event_processed_utc_time"),
+        json_field("_j", "EventEnqueuedUtcTime").try_cast("timestamp").alias("event_enqueued_utc_time"),
+        json_field("_j", "EnqueuedTime").try_cast("timestamp").alias("enqueued_time"),
         F.col("partition_key").try_cast("int").alias("partition_key"),
         F.col("partition").try_cast("int").alias("partition"),
         F.col("sequence_number").cast("long").alias("sequence_number"),
@@ -98,12 +99,12 @@ def expectation_metrics(df: DataFrame, rules: dict | None = None, dataset: str =
 
 def decode_stream_body(envelopes: DataFrame) -> DataFrame:
     """Four sensor fields plus arrival time and a ``yyyyMMdd`` day key (stream or batch)."""
-    j = F.from_json(F.col("body").cast("string"), SENSOR_STREAM_BODY)
+    j = parse_json(F.col("body").cast("string"), SENSOR_STREAM_BODY)
     return envelopes.select(j.alias("_j"), "enqueued_time").select(
-        F.col("_j.deviceId").alias("device_id"),
-        F.col("_j.messageId").try_cast("int").alias("message_id"),
-        F.col("_j.temperature").try_cast("double").alias("machine_temperature"),
-        F.col("_j.humidity").try_cast("double").alias("ambient_humidity"),
+        json_field("_j", "deviceId").alias("device_id"),
+        json_field("_j", "messageId").try_cast("int").alias("message_id"),
+        json_field("_j", "temperature").try_cast("double").alias("machine_temperature"),
+        json_field("_j", "humidity").try_cast("double").alias("ambient_humidity"),
         F.col("enqueued_time"),
         F.date_format("enqueued_time", "yyyyMMdd").alias("enqueued_date"),
     )
@@ -112,14 +113,14 @@ def decode_stream_body(envelopes: DataFrame) -> DataFrame:
 def push_payloads(envelopes: DataFrame) -> DataFrame:
     """(message_key, payload): a one-element JSON array of five string fields, keyed
     by ``partition:sequence_number`` so receivers can drop repeats."""
-    j = F.from_json(F.col("body").cast("string"), SENSOR_STREAM_BODY)
+    j = parse_json(F.col("body").cast("string"), SENSOR_STREAM_BODY)
     src = envelopes.select(F.concat(F.col("partition"), F.lit(":"), F.col("sequence_number").cast("string"))
                            .alias("message_key"), j.alias("_j"), "enqueued_time")
     obj = F.struct(
-        F.col("_j.deviceId").alias("DeviceID"),
-        F.col("_j.messageId").try_cast("int").cast("string").alias("MessageID"),
-        F.col("_j.temperature").try_cast("double").cast("string").alias("Temperature"),
-        F.col("_j.humidity").try_cast("double").cast("string").alias("Humidity"),
+        json_field("_j", "deviceId").alias("DeviceID"),
+        json_field("_j", "messageId").try_cast("int").cast("string").alias("MessageID"),
+        json_field("_j", "temperature").try_cast("double").cast("string").alias("Temperature"),
+        json_field("_j", "humidity").try_cast("double").cast("string").alias("Humidity"),
         F.col("enqueued_time").cast("string").alias("EnqueuedTime"),
     )
     return src.select("message_key",
@@ -170,18 +171,26 @@ def _silver(spark, root, keep_envelope_time=False):
     return to_silver(_messages(spark, root), keep_envelope_time)
 
 
-def land_bronze(spark: SparkSession, source_path: str, base: str, available_now: bool = True) -> DataFrame:
-    """Stream envelopes unchanged into an append-only bronze folder with a checkpoint."""
+def land_bronze(spark: SparkSession, source_path: str, base: str, available_now: bool = True):
+    """Stream envelopes unchanged into an append-only bronze folder with a checkpoint.
+
+    A later call with the same ``base`` goes on where the last one stopped.  Returns the
+    bronze rows, or the running query when not ``available_now``."""
     schema = spark.read.parquet(source_path).schema
     stream = streams.stream_source(spark, source_path, schema)
-    streams.stream_land_raw(stream, f"{base}/bronze", f"{base}/_checkpoints/bronze", available_now=available_now)
+    query = streams.stream_land_raw(stream, f"{base}/bronze", f"{base}/_checkpoints/bronze",
+                                    available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.schema(schema).parquet(f"{base}/bronze")
 
 
 @job
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Land the raw envelope stream into the bronze table (checkpointed)."""
-    return land_bronze(spark, table_path(root, "device_messages"), work_dir(spark, "telemetry-bronze"))
+def bronze_ingest(spark: SparkSession, root: str, base: str | None = None, available_now: bool = True):
+    """Land the raw envelope stream into the bronze table below ``base`` (default: a new
+    folder), going on where an earlier run on that folder stopped."""
+    return land_bronze(spark, table_path(root, "device_messages"), base or work_dir(spark, "telemetry-bronze"),
+                       available_now)
 
 
 @job
@@ -201,15 +210,19 @@ def gold_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def stream_decode(spark: SparkSession, root: str, available_now: bool = True) -> DataFrame:
-    """Decode the envelope stream into a checkpointed Parquet table, registered and refreshed."""
+def stream_decode(spark: SparkSession, root: str, available_now: bool = True, base: str | None = None,
+                  table: str | None = None):
+    """Decode the envelope stream into a checkpointed Parquet table, registered and refreshed.
+
+    Runs with the same ``base`` folder and ``table`` name continue one table.  Returns its
+    rows, or the running query when not ``available_now``."""
     src = table_path(root, "device_messages")
-    base = work_dir(spark, "telemetry-decoded-stream")
-    name = f"sensor_events_{uuid.uuid4().hex[:8]}"
+    base = base or work_dir(spark, "telemetry-decoded-stream")
+    name = table or f"sensor_events_{uuid.uuid4().hex[:8]}"
     stream = decode_stream_body(streams.stream_source(spark, src, spark.read.parquet(src).schema))
-    streams.stream_to_table(stream, f"{base}/table", f"{base}/_checkpoint", available_now=available_now,
-                            table=name)
-    return spark.table(name)
+    query = streams.stream_to_table(stream, f"{base}/table", f"{base}/_checkpoint", available_now=available_now,
+                                    table=name)
+    return spark.table(name) if available_now else query
 
 
 @job
@@ -336,10 +349,12 @@ def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per registered gateway: message count, first and last seen, retired-but-active flag."""
     # Repeats are whole-row copies: parse the gateway first, then dedupe the small
     # (envelope key, gateway, time) rows instead of shuffling message bodies.
-    gw = F.from_json(F.col("body").cast("string"), "IoTHub struct<ConnectionDeviceId:string>")
+    gateway = T.StructType([SENSOR_BODY["IoTHub"]])
     msgs = _messages(spark, root).select(
         "partition", "sequence_number", "enqueued_time",
-        gw["IoTHub"]["ConnectionDeviceId"].alias("connection_device_id")).distinct()
+        parse_json(F.col("body").cast("string"), gateway).alias("_j")).select(
+        "partition", "sequence_number", "enqueued_time",
+        json_field("_j", "IoTHub.ConnectionDeviceId").alias("connection_device_id")).distinct()
     # No null filter here: it would be pushed below the projection and parse every
     # body twice; the join to the registry drops the null gateway group anyway.
     per_gw = msgs.groupBy("connection_device_id").agg(F.count(F.lit(1)).alias("_n"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.functions import scalar, udfs
 
@@ -35,10 +36,14 @@ def test_to_minor_units_truncates(spark):
 
 def test_is_json_object(spark):
     # Made up for the test: complete, truncated and non-object JSON texts.
-    texts = ['{"a": 1}', ' {"a": {"b": [1, 2]}}', '{"a": 1', "[1, 2]", "42", "", None, '{"a": 1} trailing']
+    texts = ['{"a": 1}', ' {"a": {"b": [1, 2]}}', '{"a": 1', "[1, 2]", "42", "", None, '{"a": 1} trailing',
+             '{"a": 1}{"b": 2}', '{"a": 1}}', "{'a': 1}", '{"a": 1, "a": 1}', '{"a": 1}\n']
     df = one_col(spark, texts, "string")
     got = [r[0] for r in df.select(scalar.is_json_object("v")).collect()]
-    assert got == [True, True, False, False, False, False, False, False]
+    assert got == [True, True, *[False] * 9, True, True]
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    fields = df.select(scalar.parse_json("v", schema).alias("p")).select(scalar.json_field("p", "a"))
+    assert [r[0] is not None for r in fields.collect()] == got  # decoded or quarantined, never both
 
 
 def test_utc_date_and_hour_ignore_session_zone(spark):
