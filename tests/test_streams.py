@@ -33,6 +33,23 @@ def test_restart_neither_skips_nor_duplicates(spark, sf01):
     assert multiset_equal(landed, log)
 
 
+def test_jobs_resume_on_their_folder(spark, odd):
+    """Two runs over a growing table, and a timed one, land every row once."""
+    messages = spark.read.parquet(f"{odd}/device_messages.parquet")
+    root = work_dir(spark, "test-growing")
+    early = F.coalesce(F.col("sequence_number") % 2 == 0, F.lit(False))
+    for part in (early, ~early):
+        messages.where(part).write.mode("append").parquet(f"{root}/device_messages.parquet")
+        bronze = telemetry.bronze_ingest(spark, root, base=f"{root}/landed")
+        decoded = telemetry.stream_decode(spark, root, base=f"{root}/decoded", table="resumed_events")
+    query = telemetry.stream_decode(spark, root, available_now=False, base=f"{root}/decoded", table="resumed_events")
+    query.processAllAvailable()
+    query.stop()
+    assert multiset_equal(bronze, messages)
+    assert multiset_equal(decoded, telemetry.decode_stream_body(messages))
+    assert spark.table("resumed_events").count() == messages.count()
+
+
 def test_start_offsets_are_inclusive(spark, sf01):
     src = f"{sf01}/shop_event_log.parquet"
     log = spark.read.parquet(src)
