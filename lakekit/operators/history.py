@@ -66,8 +66,8 @@ def version_at(history: DataFrame, t) -> int | None:
 def change_summary(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Per version, newest first: when, operation, version read, and row counts.
 
-    ``versions`` (version, committed_at, operation) lists every version, so one
-    whose changes altered no row still appears, with zeros.
+    ``versions`` (version, committed_at, operation) lists merges, so one whose changes
+    altered no row still appears, with zeros; other versions come from the history.
     """
     counts = history.groupBy("version").agg(
         F.max("committed_at").alias("committed_at"), F.max("operation").alias("operation"),
@@ -77,8 +77,11 @@ def change_summary(history: DataFrame, versions: DataFrame | None = None) -> Dat
     )
     if versions is not None:
         n = ["num_inserted", "num_updated", "num_deleted"]
-        counts = versions.join(counts.select("version", *n), "version", "left") \
-            .select("version", "committed_at", "operation", *[F.coalesce(c, F.lit(0)).alias(c) for c in n])
+        listed = versions.toDF("version", "listed_at", "listed_operation")
+        counts = listed.join(counts, "version", "full_outer").select(
+            "version", F.coalesce("listed_at", "committed_at").alias("committed_at"),
+            F.coalesce("listed_operation", "operation").alias("operation"),
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in n])
     return counts.select("version", "committed_at", "operation",
                          F.when(F.col("version") > 0, F.col("version") - 1).alias("read_version"),
                          "num_inserted", "num_updated", "num_deleted").orderBy(F.col("version").desc())

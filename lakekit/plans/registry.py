@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,39 +168,40 @@ def registry_expire_history(spark: SparkSession, root: str, retain_hours: float
                                   override=override, dry_run=dry_run).select(*HISTORY_COLUMNS)
 
 
-def sync_copy(spark: SparkSession, source: DataFrame, copy_path: str | None) -> tuple[DataFrame, int, str]:
-    """Bring an independent copy in step with ``source`` by applying only the differences.
+def read_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of a copy kept by :func:`sync_copy`: each gateway's newest, unless deleted."""
+    newest = dedupe_by_key(spark.read.parquet(path), KEYS, order=F.col("sync_run"))
+    return newest.where(F.col("change") != "delete").select(*REGISTRY_COLUMNS)
 
-    Returns (copy rows after the run, rows written, new copy path).  Each run writes
-    a new folder (copy version); the previous one is read, never overwritten.
+
+def sync_copy(spark: SparkSession, source: DataFrame, path: str) -> int:
+    """Bring the copy at ``path`` in step with ``source``; returns the number of rows written.
+
+    The first run, on a folder that holds no copy yet, writes every row.  A later run
+    appends only the rows inserted, updated or deleted since.
     """
-    cols = source.columns
-    if copy_path is None:
-        current = spark.createDataFrame([], source.schema)
-    else:
-        current = spark.read.parquet(copy_path)
-    diff = history.snapshot_diff(current, source, KEYS, [c for c in cols if c != KEY])
-    base = work_dir(spark, "registry-copy")
-    diff.write.parquet(f"{base}/diff")
-    diff = spark.read.parquet(f"{base}/diff")
-    written = diff.count()
-    kept = current.join(diff.select(KEY), KEYS, "left_anti")
-    new = kept.unionByName(diff.where(F.col("change") != "delete").select(*cols))
-    new.write.parquet(f"{base}/copy")
-    return spark.read.parquet(f"{base}/copy"), written, f"{base}/copy"
+    source = source.select(*REGISTRY_COLUMNS)
+    try:
+        last = spark.read.parquet(path).agg(F.max("sync_run")).first()[0] or 0
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = 0
+    before = read_copy(spark, path) if last else source.limit(0)
+    run = F.lit(last + 1).cast("long").alias("sync_run")
+    history.snapshot_diff(before, source, KEYS, VALUES).select("*", run).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("sync_run") == last + 1).count()
 
 
 @job
-def registry_sync_copy(spark: SparkSession, root: str) -> DataFrame:
-    """First sync of a copy of the merged registry, then a re-run that writes nothing."""
-    src_path = work_dir(spark, "registry-merged")
-    apply_changes(_registry(spark, root), _feed(spark, root)).write.parquet(src_path)
-    source = spark.read.parquet(src_path)
-    copy, written, path = sync_copy(spark, source, None)
-    _, again, _ = sync_copy(spark, source, path)
-    if again != 0:
-        raise RuntimeError(f"re-sync wrote {again} rows without source changes")
-    return copy.select(*REGISTRY_COLUMNS, F.lit(written).cast("long").alias("changed_rows"))
+def registry_sync_copy(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Sync the copy at ``path`` (default: a new one) with the merged registry; its rows
+    and how many of them this run wrote."""
+    merged = work_dir(spark, "registry-merged")
+    apply_changes(_registry(spark, root), _feed(spark, root)).write.parquet(merged)
+    path = path or work_dir(spark, "registry-copy")
+    written = sync_copy(spark, spark.read.parquet(merged), path)
+    return read_copy(spark, path).withColumn("changed_rows", F.lit(written).cast("long"))
 
 
 @job

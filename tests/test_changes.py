@@ -13,6 +13,7 @@ from lakekit.operators import changes, history
 from lakekit.operators.changes import Clause, ConstraintViolation
 from lakekit.operators.compare import multiset_equal
 from lakekit.plans import registry
+from lakekit.session import work_dir
 
 SCHEMA = "id int, name string, value double"
 
@@ -193,3 +194,27 @@ def test_summary_lists_every_day_version(spark, sf01):
     summary = registry.registry_change_summary(spark, sf01)
     assert summary.count() == days + 1
     assert [r["version"] for r in summary.collect()] == list(range(days, -1, -1))
+
+
+def test_summary_shows_a_restore(spark, sf01):
+    feed = spark.read.parquet(f"{sf01}/device_changes.parquet")
+    h = registry.registry_change_history(spark, sf01)
+    restore = history.restore_version(h, registry.KEYS, registry.VALUES, 1)
+    newest = history.change_summary(h.unionByName(restore.select(*h.columns)), registry.change_versions(feed)).first()
+    assert newest["operation"] == "restore"
+    assert newest["num_inserted"] + newest["num_updated"] + newest["num_deleted"] == restore.count()
+
+
+def test_copy_writes_only_differences(spark, sf01):
+    path = work_dir(spark, "test-copy")
+    first = registry.registry_sync_copy(spark, sf01, path)
+    source = first.drop("changed_rows")
+    assert {r["changed_rows"] for r in first.select("changed_rows").distinct().collect()} == {source.count()}
+    assert registry.registry_sync_copy(spark, sf01, path).where("changed_rows != 0").isEmpty()
+    gone, moved = [r[0] for r in source.select(registry.KEY).orderBy(registry.KEY).limit(2).collect()]
+    later = source.where(F.col(registry.KEY) != gone).withColumn(
+        "site", F.when(F.col(registry.KEY) == moved, "elsewhere").otherwise(F.col("site")))
+    later.write.parquet(f"{path}-source")
+    later = spark.read.parquet(f"{path}-source")
+    assert registry.sync_copy(spark, later, path) == 2
+    assert multiset_equal(registry.read_copy(spark, path), later)
