@@ -17,8 +17,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,13 +153,15 @@ def encoding_pipeline(numeric: Sequence[str], text: Sequence[str], levels: dict[
     one slot per level, levels in binary order, none dropped.
 
     With ``keep_unseen`` (for scoring rows the fit never saw) each one-hot block
-    gains a last slot that marks an unseen or missing value."""
+    gains a last slot that marks an unseen or missing value; a 0/1 slot is 0 for these."""
     stages, inputs = [], list(numeric)
     for c in text:
         idx = f"_{c}_idx"
         stages.append(StringIndexer(inputCol=c, outputCol=idx, stringOrderType="alphabetAsc", handleInvalid="keep"))
         if levels[c] == 2:
-            inputs.append(idx)
+            stages.append(SQLTransformer(
+                statement=f"SELECT *, CAST(`{idx}` = 1 AS DOUBLE) AS `_{c}_flag` FROM __THIS__"))
+            inputs.append(f"_{c}_flag")
         else:
             stages.append(OneHotEncoder(inputCol=idx, outputCol=f"_{c}_oh", dropLast=True,
                                         handleInvalid="keep" if keep_unseen else "error"))
@@ -294,13 +297,13 @@ def classification_metrics(scored: DataFrame, y: str = "y", positive: str = "yes
 def linear_importance(encoded: DataFrame, weights: Sequence[float], names: Sequence[str],
                       features: str = "features") -> DataFrame:
     """Mean |w * (x - mean)| per slot over the rows, and per raw feature the sum of its slots."""
-    arr = encoded.select(F.posexplode(vector_to_array(F.col(features))).alias("slot", "x"))
-    means = arr.groupBy("slot").agg(F.avg("x").alias("_m"))
-    dev = arr.join(F.broadcast(means), "slot").groupBy("slot").agg(F.avg(F.abs(F.col("x") - F.col("_m"))).alias("_d"))
-    spark = encoded.sparkSession
-    w = spark.createDataFrame([(i, float(abs(v)), names[i], names[i].split("=")[0]) for i, v in enumerate(weights)],
-                              "slot int, _w double, feature string, raw string")
-    enc = dev.join(F.broadcast(w), "slot").select("feature", "raw", (F.col("_w") * F.col("_d")).alias("importance"))
+    means = encoded.select(Summarizer.mean(F.col(features))).first()[0]
+    away = F.zip_with(vector_to_array(F.col(features)), F.array(*[F.lit(float(m)) for m in means]),
+                      lambda x, mean: F.abs(x - mean))
+    spread = encoded.select(array_to_vector(away).alias("away")).select(Summarizer.mean(F.col("away"))).first()[0]
+    enc = encoded.sparkSession.createDataFrame(
+        [(name, name.split("=")[0], float(abs(w) * d)) for name, w, d in zip(names, weights, spread)],
+        "feature string, raw string, importance double")
     raw = enc.groupBy(F.col("raw").alias("feature")).agg(F.sum("importance").alias("importance"))
     both = enc.select(F.lit("encoded").alias("level"), "feature", "importance") \
         .unionByName(raw.select(F.lit("raw").alias("level"), "feature", "importance"))

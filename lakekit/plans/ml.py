@@ -24,7 +24,7 @@ from lakekit.sources.files import scan_binary
 from lakekit.sources.tables import read_table, table_path
 
 KEY, LABEL = "contact_id", "y"
-MODEL_FORMAT = "contacts-pipeline-2"  # part of the saved model's key; change when the preparation changes
+MODEL_FORMAT = "contacts-pipeline-3"  # part of the saved model's key; change when the preparation changes
 NUMERIC = ["age", "duration", "campaign", "pdays", "previous", "emp_var_rate", "cons_price_idx",
            "cons_conf_idx", "euribor3m", "nr_employed"]
 TEXT = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "day_of_week",
@@ -119,9 +119,10 @@ def contacts_balanced_sample(spark: SparkSession, root: str, n: int = 10_000, se
 # ------------------------------------------------------------------ model training and scoring
 
 def _model_dir(spark: SparkSession, root: str) -> str:
-    """Storage folder for the saved pipeline, keyed by the input file's identity."""
+    """Storage folder for the saved pipeline, keyed by the identity of all input files."""
     src = table_path(root, "campaign_contacts")
-    meta = scan_binary(spark, src, with_content=False).select("path", "length", "modificationTime").first()
+    meta = scan_binary(spark, src, with_content=False).agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     digest = hashlib.sha1(json.dumps([MODEL_FORMAT, *[str(x) for x in meta]]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/lakekit/models/contacts-{digest}"
 
@@ -293,13 +294,18 @@ def refresh_embeddings(items: DataFrame, cache: DataFrame, model_id: str, dimens
     rest (missing, wrong length, null elements) are computed with ``fn`` (a
     pandas Series-of-arrays -> Series-of-arrays function) in Arrow batches.
 
-    New and repaired entries are appended to ``cache_path`` when given.
+    Returns one row per item id; of an id with several contents the least one counts.
+    New and repaired entries are appended to ``cache_path`` when given.  A vector that
+    ``fn`` returns with a wrong length or a null is returned but not cached.
     """
+    spark = items.sparkSession
+
     def usable(df):
         return df.where((F.col("model_id") == model_id) & (F.size("vector") == dimension)
                         & F.forall("vector", lambda x: x.isNotNull()))
 
-    valid = usable(cache).dropDuplicates(["vec_id"]).select("vec_id", "vector")
+    items = items.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    valid = usable(cache).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     kept = items.select("vec_id").join(valid, "vec_id").select("vec_id", F.lit(model_id).alias("model_id"), "vector",
                                                               F.lit(False).alias("computed"))
     todo = items.join(valid.select("vec_id"), "vec_id", "left_anti")
@@ -307,10 +313,12 @@ def refresh_embeddings(items: DataFrame, cache: DataFrame, model_id: str, dimens
     fresh = todo.select("vec_id", F.lit(model_id).alias("model_id"), compute(F.col("embedding")).alias("vector"),
                         F.lit(True).alias("computed"))
     if cache_path:
-        fresh.select("vec_id", "model_id", "vector").write.mode("append").parquet(cache_path)
-        fresh = usable(items.sparkSession.read.parquet(cache_path)) \
-            .join(todo.select("vec_id"), "vec_id").dropDuplicates(["vec_id"]) \
-            .select("vec_id", "model_id", "vector", F.lit(True).alias("computed"))
+        base = work_dir(spark, "refreshed-vectors")
+        kept.unionByName(fresh).write.parquet(base)  # before the cache changes
+        result = spark.read.parquet(base)
+        usable(result.where("computed")).select("vec_id", "model_id", "vector") \
+            .write.mode("append").parquet(cache_path)
+        return result
     return kept.unionByName(fresh)
 
 

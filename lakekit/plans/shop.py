@@ -500,15 +500,15 @@ def clickpaths_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def clickstream_refinement(spark: SparkSession, root: str) -> DataFrame:
+def clickstream_refinement(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """End-to-end web-shop flow: land, decode, quarantine, clean users, check them,
-    pivot events and join them to orders.  Every layer is written."""
-    base = work_dir(spark, "shop-flow")
-    src_path = table_path(root, "shop_event_log")
-    schema = spark.read.parquet(src_path).schema
-    streams.stream_land_raw(streams.stream_source(spark, src_path, schema), f"{base}/raw",
-                            f"{base}/_checkpoints/raw", available_now=True)
-    raw = spark.read.schema(schema).parquet(f"{base}/raw")
+    pivot events and join them to orders.  Every layer is written.
+
+    A later run with the same ``base`` folder lands only new records, then builds the other
+    layers anew from all raw records, in a folder of that run."""
+    base = base or work_dir(spark, "shop-flow")
+    raw = events_land_raw(spark, root, base=f"{base}/raw")
+    base = f"{base}/runs/{uuid.uuid4().hex}"
     damaged_records(raw).write.parquet(f"{base}/quarantine")
     decode_shop_events(raw).write.parquet(f"{base}/decoded")
     decoded = spark.read.parquet(f"{base}/decoded")

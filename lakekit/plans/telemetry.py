@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lakekit.functions.scalar import is_json_object, json_field, parse_json, utc_date, utc_hour
 from lakekit.operators import changes, layout
-from lakekit.session import job, to_local_path, work_dir
+from lakekit.session import job, work_dir
 from lakekit.sources import files
 from lakekit.sources.tables import CAMERA_FRAME, SENSOR_BODY, SENSOR_STREAM_BODY, read_table, table_path
 from lakekit.streaming import files as streams
@@ -227,37 +227,30 @@ def stream_decode(spark: SparkSession, root: str, available_now: bool = True, ba
 
 @job
 def memory_preview(spark: SparkSession, root: str, name: str = "events") -> DataFrame:
-    """Decoded stream kept in a named in-session table for live SQL previews."""
+    """Decoded stream kept under a session view of the given name, for SQL previews."""
     src = table_path(root, "device_messages")
+    base = work_dir(spark, "telemetry-preview")
     stream = decode_stream_body(streams.stream_source(spark, src, spark.read.parquet(src).schema))
-    streams.stream_to_memory(stream, name, checkpoint=work_dir(spark, "telemetry-memory") + "/_checkpoint")
-    return spark.sql(f"SELECT * FROM {name}")
+    return streams.stream_to_view(stream, name, f"{base}/rows", f"{base}/_checkpoint")
 
 
-class FileSender:
-    """A sender that appends each batch as JSON lines to a folder (one file per
-    batch).  Stands in for a dashboard endpoint in tests and local runs."""
-
-    def __init__(self, folder: str):
-        self.folder = to_local_path(folder)
-
-    def __call__(self, batch):
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as fh:
-            for key, payload in batch:
-                fh.write(json.dumps({"message_key": key, "payload": payload}) + "\n")
+def dry_run(batch: list[tuple[str, str]]) -> None:
+    """A sender that accepts every batch and sends it nowhere."""
 
 
 @job
-def push_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Send each decoded event to an injected sender; return what it received."""
+def push_messages(spark: SparkSession, root: str, sender: Callable[[list[tuple[str, str]]], None] = dry_run,
+                  base: str | None = None) -> DataFrame:
+    """Hand each decoded event to ``sender`` on the executors; return what it received.
+
+    ``sender`` takes a list of (message key, payload).  A later run with the same ``base``
+    folder sends only events that came since."""
     src = table_path(root, "device_messages")
-    base = work_dir(spark, "telemetry-push")
+    base = base or work_dir(spark, "telemetry-push")
     stream = push_payloads(streams.stream_source(spark, src, spark.read.parquet(src).schema))
-    streams.stream_push(stream, "payload", "message_key", FileSender(f"{base}/received"),
-                        f"{base}/_checkpoint", available_now=True)
-    return spark.read.schema("message_key string, payload string").json(f"{base}/received")
+    streams.stream_push(stream, "payload", "message_key", sender, f"{base}/sent", f"{base}/_checkpoint",
+                        available_now=True)
+    return spark.read.schema("message_key string, payload string").parquet(f"{base}/sent")
 
 
 @job
@@ -414,28 +407,32 @@ def unparsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def refinement_run(spark: SparkSession, root: str) -> DataFrame:
-    """Whole refinement: bronze stream, silver, gold, expectations, layer counts, run log."""
-    base = work_dir(spark, "telemetry-refinement")
+def refinement_run(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Whole refinement: bronze stream, silver, gold, expectations, layer counts, run log.
+
+    A later run with the same ``base`` folder lands only new envelopes, then builds silver
+    and gold anew from the whole bronze table, in a folder of that run."""
+    base = base or work_dir(spark, "telemetry-refinement")
     name = uuid.uuid4().hex[:8]
     update = uuid.uuid4().hex
     log_path = f"{base}/run_log"
+    paths = {"bronze": f"{base}/bronze"} | {x: f"{base}/runs/{update}/{x}" for x in ("silver", "gold")}
     append_run_log(spark, log_path, [run_log_event(update, "create_update", {"cause": "job"})] + [
         run_log_event(update, "flow_definition", {"output_dataset": out, "input_datasets": ins,
                                                   "flow_type": "COMPLETE" if out != "bronze" else "APPEND"},
                       flow=out)
         for out, ins in (("bronze", []), ("silver", ["bronze"]), ("gold", ["silver"]))])
     bronze = land_bronze(spark, table_path(root, "device_messages"), base)
-    to_silver(bronze).write.parquet(f"{base}/silver")
-    silver_df = spark.read.parquet(f"{base}/silver")
-    to_gold(silver_df).write.parquet(f"{base}/gold")
-    for layer in ("bronze", "silver", "gold"):
-        files.external_table(spark, f"{layer}_{name}", f"{base}/{layer}")
+    to_silver(bronze).write.parquet(paths["silver"])
+    silver_df = spark.read.parquet(paths["silver"])
+    to_gold(silver_df).write.parquet(paths["gold"])
+    gold = spark.read.parquet(paths["gold"])
+    for layer, path in paths.items():
+        files.external_table(spark, f"{layer}_{name}", path)
         files.tag_table(spark, f"{layer}_{name}", quality=layer)
     metrics = [r.asDict() for r in expectation_metrics(silver_df).collect()]  # one row per rule
     counts = {r["layer"]: r["row_count"] for r in
-              layer_counts_of({"bronze": spark.read.parquet(f"{base}/bronze"), "silver": silver_df,
-                               "gold": spark.read.parquet(f"{base}/gold")}).collect()}
+              layer_counts_of({"bronze": bronze, "silver": silver_df, "gold": gold}).collect()}
     if counts["bronze"] != counts["silver"]:
         raise RuntimeError(f"silver lost rows: {counts}")
     append_run_log(spark, log_path, [
@@ -446,7 +443,7 @@ def refinement_run(spark: SparkSession, root: str) -> DataFrame:
                                                      "failed_records": m["failed_records"]}
                                                     for m in metrics]} if x == "silver" else {}}, flow=x)
         for x in ("bronze", "silver", "gold")] + [run_log_event(update, "update_progress", {"state": "COMPLETED"})])
-    return spark.read.parquet(f"{base}/gold")
+    return gold
 
 
 def layer_counts_of(layers: dict) -> DataFrame:
@@ -464,12 +461,11 @@ def camera(spark: SparkSession, root: str, min_conf: float = 0.0) -> DataFrame:
 
 
 def camera_stream(spark: SparkSession, root: str, checkpoint: str, min_conf: float = 0.0):
-    """The same detections over the frames read as a stream (memory sink preview)."""
+    """The same detections over the frames read as a stream, under a session view."""
     src = table_path(root, "camera_frames")
     stream = streams.stream_source(spark, src, spark.read.parquet(src).schema)
-    name = f"detections_{uuid.uuid4().hex[:8]}"
-    streams.stream_to_memory(camera_detections(stream, min_conf=min_conf), name, checkpoint)
-    return spark.table(name)
+    return streams.stream_to_view(camera_detections(stream, min_conf=min_conf), f"detections_{uuid.uuid4().hex[:8]}",
+                                  work_dir(spark, "camera-detections"), checkpoint)
 
 
 # ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakekit.operators import ml
 from lakekit.operators.compare import multiset_equal
 from lakekit.plans import ml as mlplan
+from lakekit.session import work_dir
 
 
 def test_stable_split_matches_hashlib(spark, odd):
@@ -109,7 +110,7 @@ def test_contacts_model_beats_baselines(spark, sf01):
     majority = test.groupBy("y").count().agg(F.max("count")).first()[0] / test.count()
     assert m["rows"] == test.count()
     assert m["accuracy"] >= majority - 1e-9
-    assert m["weighted_auc"] >= 0.7
+    assert m["weighted_auc"] >= 0.75
 
 
 def test_feature_importance_law(spark, sf01):
@@ -140,3 +141,29 @@ def test_scored_probabilities_are_probabilities(spark, sf01):
     assert bad == 0
     enc = mlplan.contacts_encode_features(spark, sf01)
     assert enc.select(vector_to_array("features")).count() == scored.count()
+
+
+def test_flags_are_zero_for_unseen_and_missing_values(spark):
+    rows = spark.createDataFrame([("no",), ("yes",)], "answer string")  # made up for the test
+    model = ml.encoding_pipeline([], ["answer"], {"answer": 2}, keep_unseen=True).fit(rows)
+    more = rows.unionByName(spark.createDataFrame([("perhaps",), (None,)], "answer string"))
+    got = {r["answer"]: r["features"][0] for r in model.transform(more).collect()}
+    assert got == {"no": 0.0, "yes": 1.0, "perhaps": 0.0, None: 0.0}
+
+
+def test_refreshed_vectors_cover_every_item(spark):
+    # Made up for the test: a valid, a missing and a corrupt entry, one item without
+    # content, and one whose new vector has the wrong length.
+    items = spark.createDataFrame([(1, [1.0, 1.0]), (2, [2.0, 2.0]), (2, [2.0, 2.0]), (3, [3.0, 3.0]), (4, None),
+                                   (5, [5.0])], "vec_id long, embedding array<float>")
+    path = work_dir(spark, "test-vectors")
+    spark.createDataFrame([(1, "m", [9.0, 9.0]), (3, "m", [9.0]), (2, "other", [7.0, 7.0])],
+                          "vec_id long, model_id string, vector array<float>").write.parquet(path)
+
+    def refresh():
+        out = mlplan.refresh_embeddings(items, spark.read.parquet(path), "m", 2, lambda content: content, path)
+        return {r["vec_id"]: (r["vector"], r["computed"]) for r in out.collect()}, out.count()
+    assert refresh() == ({1: ([9.0, 9.0], False), 2: ([2.0, 2.0], True), 3: ([3.0, 3.0], True), 4: (None, True),
+                          5: ([5.0], True)}, 5)
+    assert spark.read.parquet(path).count() == 5
+    assert [i for i, (_, computed) in sorted(refresh()[0].items()) if computed] == [4, 5]

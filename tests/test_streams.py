@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakekit.operators.compare import multiset_equal
@@ -91,6 +92,30 @@ def test_push_payloads_are_escaped_arrays_of_strings(spark, odd):
         assert all(v is None or isinstance(v, str) for v in obj.values())
 
 
+def test_a_refusing_sender_stops_the_push(spark, odd):
+    base = work_dir(spark, "test-push")
+
+    def refuse(batch):
+        assert 0 < len(batch) <= 500 and len(batch[0]) == 2
+        raise ConnectionError("endpoint is down")
+    with pytest.raises(Exception, match="endpoint is down"):
+        telemetry.push_messages(spark, odd, refuse, base)
+    sent = telemetry.push_messages(spark, odd, base=base)  # goes on with the events not yet received
+    assert sent.count() == spark.read.parquet(f"{odd}/device_messages.parquet").count()
+
+
+def test_refinement_rebuilds_gold_from_all_envelopes(spark, odd):
+    messages = spark.read.parquet(f"{odd}/device_messages.parquet")
+    root = work_dir(spark, "test-refinement")
+    early = F.coalesce(F.col("sequence_number") % 2 == 0, F.lit(False))
+    for part in (early, ~early):
+        messages.where(part).write.mode("append").parquet(f"{root}/device_messages.parquet")
+        gold = telemetry.refinement_run(spark, root, base=f"{root}/flow")
+    whole = telemetry.to_gold(telemetry.to_silver(messages))
+    keys = ["connection_device_id", "device_id", "event_date", "event_hour", "temperature_min", "humidity_max"]
+    assert multiset_equal(gold.select(keys), whole.select(keys))
+
+
 def test_camera_stream_equals_batch(spark, odd):
     batch = telemetry.camera_detections(spark.read.parquet(f"{odd}/camera_frames.parquet"))
     stream = telemetry.camera_stream(spark, odd, work_dir(spark, "test-camera") + "/cp")
