@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -466,6 +466,28 @@ def events_land_raw(spark: SparkSession, root: str, start: dict | None = None,
     return spark.read.schema(schema).parquet(f"{base}/table")
 
 
+@job
+def sessions(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits of each user, split by pauses longer than ``gap``, with their orders and revenue."""
+    width = gap // dt.timedelta(microseconds=1)
+    events = decode_shop_events(read_table(spark, root, "shop_event_log"), provenance=False).select(
+        "partition", "offset", "user_id", F.col("event_timestamp").alias("at"),
+        (F.col("event_name") == "order_placed").alias("ordered"),
+        F.col("ecommerce.purchase_revenue_in_usd").alias("usd")).dropDuplicates(["partition", "offset"])
+    # Events in one slot of this width always belong together, so users with many events shrink first.
+    slots = events.groupBy("user_id", F.floor(F.col("at") / width).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if("ordered").alias("orders"), F.sum(F.when(F.col("ordered"), F.col("usd"))).alias("revenue")) \
+        .where(F.col("user_id").isNotNull() & F.col("slot").isNotNull())
+    user = Window.partitionBy("user_id").orderBy("slot")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(user) > width, F.lit(True))
+    return slots.withColumn("begins", begins).withColumn("visit", F.count_if("begins").over(user)) \
+        .groupBy("user_id", "visit").agg(
+            F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+            F.sum("events").alias("events"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")) \
+        .drop("visit")
+
+
 def clickpaths(pivot: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per (user, order) for users with both events and orders."""
     return pivot.join(unique_orders(orders), "user_id", "inner")
@@ -695,3 +717,18 @@ SELECT order_id, user_id,
 """ + ",\n".join(f"  sum(it.quantity) FILTER (WHERE it.item_id = '{i}') AS \"{i}\"" for i in CATALOG_ITEM_IDS) + """
 FROM l GROUP BY order_id, user_id
 """
+
+SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON ("partition", "offset") TRY(decode(value)) AS v FROM shop_event_log),
+j AS (SELECT CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS v FROM r),
+e AS (SELECT json_extract_string(v, '$.user_id') AS user_id,
+             TRY_CAST(json_extract_string(v, '$.event_timestamp') AS BIGINT) AS t,
+             coalesce(json_extract_string(v, '$.event_name') = 'order_placed', false) AS ordered,
+             TRY_CAST(json_extract_string(v, '$.ecommerce.purchase_revenue_in_usd') AS DOUBLE) AS usd FROM j),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000, true) AS begins
+      FROM e WHERE user_id IS NOT NULL AND t IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM g)
+SELECT user_id, make_timestamp(min(t)) AS started_at, make_timestamp(max(t)) AS ended_at, count(*) AS events,
+       count(*) FILTER (WHERE ordered) AS orders, sum(usd) FILTER (WHERE ordered) AS revenue
+FROM s GROUP BY user_id, visit
+"""

@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -454,6 +454,25 @@ def layer_counts_of(layers: dict) -> DataFrame:
     return out
 
 
+@job
+def outages(spark: SparkSession, root: str, silence: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Stretches longer than ``silence`` in which a gateway sent nothing; one that still
+    lasts at the latest time of all gateways has no end."""
+    width = silence // dt.timedelta(microseconds=1)
+    at = F.unix_micros("enqueued_time")
+    # Times in one slot of this width are never too far apart, so its first and last suffice.
+    slots = _silver(spark, root).groupBy("connection_device_id", F.floor(at / width).alias("slot")) \
+        .agg(F.min(at).alias("first"), F.max(at).alias("last")) \
+        .where(F.col("connection_device_id").isNotNull() & F.col("slot").isNotNull())
+    following = F.lead("first").over(Window.partitionBy("connection_device_id").orderBy("slot"))
+    until = F.coalesce("next", slots.agg(F.max("last")).scalar())
+    sites = read_table(spark, root, "device_registry").select("connection_device_id", "site")
+    return slots.withColumn("next", following).withColumn("length", until - F.col("last")) \
+        .where(F.col("length") > width).join(sites, "connection_device_id", "left") \
+        .select("connection_device_id", "site", F.timestamp_micros("last").alias("silent_from"),
+                F.timestamp_micros("next").alias("silent_until"), (F.col("length") / 3.6e9).alias("hours"))
+
+
 @job
 def camera(spark: SparkSession, root: str, min_conf: float = 0.0) -> DataFrame:
     """Camera frames to one row and message per detected object."""
@@ -556,3 +575,14 @@ UNPARSED_BODIES_SQL = """
 SELECT "partition", sequence_number, enqueued_time, decode(body) AS body_text FROM device_messages
 WHERE NOT CASE WHEN json_valid(decode(body)) THEN json_type(decode(body)) = 'OBJECT' ELSE false END
 """
+
+OUTAGES_SQL = f"""
+WITH t AS (SELECT connection_device_id, enqueued_time AS a,
+                  lead(enqueued_time) OVER (PARTITION BY connection_device_id ORDER BY enqueued_time) AS b,
+                  max(enqueued_time) OVER () AS latest
+           FROM ({SILVER_SQL}) WHERE connection_device_id IS NOT NULL AND enqueued_time IS NOT NULL)
+SELECT t.connection_device_id, site, a AS silent_from, b AS silent_until,
+       (epoch_us(coalesce(b, latest)) - epoch_us(a)) / 3.6e9 AS hours
+FROM t LEFT JOIN device_registry r ON r.connection_device_id = t.connection_device_id
+WHERE epoch_us(coalesce(b, latest)) - epoch_us(a) > 86400000000
+"""

@@ -9,6 +9,9 @@ from support import as_multiset, duck
 from lakekit.plans import activity, ml, registry, runlog, shop, telemetry, warehouse
 
 CASES = {
+    "nation_trade": (warehouse.nation_trade, warehouse.NATION_TRADE_SQL),
+    "outages": (telemetry.outages, telemetry.OUTAGES_SQL),
+    "sessions": (shop.sessions, shop.SESSIONS_SQL),
     "pricing_summary": (warehouse.pricing_summary, warehouse.PRICING_SUMMARY_SQL),
     "regional_suppliers": (warehouse.regional_suppliers, warehouse.REGIONAL_SUPPLIERS_SQL),
     "shipping_priority": (warehouse.shipping_priority, warehouse.SHIPPING_PRIORITY_SQL),
