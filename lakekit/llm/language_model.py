@@ -1,25 +1,22 @@
-"""An n-gram language model of a whole corpus in a compact trie, and the scores it gives.
+"""An n-gram language model of a whole corpus, and the scores it gives.
 
-Counting covers every training text: each task counts its own n-grams and Spark adds the
-counts up.  An n-gram is counted only where both of its shorter parts were frequent, as it
-cannot be frequent otherwise.
+Every n-gram of every training text counts, however rare it is and however large the corpus.
+No process holds the model: the keys of all n-grams are dealt out in ranges, and a task adds
+up one range at a time.
 
-The trie keeps the n-grams that make up at least one in ``MODEL_GRAMS`` of all tokens (and
-occur twice), of which there are at most that many, so that its size is bounded for any
-corpus.  A level holds, for each n-gram, the place of its context on the level above and
-its last word as one increasing number in Elias-Fano code, a smoothed probability and the
-weight of what is left to the shorter context, both in eight bits.  Workers map the levels
-into memory.
+1. The texts are written as chunks of word numbers.
+2. A chunk sends each of its distinct keys once, with its count in the chunk's training
+   texts, to the range of the key.  A common n-gram therefore weighs no more than a rare one.
+3. The range answers each chunk with the counts in the whole corpus.
+4. The chunk's texts are scored with these counts.
 
-Words too rare for the trie are not dropped: their exact counts are joined to the texts
-that have them, and their probability is the smoothed frequency of the single word.
+A word's probability after n - 1 others is its frequency there, smoothed with its probability
+after n - 2 of them (a Dirichlet prior): it needs exact counts and nothing else.
 """
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,230 +25,207 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakekit.llm import elias_fano
-from lakekit.llm.text import word_hashes
+from lakekit.llm.text import mix, odd_multipliers, word_hashes
 from lakekit.session import work_dir
 
-#: Each further order costs one more pass over the texts.
-ORDER = 2
-MODEL_WORDS = 1 << 23
-MODEL_GRAMS = 1 << 25
-DISCOUNT = 0.75
+ORDER = 3
+#: How many words the shorter context's estimate counts for.
+PRIOR = 8.0
 ADDED = 0.1
-CODE_STEPS = 31  # codes for a factor of ten; 255 of them reach below 1 / MODEL_GRAMS
-CHUNK_TOKENS = 1 << 18
-COUNTED_KEYS = 1 << 22
+CHUNK_TOKENS = 1 << 20
+LEAST_RANGES = 1 << 10
+RANGE_TOKENS = 1 << 24
+#: Lets Spark free what a step has shuffled as soon as its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The token after the last word of a text; no word has a line break.
 END = np.uint64(xxh3_64_intdigest(b"\n"))
 
+_CONTEXT = odd_multipliers(1, seed=9)[0]
+_WORD_BIT = np.uint64(1)
+
+CHUNKS = "chunk long, doc_ids array<long>, training binary, lengths binary, words binary, ids binary, trained long"
+COUNTS = "chunk long, range long, size long, keys binary, n binary"
+ANSWERS = "chunk long, range long, n binary, words long"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``CHUNKS`` from rows of id, training flag and text; a text is never split."""
+    chunk = TaskContext.get().partitionId() << 32
+    doc_ids, training, held, size = [], [], [], 0
+
+    def encoded() -> pa.RecordBatch:
+        words, ids = np.unique(np.concatenate(held), return_inverse=True)
+        lengths, flags = np.array([len(x) for x in held]), np.array(training)
+        values = [chunk, doc_ids, flags.tobytes(), lengths.tobytes(), words.tobytes(),
+                  ids.astype(np.uint32).tobytes(), int(lengths[flags].sum())]
+        kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)],
+                                          [field.split()[0] for field in CHUNKS.split(", ")])
+
+    for batch in batches:
+        for doc_id, flag, text in zip(*batch.columns):
+            doc_ids.append(doc_id.as_py())
+            training.append(bool(flag.as_py()))
+            held.append(np.append(word_hashes(text.as_py()), END))
+            size += len(held[-1])
+            if size >= CHUNK_TOKENS:
+                yield encoded()
+                doc_ids, training, held, size = [], [], [], 0
+                chunk += 1
+    if held:
+        yield encoded()
 
-class Model(NamedTuple):
-    """Corpus totals and the arrays of the trie."""
-    tokens: int
-    distinct: int
-    least_word: int
-    arrays: list[dict[str, np.ndarray]]
 
+def gram_keys(tokens: np.ndarray, lengths: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each n: the keys of the n-grams that end at each token, and whether the text has one there.
 
-def probability_code(values: np.ndarray) -> np.ndarray:
-    """Eight-bit logarithms, rounded so that probabilities never grow."""
-    return np.minimum(255, np.ceil(-np.log10(np.maximum(values, 1e-30)) * CODE_STEPS - 1e-9)).astype(np.uint8)
+    Only the keys of single words are odd.
+    """
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = np.zeros((order, len(tokens)), np.uint64)
+    keys[0] = mix(tokens) | _WORD_BIT
+    for n in range(1, order):
+        keys[n, 1:] = mix(keys[n - 1, :-1] * _CONTEXT + tokens[1:]) & ~_WORD_BIT
+    inside = place >= np.arange(order)[:, None]
+    return keys, inside
 
 
-_DECODED = 10.0 ** (-np.arange(256) / CODE_STEPS)
+def chunk_keys(words: bytes, ids: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of a chunk, which of them each n-gram has, where n-grams are, and the lengths."""
+    sizes = np.frombuffer(lengths, np.int64)
+    keys, inside = gram_keys(np.frombuffer(words, np.uint64)[np.frombuffer(ids, np.uint32)], sizes)
+    distinct, places = np.unique(keys[inside], return_inverse=True)
+    return distinct, places, inside, sizes
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Token hashes of several texts in a row, and where each text begins."""
-    held, size = [], 0
-    for text in texts:
-        held.append(np.append(word_hashes(text.as_py()), END))
-        size += len(held[-1])
-        if size >= CHUNK_TOKENS:
-            yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
-
-
-def places(tokens: np.ndarray, starts: np.ndarray, arrays: list[dict]) -> list[np.ndarray]:
-    """For each level, where the n-gram that ends at a token is found, or -1."""
-    words = arrays[0]["hashes"]
-    ids = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
-    if not len(words):
-        return [np.full(len(tokens), -1)] * len(arrays)
-    found = [np.where(words[ids] == tokens, ids, -1)]
-    for level in arrays[1:]:
-        context = previous(found[-1], starts)
-        here = np.flatnonzero((context >= 0) & (found[0] >= 0))
-        at = np.full(len(tokens), -1)
-        at[here] = elias_fano.find(level, context[here] * len(words) + found[0][here])
-        found.append(at)
-    return found
-
-
-def previous(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The value before each token of the same text; -1 at its start."""
-    moved = np.empty_like(values)
-    moved[1:] = values[:-1]
-    moved[starts] = -1
-    return moved
-
-
-def _count(rows: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``key`` and ``n``: how often each key occurs in all texts of ``rows``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range of equal width begins among sorted keys, and the end."""
+    own = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    return np.searchsorted(own, np.arange(ranges + 1).astype(np.uint64))
 
-        def counted():
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-        for batch in batches:
-            for tokens, starts in chunks(batch.column(0)):
-                held.append(keys(tokens, starts))
-                size += len(held[-1])
-                if size >= COUNTED_KEYS:
-                    yield counted()
-                    held, size = [], 0
-        if size:
-            yield counted()
-    return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _collected(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that occur often enough, sorted, with their counts."""
-    table = counts.where(F.col("n") >= least).toArrow()
-    keys, n = (table.column(i).to_numpy() for i in range(2))
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def train(spark: SparkSession, docs: DataFrame, text: str = "text",
-          order: int = ORDER) -> tuple[Model, DataFrame]:
-    """The model of all texts (null: empty), and the table of exact word counts."""
-    rows = docs.select(F.col(text).cast("binary"))
-    path = work_dir(spark, "word-counts")
-    _count(rows, lambda tokens, starts: tokens).write.parquet(path)
-    counts = spark.read.parquet(path)
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least_word = max(1, -(-total[0] // MODEL_WORDS))
-    least_gram = max(2, -(-total[0] // MODEL_GRAMS))
-
-    keys, n = _collected(counts, least_word)
-    hashes = keys.view(np.uint64)
-    by_hash = np.argsort(hashes)
-    arrays: list[dict[str, np.ndarray]] = [{"hashes": hashes[by_hash], "n": n[by_hash]}]
-    above = n[by_hash]
-    for _ in range(2, order + 1):
-        shared = spark.sparkContext.broadcast(arrays)
-
-        def grams(tokens: np.ndarray, starts: np.ndarray, shared=shared) -> np.ndarray:
-            found = places(tokens, starts, shared.value)
-            context = previous(found[-1], starts)
-            here = (context >= 0) & (found[-1] >= 0)
-            return context[here] * len(shared.value[0]["hashes"]) + found[0][here]
-        keys, n = _collected(_count(rows, grams), least_gram)
-        context = keys // max(1, len(hashes))
-        probability = probability_code((n - DISCOUNT) / above[context])
-        taken = np.bincount(context, _DECODED[probability], minlength=len(above))
-        arrays[-1]["rest"] = probability_code(1 - taken)
-        arrays.append({**elias_fano.encode(keys, max(1, len(above) * len(hashes))),
-                       "probability": probability})
-        above = n
-        shared.unpersist()
-    arrays[-1]["rest"] = np.zeros(0, np.uint8)
-    return Model(total[0], total[1], least_word, arrays), counts
-
-
-def map_into_memory(arrays: list[dict[str, np.ndarray]]) -> list[dict[str, np.ndarray]]:
-    """The same arrays backed by an unnamed scratch file, which the system can page out."""
-    with tempfile.TemporaryFile() as file:
-        offsets = []
-        for level in arrays:
-            for name, values in level.items():
-                offsets.append(file.tell())
-                file.write(values.tobytes())
-                file.write(bytes(-file.tell() % 64))
-        file.flush()
-        offset = iter(offsets)
-        return [{name: np.memmap(file, values.dtype, "r", at, values.shape) if len(values) else values
-                 for (name, values), at in ((item, next(offset)) for item in level.items())}
-                for level in arrays]
-
-
-def score_tokens(tokens: np.ndarray, starts: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
-    """Log10 probabilities under single words and under the model, and which words are rare.
-
-    A rare word counts as 1 here; its own frequency is multiplied in later.
-    """
-    found = places(tokens, starts, model.arrays)
-    rare = found[0] < 0
-    single = np.ones(len(tokens))
-    single[~rare] = (model.arrays[0]["n"][found[0][~rare]] + ADDED) / scale(model)
-    mixed = single.copy()
-    for above, level, context_at, at in zip(model.arrays, model.arrays[1:], found, found[1:]):
-        context = previous(context_at, starts)
-        seen = np.flatnonzero(context >= 0)
-        mixed[seen] *= _DECODED[above["rest"][context[seen]]]
-        here = np.flatnonzero(at >= 0)
-        mixed[here] += _DECODED[level["probability"][at[here]]]
-    return np.log10(single), np.log10(mixed), rare
 
+def narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the greatest one needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
-def scale(model: Model) -> float:
-    return model.tokens + ADDED * (model.distinct + 1)
 
+def widen(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
-SCORED = "row long, n_tokens long, n_frequent long, base double, score double, rare array<long>"
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the first one and the steps between them, in as few bytes each as the greatest step needs."""
+    steps = np.diff(keys)
+    width = (int(steps.max(initial=0)).bit_length() + 7) // 8
+    return keys[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
-def score(spark: SparkSession, docs: DataFrame, model: Model, counts: DataFrame,
-          text: str = "text") -> DataFrame:
-    """A row for each document: ``doc_id`` and its scores.
 
-    ``n_tokens`` words and the end of the text, ``n_known`` of them seen in training,
-    ``base_score`` and ``score``, the log10 probabilities of the whole text by single
-    words and by the model.  A null or empty text is just an end.  Repeated rows stay.
-    """
-    shared = spark.sparkContext.broadcast(model)
+def unpack_keys(data: bytes, count: int) -> np.ndarray:
+    steps = np.zeros((count, 8), np.uint8)
+    steps[0] = np.frombuffer(data, np.uint8, 8)
+    if count > 1:
+        packed = np.frombuffer(data, np.uint8, offset=8).reshape(count - 1, -1)
+        steps[1:, :packed.shape[1]] = packed
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value._replace(arrays=map_into_memory(shared.value.arrays))
-        row = TaskContext.get().partitionId() << 33
+
+def count_keys(ranges: int):
+    """Rows of ``COUNTS`` from chunks: each distinct key once, with its count in training texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for tokens, starts in chunks(batch.column(1)):
-                single, mixed, rare = score_tokens(tokens, starts, model)
-                sums = [np.add.reduceat(x, starts) for x in (single, mixed, (~rare).astype(np.int64))]
-                ends = np.append(starts[1:], len(tokens))
-                rare_before = np.concatenate([[0], np.cumsum(rare)])[np.append(starts, len(tokens))]
+            for chunk, training, lengths, words, ids in zip(*(column.to_pylist() for column in batch.columns)):
+                keys, places, inside, sizes = chunk_keys(words, ids, lengths)
+                trained = np.broadcast_to(np.repeat(np.frombuffer(training, bool), sizes), inside.shape)[inside]
+                n = np.bincount(places[trained], minlength=len(keys))
+                bounds = range_bounds(keys, ranges)
+                full = np.flatnonzero(np.diff(bounds))
+                parts = [slice(bounds[i], bounds[i + 1]) for i in full]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(starts)),
-                     pa.array(row + np.arange(len(starts))), pa.array(ends - starts), pa.array(sums[2]),
-                     pa.array(sums[0]), pa.array(sums[1]),
-                     pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()),
-                                              pa.array(tokens[rare].view(np.int64)))],
-                    ["doc_id", "row", "n_tokens", "n_frequent", "base", "score", "rare"])
-                done, row = done + len(starts), row + len(starts)
-
-    path = work_dir(spark, "scored-texts")
-    (docs.select(F.col("doc_id").cast("long"), F.col(text).cast("binary"))
-     .mapInArrow(run, f"doc_id long, {SCORED}").write.parquet(path))
-    scored = spark.read.parquet(path)
-    # Words below the model's threshold: each is rare, so no key of this join is hot.
-    rare = (scored.select("row", F.explode("rare").alias("key"))
-            .join(counts.where(F.col("n") < model.least_word), "key", "left")
-            .groupBy("row").agg(F.count("n").alias("known"), F.sum(
-                F.log10((F.coalesce("n", F.lit(0)) + ADDED) / scale(model))).alias("rare_score")))
-    plus = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0)))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_frequent", "known").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        plus("base", "rare_score").alias("base_score"), plus("score", "rare_score").alias("score"))
-
-
-def score_documents(spark: SparkSession, docs: DataFrame, training: Column,
-                    text: str = "text") -> DataFrame:
-    """Scores all documents with a model of those for which ``training`` holds."""
-    model, counts = train(spark, docs.where(training), text)
-    return score(spark, docs, model, counts, text)
+                    [pa.array([chunk] * len(full), pa.int64()), pa.array(full),
+                     pa.array(np.diff(bounds)[full]),
+                     pa.array([pack_keys(keys[part]) for part in parts], pa.binary()),
+                     pa.array([narrow(n[part]) for part in parts], pa.binary())],
+                    ["chunk", "range", "size", "keys", "n"])
+    return count
+
+
+def add_up(rows: pa.Table) -> pa.Table:
+    """The answers of one range to all chunks: counts in the whole corpus, in the order of their keys.
+
+    The first row also has the number of distinct words in the range.
+    """
+    asked = [unpack_keys(*row) for row in zip(rows["keys"].to_pylist(), rows["size"].to_pylist())]
+    own = np.concatenate([widen(n, len(keys)) for n, keys in zip(rows["n"].to_pylist(), asked)])
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    n = np.zeros(len(keys), np.int64)
+    np.add.at(n, places, own)
+    words = np.count_nonzero(n[(keys & _WORD_BIT) > 0])
+    answers = np.split(n[places], np.cumsum([len(x) for x in asked])[:-1])
+    return pa.table({"chunk": rows["chunk"], "range": rows["range"],
+                     "n": pa.array([narrow(x) for x in answers], pa.binary()),
+                     "words": pa.array([words] + [0] * (len(asked) - 1), pa.int64())})
+
+
+def probabilities(counts: np.ndarray, inside: np.ndarray, tokens: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each token by itself and after the words before it, from the counts of its n-grams."""
+    single = (counts[0] + ADDED) / (tokens + ADDED * (words + 1))
+    mixed = single.copy()
+    for shorter, longer, here in zip(counts, counts[1:], inside[1:]):
+        at = np.flatnonzero(here)
+        mixed[at] = (longer[at] + PRIOR * mixed[at]) / (shorter[at - 1] + PRIOR)
+    return single, mixed
+
+
+def score_chunks(tokens: int, words: int, ranges: int):
+    """Rows of ``SCORES`` from a chunk and the answers of all ranges to it."""
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        keys, places, inside, sizes = chunk_keys(row["words"], row["ids"], row["lengths"])
+        bounds = range_bounds(keys, ranges)
+        n = np.zeros(len(keys), np.int64)
+        for number, found in zip(answers["range"].to_pylist(), answers["n"].to_pylist()):
+            first, last = bounds[number], bounds[number + 1]
+            n[first:last] = widen(found, last - first)
+        counts = np.zeros(inside.shape, np.int64)
+        counts[inside] = n[places]
+        single, mixed = probabilities(counts, inside, tokens, words)
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x, starts) for x in
+                ((counts[0] > 0).astype(np.int64), np.log10(single), np.log10(mixed))]
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), *map(pa.array, sums)],
+                        [field.split()[0] for field in SCORES.split(", ")])
+    return score
+
+
+def score_documents(spark: SparkSession, docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
+    """Scores all documents with a model of those for which ``training`` holds.
+
+    A row for each document: ``doc_id``, ``n_tokens`` words and the end of the text, ``n_known``
+    of them seen in training, ``train_tokens`` of the whole model, ``base_score`` and ``score``,
+    the log10 probabilities of the whole text by single words and by the model.  A null or
+    empty text is just an end.  Repeated rows stay.
+    """
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path, before = work_dir(spark, name), spark.conf.get(FREE_SHUFFLES)
+        spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            rows.write.option("compression", "zstd").parquet(path)
+        finally:
+            spark.conf.set(FREE_SHUFFLES, before)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    chunks = stored(docs.select(F.col("doc_id").cast("long"), training.alias("training"), F.col(text).cast("binary"))
+                    .mapInArrow(encode_texts, CHUNKS), "encoded-texts")
+    tokens, size = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)),
+                              F.coalesce(F.sum(F.octet_length("ids") / 4), F.lit(0)).cast("long")).first()
+    ranges = max(LEAST_RANGES, -(-size // RANGE_TOKENS))
+    answers = stored(chunks.select("chunk", "training", "lengths", "words", "ids")
+                     .mapInArrow(count_keys(ranges), COUNTS)
+                     .groupBy("range").applyInArrow(add_up, ANSWERS), "corpus-counts")
+    words = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    scores = (chunks.drop("training", "trained").groupBy("chunk")
+              .cogroup(answers.drop("words").groupBy("chunk"))
+              .applyInArrow(score_chunks(tokens, words, ranges), SCORES))
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakekit.llm import elias_fano, queries
 from lakekit.llm import language_model as lm
@@ -24,6 +25,11 @@ def test_elias_fano_finds_exactly_its_values(universe, count):
     assert elias_fano.find(code, asked).tolist() == [want.get(int(v), -1) for v in asked]
 
 
+@pytest.mark.parametrize("keys", [[7], [0, 2**64 - 1], [5, 6, 300, 2**40, 2**63 + 9]])
+def test_packed_keys(keys):
+    assert lm.unpack_keys(lm.pack_keys(np.array(keys, np.uint64)), len(keys)).tolist() == keys
+
+
 def base_scores(rows, training):
     tokens = lambda text: [*words(text), b"\n"]
     counts = Counter(t for i, text in rows if training(i) for t in tokens(text))
@@ -45,35 +51,59 @@ def check(out, rows, training=in_training):
     assert all(r.train_tokens == total and r.score <= 0 for r in out)
 
 
-@pytest.mark.parametrize("model_words", [lm.MODEL_WORDS, 40])
-def test_all_documents(spark, sf01, monkeypatch, model_words):
-    monkeypatch.setattr(lm, "MODEL_WORDS", model_words)  # with few, most words are joined
+def model_scores(rows, training):
+    """The score of each text, from counts of all its n-grams in dictionaries."""
+    tokens = lambda text: [*words(text), b"\n"]
+    counts = Counter(tuple(t[i - n:i]) for k, text in rows if training(k) for t in [tokens(text)]
+                     for n in (1, 2, 3) for i in range(n, len(t) + 1))
+    single = {gram: n for gram, n in counts.items() if len(gram) == 1}
+    below = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / below
+        return (counts[gram] + lm.PRIOR * probability(gram[1:])) / (counts[gram[:-1]] + lm.PRIOR)
+    return [sum(math.log10(probability(tuple(t[max(0, i - 3):i]))) for i in range(1, len(t) + 1))
+            for _, text in rows for t in [tokens(text)]]
+
+
+@pytest.mark.parametrize("chunk_tokens,ranges", [(lm.CHUNK_TOKENS, lm.LEAST_RANGES), (20_000, 7)])
+def test_all_documents(spark, sf01, monkeypatch, chunk_tokens, ranges):
+    monkeypatch.setattr(lm, "LEAST_RANGES", ranges)
+    monkeypatch.setattr(lm, "CHUNK_TOKENS", chunk_tokens)
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()]
     out = queries.document_scores(spark, sf01).collect()
     check(out, rows)
     assert all(r.held_out != in_training(r.doc_id) for r in out)
-    if model_words > 40:
-        held = [r for r in out if r.held_out]
-        assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    held = [r for r in out if r.held_out]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_every_ngram_counts(spark, sf01):
+    """Also one that occurs once, of words that occur once."""
+    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").limit(300).collect()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = lm.score_documents(spark, docs, queries.fold("doc_id", 10) != 0).collect()
+    assert sorted(r.score for r in out) == pytest.approx(sorted(model_scores(rows, in_training)))
 
 
 def test_odd_rows(spark, documents, odd_rows):
     docs = documents(odd_rows)
-    model, counts = lm.train(spark, docs)
-    check(lm.score(spark, docs, model, counts).collect(), odd_rows, lambda i: True)
-    model, counts = lm.train(spark, documents([]))
-    check(lm.score(spark, docs, model, counts).collect(), odd_rows, lambda i: False)
-    assert lm.score(spark, documents([]), model, counts).count() == 0
+    check(lm.score_documents(spark, docs, F.lit(True)).collect(), odd_rows, lambda i: True)
+    check(lm.score_documents(spark, docs, F.lit(False)).collect(), odd_rows, lambda i: False)
+    assert lm.score_documents(spark, documents([]), F.lit(True)).count() == 0
 
 
-def test_probabilities_add_up(spark, documents):
-    texts = ["a b c a b c a b d", "a b c", "b c a b", "a b c d e"] * 3
-    model, _ = lm.train(spark, documents(list(enumerate(texts))))
+def test_probabilities_add_up():
+    texts = [np.append(lm.word_hashes(t), lm.END) for t in ["a b c a b c a b d", "a b c", "b c a b", "a b c d e"] * 3]
+    keys, inside = lm.gram_keys(np.concatenate(texts), np.array([len(t) for t in texts]))
+    seen = Counter(keys[inside].tolist())
     vocabulary = [*map(lm.word_hashes, "abcde"), np.array([lm.END])]
     for context in ("", "a", "a b", "b c", "e d", "c a b"):
-        before = lm.word_hashes(context)
         total = 0.0
         for word in vocabulary:
-            tokens = np.concatenate([before, word])
-            total += 10 ** lm.score_tokens(tokens, np.array([0]), model)[1][-1]
-        assert 0.85 < total <= 1 + 1e-9
+            tokens = np.concatenate([lm.word_hashes(context), word])
+            keys, inside = lm.gram_keys(tokens, np.array([len(tokens)]))
+            counts = np.array([[seen[key] for key in row] for row in keys.tolist()])
+            total += lm.probabilities(counts, inside, sum(map(len, texts)), len(vocabulary))[1][-1]
+        assert 0.99 < total <= 1 + 1e-9
