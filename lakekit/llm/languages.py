@@ -7,7 +7,6 @@ decides, down to single letters.  A text gets the language with the greatest sum
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +22,8 @@ TRAINING_DOCUMENTS = 10_000
 MODEL_ENTRIES = 200_000
 CACHED_WORDS = 400_000
 LEAST_SCORE = 0.5
-_SMOOTHING = 0.5
+#: How many words the frequencies over all languages count for.
+PRIOR = 1000.0
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -47,9 +47,12 @@ class LanguageModel:
         for kind, token, language, count in counts:
             row = raw.setdefault((kind, token), np.zeros(len(place)))
             row[place[language]] += count
-        sums = {kind: np.array([totals.get((kind, language), 0) + 1.0 for language in self.languages])
+        sums = {kind: np.array([totals.get((kind, language), 0.0) for language in self.languages])
                 for kind in range(LONGEST_GRAM + 1)}
-        self.scores = {key: np.log((row + _SMOOTHING) / sums[key[0]]) for key, row in raw.items()}
+        # A language's frequencies are drawn towards those over all languages, the more so the fewer
+        # texts it has: a word it lacks never counts for it against a language that has the word.
+        self.scores = {(kind, token): np.log((row + PRIOR * row.sum() / sums[kind].sum()) / (sums[kind] + PRIOR))
+                       for (kind, token), row in raw.items()}
         self.nothing = np.zeros(len(place))
 
     def word(self, word: str) -> np.ndarray:
@@ -99,15 +102,18 @@ class WordScores(dict):
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang",
           documents: int = TRAINING_DOCUMENTS, entries: int = MODEL_ENTRIES) -> LanguageModel:
-    """Fits a model on about ``documents`` rows, picked by a hash of their text.
+    """Fits a model on about ``documents`` rows of each language, picked by a hash of their text.
 
     Rows without text or language are left out.  The ``entries`` most frequent words and
-    n-grams are kept.  Both bounds keep the model small enough to be sent to every worker.
+    n-grams of each language are kept; of equally frequent ones all or none.  Both bounds keep
+    the model small enough to be sent to every worker.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "text is not null and lang is not null")
-    share = min(1.0, documents / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
+    sizes = rows.groupBy("lang").count()
+    share = F.least(F.lit(1.0), F.lit(documents) / F.col("count"))
+    picked = (rows.join(F.broadcast(sizes), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.ceil(share * (1 << 30))).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +135,15 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
               .groupBy("kind", "token", "lang").agg(F.sum("n").alias("n"))).persist()
     totals = {(r.kind, r.lang): r.n for r in
               counts.groupBy("kind", "lang").agg(F.sum("n").alias("n")).collect()}
-    kept = counts.orderBy(F.desc("n"), "kind", "token", "lang").limit(entries).collect()
+    least, held = {}, Counter()
+    for r in sorted(counts.groupBy("lang", "n").count().collect(), key=lambda r: -r.n):
+        held[r.lang] += r["count"]
+        if held[r.lang] <= entries:
+            least[r.lang] = r.n
+    bounds = labelled.sparkSession.createDataFrame(list(least.items()), "lang string, least long")
+    kept = counts.join(F.broadcast(bounds), "lang").where("n >= least").select(counts.columns).toArrow()
     counts.unpersist()
-    return LanguageModel([(r.kind, r.token, r.lang, r.n) for r in kept], totals)
+    return LanguageModel(list(zip(*(column.to_pylist() for column in kept.columns))), totals)
 
 
 def language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

@@ -35,3 +35,16 @@ def test_odd_rows(spark, documents, odd_rows):
     nothing = languages.train(documents([]))
     assert {r.found.lang for r in docs.select(
         languages.language(spark, F.col("text"), nothing).alias("found")).collect()} == {"und"}
+
+
+def test_tiny_language_beside_a_large_one(spark, sf01):
+    """A single text in a language made up for the test is known and takes no English ones over."""
+    english = spark.read.parquet(f"{sf01}/documents.parquet").where("lang = 'en'").select("text", "lang")
+    tiny = "zorvak melunti prashko " * 20
+    docs = english.unionByName(spark.createDataFrame([(tiny, "xx")], english.schema))
+    # With a sample of 100 documents, most English texts were not seen in training.
+    for bounds, least in (({}, 1), ({"documents": 100, "entries": 5_000}, 0.98)):
+        model = languages.train(docs, **bounds)
+        found = docs.select("lang", languages.language(spark, F.col("text"), model)["lang"].alias("found")).collect()
+        assert [r.found for r in found if r.lang == "xx"] == ["xx"]
+        assert sum(r.lang == r.found for r in found) >= least * len(found)
