@@ -167,6 +167,11 @@ def language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
 
 def with_known_language(spark: SparkSession, docs: DataFrame, model: LanguageModel,
                         text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
-    """The rows whose text has letters and a clear language; all columns stay as they are."""
+    """The rows whose text has letters and a clear language; all columns stay as they are.
+
+    A model without languages can tell none apart: then every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found = language(spark, F.col(text), model)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least))

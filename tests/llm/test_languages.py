@@ -48,3 +48,10 @@ def test_tiny_language_beside_a_large_one(spark, sf01):
         found = docs.select("lang", languages.language(spark, F.col("text"), model)["lang"].alias("found")).collect()
         assert [r.found for r in found if r.lang == "xx"] == ["xx"]
         assert sum(r.lang == r.found for r in found) >= least * len(found)
+
+
+def test_unlabelled_documents_stay(spark, documents, odd_rows):
+    docs = documents([*odd_rows, (30, "123 --- ²")])
+    kept = languages.with_known_language(spark, docs, languages.train(docs)).collect()
+    want = [text for _, text in odd_rows if any(map(str.isalpha, text or ""))]
+    assert sorted(r.text for r in kept) == sorted(want)
