@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import (decontamination, fingerprints, html_text, language_model, languages, licenses,
-                         near_duplicates, neighbours, packing, shards, token_counts)
+from lakekit.llm import (decontamination, divergence, fingerprints, html_text, language_model, languages, licenses,
+                         near_duplicates, neighbours, packing, quality, shards, token_counts)
 from lakekit.sources.tables import read_table
 
 SHARD_COUNT = 8
@@ -118,3 +118,14 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice found in a document, with its place and coverage."""
     docs = read_table(spark, root, "documents")
     return docs.select("doc_id", F.inline(licenses.license_notices(F.col("text"))))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether it is usual for its language and source."""
+    return quality.judge_quality(spark, read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+                                 ).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def document_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each source differs from other sources of its language, over all documents."""
+    return divergence.source_divergence(spark, read_table(spark, root, "documents"))
