@@ -74,24 +74,36 @@ def json_path(c, path: str) -> Column:
 def parse_json(text, schema: T.StructType) -> Column:
     """Parses text that must be one complete JSON object; read the result by :func:`json_field`.
 
-    The text becomes a field of a larger object.  The number behind it is only reached
-    when the text ends where its object does, so cut-off text, trailing text, several
-    objects and single-quoted names all fail.
+    The text becomes the first of two elements of an array, and a number follows the array.
+    Only a text that is one whole value leaves the array with two elements and the number in
+    reach: cut-off text, trailing text and several objects all fail.  Names in single quotes
+    and NaN are no JSON either.
     """
-    whole = T.StructType([T.StructField("value", schema), T.StructField("end", T.IntegerType())])
-    return F.from_json(F.concat(F.lit('{"value":'), col(text), F.lit(',"end":1}')), whole,
-                       {"allowSingleQuotes": "false"})
+    whole = T.StructType([T.StructField("record", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"record":['), col(text), F.lit(',{}],"end":1}')), whole,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def json_field(parsed: str, path: str) -> Column:
-    """A field of a column made by :func:`parse_json`; null when the text was not one object."""
-    return F.when(F.col(f"{parsed}.end") == 1, F.col(f"{parsed}.value.{path}"))
+def json_parsed(parsed) -> Column:
+    """Whether the text of a column made by :func:`parse_json` was one complete JSON object."""
+    parsed = col(parsed)
+    whole = (parsed["end"] == 1) & (F.size(parsed["record"]) == 2) & parsed["record"][0].isNotNull()
+    return F.coalesce(whole, F.lit(False))
+
+
+def json_field(parsed: str, *path: str) -> Column:
+    """A field, by the names that lead to it, of a column made by :func:`parse_json`.
+
+    Null when the text was not one object."""
+    value = F.col(parsed)["record"][0]
+    for name in path:
+        value = value[name]
+    return F.when(json_parsed(parsed), value)
 
 
 def is_json_object(text) -> Column:
     """True when the text is one complete JSON object, by the parse of :func:`parse_json`."""
-    ends = parse_json(text, T.StructType([T.StructField("any", T.StringType())]))["end"]
-    return F.coalesce((ends == 1) & col(text).rlike(r"^\s*\{"), F.lit(False))
+    return json_parsed(parse_json(text, T.StructType([T.StructField("any", T.StringType())])))
 
 
 def mask_keep_last(c, keep: int = 2, width: int | None = None) -> Column:

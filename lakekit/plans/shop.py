@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from lakekit.functions import udfs
 from lakekit.functions.scalar import (extract_after, is_json_object, json_field, parse_json, to_minor_units,
                                       utc_date)
 from lakekit.operators import aggregate, changes, clean, nested, relational
+from lakekit.operators.temporal import as_of_join
 from lakekit.session import job, work_dir
 from lakekit.sources import files
 from lakekit.sources.tables import SHOP_EVENT_PAYLOAD, read_table, table_path
@@ -129,25 +130,51 @@ def events_damaged_records(spark: SparkSession, root: str) -> DataFrame:
     return damaged_records(_log(spark, root))
 
 
-def default_sample(log: DataFrame) -> DataFrame:
-    """Value text of the first (partition, offset) order_placed record with items."""
+def json_kind(data_type: T.DataType) -> str:
+    """How a JSON value of this type shows in :func:`schema_of_variant`; numbers with a point are DOUBLE."""
+    if isinstance(data_type, T.StructType):
+        fields = sorted(data_type.fields, key=lambda f: f.name)
+        return f"OBJECT<{', '.join(f'{f.name}: {json_kind(f.dataType)}' for f in fields)}>"
+    return data_type.simpleString().upper()
+
+
+def has_types(text: Column, schema: T.StructType) -> Column:
+    """Whether a JSON document has exactly the fields of ``schema``, with values that show their types.
+
+    An array shows the type of its first element, and null stands for text."""
+    document = F.try_parse_json(text)
+    names = F.array_sort(F.json_object_keys(text))
+    fits = names == F.array(*[F.lit(name) for name in sorted(schema.names)])
+    for field in schema.fields:
+        kind, place = field.dataType, f"$.{field.name}"
+        if isinstance(kind, T.ArrayType):
+            kind, place = kind.elementType, f"{place}[0]"
+        found = F.schema_of_variant(F.try_variant_get(document, place, "variant"))
+        found = F.regexp_replace(F.regexp_replace(found, r"DECIMAL\(\d+,\d+\)", "DOUBLE"), r"\bVOID\b", "STRING")
+        fits = fits & (found == json_kind(kind))
+    return F.coalesce(fits, F.lit(False))
+
+
+def default_sample(log: DataFrame) -> str | None:
+    """Value text of the first (partition, offset) record that shows the whole payload schema, if any does."""
     text = F.col("value").cast("string")
-    cand = log.select("partition", "offset", text.alias("v"),
-                      F.get_json_object(text, "$.event_name").alias("e"),
-                      F.size(F.from_json(F.get_json_object(text, "$.items"), "array<string>")).alias("n"))
-    return cand.where((F.col("e") == "order_placed") & (F.col("n") > 0) & is_json_object(F.col("v"))) \
-        .agg(F.min_by("v", F.struct("partition", "offset")).alias("sample"))
+    whole = log.select("partition", "offset", text.alias("v")).where(
+        is_json_object(F.col("v")) & has_types(F.col("v"), SHOP_EVENT_PAYLOAD))
+    return whole.agg(F.min_by("v", F.struct("partition", "offset"))).first()[0]
 
 
 @job
 def events_infer_schema(spark: SparkSession, root: str, sample: str | None = None) -> DataFrame:
-    """Parse payloads with the schema of one sample document."""
+    """Parse payloads with the schema of one sample document.
+
+    Without a sample, the first record that shows all declared fields and types is taken, or the
+    declared schema itself if no record does."""
     log = _log(spark, root)
-    if sample is None:
-        sample = default_sample(log).first()["sample"]
-    schema = T._parse_datatype_string(nested.json_infer_schema(sample))
+    sample = sample or default_sample(log)
+    schema = (T._parse_datatype_string(nested.json_infer_schema(sample)) if sample else
+              T.StructType(sorted(SHOP_EVENT_PAYLOAD.fields, key=lambda f: f.name)))
     parsed = log.select(parse_json(F.col("value").cast("string"), schema).alias("_p"))
-    return parsed.select(*[json_field("_p", f"`{f.name}`").alias(f.name) for f in schema.fields])
+    return parsed.select(*[json_field("_p", name).alias(name) for name in schema.names])
 
 
 @job
@@ -552,6 +579,21 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     return files.scan_json(spark, path, SHOP_EVENT_PAYLOAD, corrupt_column="corrupt_record")
 
 
+@job
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the traffic source of its buyer's last event at or before the order.
+
+    Among events of the same time the one with the greatest partition and offset counts."""
+    orders = unique_orders(read_table(spark, root, "shop_orders"), "user_id", "purchase_revenue_in_usd",
+                           "transaction_timestamp")
+    touches = payload_fields(_log(spark, root), ["user_id", "event_timestamp", "traffic_source"]).where(
+        F.col("traffic_source").isNotNull())
+    credited = as_of_join(orders, touches, ["user_id"], "transaction_timestamp", "event_timestamp",
+                          ["partition", "offset"])
+    return credited.select("order_id", "user_id", "purchase_revenue_in_usd", "found.traffic_source",
+                           F.timestamp_micros("found.event_timestamp").alias("touched_at"))
+
+
 # ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 # Plain-SQL statements of what several jobs return, used by the tests as an
 # independent check over the same tables.
@@ -732,3 +774,14 @@ SELECT user_id, make_timestamp(min(t)) AS started_at, make_timestamp(max(t)) AS
        count(*) FILTER (WHERE ordered) AS orders, sum(usd) FILTER (WHERE ordered) AS revenue
 FROM s GROUP BY user_id, visit
 """
+
+ORDER_ATTRIBUTION_SQL = f"""
+WITH e AS ({PAYLOAD_SQL}),
+t AS (SELECT json_extract_string(p, '$.user_id') AS user_id, json_extract_string(p, '$.traffic_source') AS traffic_source,
+             TRY_CAST(json_extract_string(p, '$.event_timestamp') AS BIGINT) AS touched, "partition", "offset" FROM e),
+o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
+m AS (SELECT o.order_id, o.user_id, o.purchase_revenue_in_usd, t.traffic_source, t.touched,
+             row_number() OVER (PARTITION BY order_id ORDER BY touched DESC NULLS LAST, "partition" DESC, "offset" DESC) AS n
+      FROM o LEFT JOIN t ON t.user_id = o.user_id AND t.traffic_source IS NOT NULL AND t.touched <= o.transaction_timestamp)
+SELECT order_id, user_id, purchase_revenue_in_usd, traffic_source, make_timestamp(touched) AS touched_at FROM m WHERE n = 1
+"""

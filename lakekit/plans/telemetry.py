@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from lakekit.functions.scalar import is_json_object, json_field, parse_json, utc_date, utc_hour
 from lakekit.operators import changes, layout
+from lakekit.operators.temporal import as_of_join
+from lakekit.plans import registry
 from lakekit.session import job, work_dir
 from lakekit.sources import files
 from lakekit.sources.tables import CAMERA_FRAME, SENSOR_BODY, SENSOR_STREAM_BODY, read_table, table_path
@@ -54,7 +56,7 @@ def to_silver(bronze: DataFrame, keep_envelope_time: bool = False) -> DataFrame:
         *([F.col("enqueued_time").alias("envelope_enqueued_time")] if keep_envelope_time else []),
     ).select(
         "body",
-        json_field("_j", "IoTHub.ConnectionDeviceId").alias("connection_device_id"),
+        json_field("_j", "IoTHub", "ConnectionDeviceId").alias("connection_device_id"),
         json_field("_j", "deviceId").alias("device_id"),
         json_field("_j", "messageId").try_cast("int").alias("message_id"),
         json_field("_j", "temperature").try_cast("double").alias("temperature"),
@@ -347,7 +349,7 @@ def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
         "partition", "sequence_number", "enqueued_time",
         parse_json(F.col("body").cast("string"), gateway).alias("_j")).select(
         "partition", "sequence_number", "enqueued_time",
-        json_field("_j", "IoTHub.ConnectionDeviceId").alias("connection_device_id")).distinct()
+        json_field("_j", "IoTHub", "ConnectionDeviceId").alias("connection_device_id")).distinct()
     # No null filter here: it would be pushed below the projection and parse every
     # body twice; the join to the registry drops the null gateway group anyway.
     per_gw = msgs.groupBy("connection_device_id").agg(F.count(F.lit(1)).alias("_n"),
@@ -360,6 +362,32 @@ def gateway_activity(spark: SparkSession, root: str) -> DataFrame:
         ((F.col("status") == "retired") & (F.coalesce("_n", F.lit(0)) > 0)).alias("retired_but_active"))
 
 
+@job
+def by_firmware(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, gateways and temperatures per firmware that the gateway ran when it sent them.
+
+    The firmware is that of the newest registry version at the message's arrival, so a later
+    change of the registry never moves an earlier message."""
+    body = T.StructType([SENSOR_BODY["IoTHub"], SENSOR_BODY["temperature"]])
+    messages = _messages(spark, root).select(
+        "partition", "sequence_number", "enqueued_time", parse_json(F.col("body").cast("string"), body).alias("_j")).select(
+        "partition", "sequence_number", "enqueued_time",
+        json_field("_j", "IoTHub", "ConnectionDeviceId").alias("connection_device_id"),
+        json_field("_j", "temperature").try_cast("double").alias("temperature")).distinct()
+    history = registry.registry_change_history(spark, root).select(
+        "connection_device_id", "committed_at", "version", "change", "firmware")
+    state = F.when(F.col("found.change") != "delete", F.col("found"))
+    dated = as_of_join(messages, history, ["connection_device_id"], "enqueued_time", "committed_at", ["version"])
+    per_gateway = dated.select("connection_device_id", "temperature", state.isNotNull().alias("registered"),
+                               state["firmware"].alias("firmware")).groupBy(
+        "registered", "firmware", "connection_device_id").agg(
+        F.count("*").alias("messages"), F.count("temperature").alias("known"), F.sum("temperature").alias("total"))
+    return per_gateway.groupBy("registered", "firmware").agg(
+        F.sum("messages").alias("messages"), F.count("connection_device_id").alias("gateways"),
+        F.sum(F.col("messages") - F.col("known")).alias("missing_temperature"),
+        F.try_divide(F.sum("total"), F.sum("known")).alias("temperature_avg"))
+
+
 def compact_table(spark: SparkSession, src: str, target_bytes: int = layout.DEFAULT_TARGET_BYTES) -> DataFrame:
     """Compact a bronze folder of small files into a new folder."""
     return layout.compact_files(spark, src, work_dir(spark, "telemetry-compacted"), target_bytes)

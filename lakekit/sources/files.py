@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.scalar import row_hash
+from lakekit.functions.scalar import json_field, json_parsed, parse_json, row_hash
 
 
 # --------------------------------------------------------------------- readers
@@ -46,17 +46,15 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
     return reader.csv(path)
 
 
-def scan_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-              corrupt_column: str | None = None) -> DataFrame:
-    """JSON lines from a file, folder or glob.  With ``corrupt_column`` damaged
-    lines keep their raw text there and all other columns are null."""
-    reader = spark.read
-    if schema is not None:
-        if corrupt_column:
-            schema = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType())])
-            reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-        reader = reader.schema(schema)
-    return reader.option("mode", "PERMISSIVE").json(path)
+def scan_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
+              corrupt_column: str = "corrupt_record") -> DataFrame:
+    """One row for each line of JSON-lines files, from a file, folder or glob.
+
+    A line that is not one complete JSON object, an empty one included, keeps its raw text in
+    ``corrupt_column`` and has nulls everywhere else."""
+    lines = spark.read.text(path).select("value", parse_json("value", schema).alias("parsed"))
+    return lines.select(*[json_field("parsed", name).alias(name) for name in schema.names],
+                        F.when(~json_parsed("parsed"), F.col("value")).alias(corrupt_column))
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -36,16 +36,26 @@ def test_to_minor_units_truncates(spark):
 
 def test_is_json_object(spark):
     # Made up for the test: complete, truncated and non-object JSON texts.
-    texts = ['{"a": 1}', ' {"a": {"b": [1, 2]}}', '{"a": 1', "[1, 2]", "42", "", None, '{"a": 1} trailing',
-             '{"a": 1}{"b": 2}', '{"a": 1}}', "{'a': 1}", '{"a": 1, "a": 1}', '{"a": 1}\n']
-    df = one_col(spark, texts, "string")
+    good = ['{"a": 1}', ' {"a": {"b": [1, 2]}}', '{"a": 1, "a": 1}', '{"a": 1}\n', '{"a": "},{"}']
+    bad = ['{"a": 1', "[1, 2]", "42", "", " ", None, "null", '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}}', "{'a': 1}",
+           '{"a":1},"b":2', '{"a":1},"value":{"a":9}', '{"a":1},"record":[{"a":9}', '{"a":1},{"a":2}', '{"a":1},', '{"a":1,}',
+           '{"a":1}]', '[{"a":1}]', '{"a":NaN}', ',{"a":1}', "}", "{"]
+    df = one_col(spark, good + bad, "string")
     got = [r[0] for r in df.select(scalar.is_json_object("v")).collect()]
-    assert got == [True, True, *[False] * 9, True, True]
+    assert got == [True] * len(good) + [False] * len(bad)
     schema = T.StructType([T.StructField("a", T.StringType())])
     fields = df.select(scalar.parse_json("v", schema).alias("p")).select(scalar.json_field("p", "a"))
     assert [r[0] is not None for r in fields.collect()] == got  # decoded or quarantined, never both
 
 
+def test_mistyped_json_fields_only_null_themselves(spark):
+    schema = T.StructType.fromDDL("a string, n long, o struct<x: long, y: string>, l array<struct<z: double, w: string>>")
+    text = '{"a": "t", "n": "no", "o": {"x": "no", "y": "u"}, "l": [{"z": 1.5, "w": "v"}]}'
+    r = one_col(spark, [text, '{"n": 3}'], "string").select(scalar.parse_json("v", schema).alias("p")).select(
+        *[scalar.json_field("p", name).alias(name) for name in schema.names], scalar.json_field("p", "o", "y").alias("y")).collect()
+    assert (r[0].a, r[0].n, r[0].o.x, r[0].y, r[0].l[0].z, r[1].n) == ("t", None, None, "u", 1.5, 3)
+
+
 def test_utc_date_and_hour_ignore_session_zone(spark):
     ts = dt.datetime(2026, 3, 2, 23, 30, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(ts,)], "t timestamp")

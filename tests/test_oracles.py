@@ -11,6 +11,7 @@ from lakekit.plans import activity, ml, registry, runlog, shop, telemetry, wareh
 CASES = {
     "nation_trade": (warehouse.nation_trade, warehouse.NATION_TRADE_SQL),
     "outages": (telemetry.outages, telemetry.OUTAGES_SQL),
+    "order_attribution": (shop.order_attribution, shop.ORDER_ATTRIBUTION_SQL),
     "sessions": (shop.sessions, shop.SESSIONS_SQL),
     "pricing_summary": (warehouse.pricing_summary, warehouse.PRICING_SUMMARY_SQL),
     "regional_suppliers": (warehouse.regional_suppliers, warehouse.REGIONAL_SUPPLIERS_SQL),
