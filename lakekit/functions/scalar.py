@@ -91,11 +91,11 @@ def json_parsed(parsed) -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
-def json_field(parsed: str, *path: str) -> Column:
+def json_field(parsed, *path: str) -> Column:
     """A field, by the names that lead to it, of a column made by :func:`parse_json`.
 
     Null when the text was not one object."""
-    value = F.col(parsed)["record"][0]
+    value = col(parsed)["record"][0]
     for name in path:
         value = value[name]
     return F.when(json_parsed(parsed), value)

@@ -8,31 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[str],
-                   drop: Sequence[str] = ()) -> DataFrame:
-    """Keep and rename columns (``{old: new}``, or a list to keep), then drop some."""
-    if isinstance(mapping, Mapping):
-        out = df.select(*[F.col(k).alias(v) for k, v in mapping.items()])
-    else:
-        out = df.select(*mapping)
-    return out.drop(*drop) if drop else out
-
-
-def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
-    """Rows where ``cond`` is true (false and null drop the row)."""
-    return df.where(cond)
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
+ANY_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_NUMBERS = {**dict.fromkeys(("tinyint", "smallint", "int", "bigint"), WHOLE_NUMBER),
+            **dict.fromkeys(("float", "double", "decimal"), ANY_NUMBER)}
 
 
 def coerce_columns(df: DataFrame, types: Mapping[str, str],
                    sentinels: Mapping[str, object] | None = None) -> DataFrame:
     """Cast text columns; a sentinel text (e.g. ``'NA'``) maps to a given value.
 
-    Unconvertible text becomes null (``try_cast``), never an error.
+    A number must be written in digits, with spaces around it at most: a point makes a text
+    unfit for a whole number, and words such as ``NaN`` are no numbers.  Text that does not fit
+    or is out of the type's range becomes null, never an error.
     """
     sentinels = sentinels or {}
     cols = {}
     for c, t in types.items():
         expr = F.col(c).try_cast(t)
+        pattern = _NUMBERS.get(t.lower().replace("long", "bigint").replace("integer", "int").split("(")[0].strip())
+        if pattern:
+            expr = F.when(F.col(c).rlike(pattern), expr)
         if c in sentinels:
             s, v = sentinels[c] if isinstance(sentinels[c], tuple) else ("NA", sentinels[c])
             expr = F.when(F.col(c) == F.lit(s), F.lit(v).cast(t)).otherwise(expr)

@@ -13,29 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_exists(left: DataFrame, right: DataFrame, on, cond: Column | None = None) -> DataFrame:
-    """Left rows with at least one matching right row, each at most once (semi-join)."""
-    r = right.where(cond) if cond is not None else right
-    return left.join(r, on, "left_semi")
-
-
 def join_missing(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Left rows with no matching right row (anti-join; null keys match nothing)."""
     return left.join(right, on, "left_anti")
 
 
-def join_nested_lookup(df: DataFrame, array_col: str, dim: DataFrame, key: str, dim_key: str,
-                       alias: str = "item") -> DataFrame:
-    """Explodes an array of structs and joins each element's ``key`` field to a
-    dimension; unmatched elements vanish."""
-    exploded = df.withColumn(alias, F.explode(F.col(array_col)))
-    return exploded.join(dim, F.col(f"{alias}.{key}") == dim[dim_key], "inner")
-
-
 def join_variants(left: DataFrame, right: DataFrame, on, how: str) -> DataFrame:
     """``left``, ``right``, ``full``, ``left_semi``, ``left_anti`` equi-joins."""
     if how == "cross":
@@ -56,15 +38,6 @@ def filter_at_minimum(df: DataFrame, c: str, by: Sequence[str] | None = None) ->
     return df.join(lowest, [*by], "inner").where(F.col(c) == F.col("_min")).drop("_min")
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` rows (a sampling operator: the limit is the feature)."""
-    return df.limit(n)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str | None = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``.  Spark plans this as a distributed
     take-ordered (each task keeps its own top ``k``); the ranking then runs over

@@ -579,6 +579,27 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     return files.scan_json(spark, path, SHOP_EVENT_PAYLOAD, corrupt_column="corrupt_record")
 
 
+#: A field as damaged text shows it: its name, a colon, and a value whose end is still there.
+_TEXT_FIELD = r'"{name}"\s*:\s*"([^"\\]*)"'
+_NUMBER_FIELD = r'"{name}"\s*:\s*([0-9]{{1,18}})\s*[,}}]'
+
+
+@job
+def salvage_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """What is legible in the damaged lines of clickstream files, read as plain text.
+
+    A value counts only if its end is there, so none is ever shortened; lines that are complete
+    JSON objects give no row."""
+    def legible(name: str, pattern: str) -> Column:
+        pattern = pattern.format(name=name)
+        return F.when(F.col("value").rlike(pattern), F.regexp_extract("value", pattern, 1))
+
+    lines = spark.read.text(path).where(~is_json_object("value"))
+    return lines.select(F.col("value").alias("raw_text"),
+                        *[legible(name, _TEXT_FIELD).alias(name) for name in ("device", "event_name", "user_id")],
+                        legible("event_timestamp", _NUMBER_FIELD).cast("long").alias("event_timestamp"))
+
+
 @job
 def order_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each order with the traffic source of its buyer's last event at or before the order.

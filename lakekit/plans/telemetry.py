@@ -187,6 +187,21 @@ def land_bronze(spark: SparkSession, source_path: str, base: str, available_now:
     return spark.read.schema(schema).parquet(f"{base}/bronze")
 
 
+@job
+def land_run(spark: SparkSession, source_path: str, schema: T.StructType, base: str) -> DataFrame:
+    """One run of a landing job: takes in all envelope files that came since the last run, then stops.
+
+    All runs on one ``base`` folder share a landed table and a checkpoint.  Each lists itself there
+    before it starts, and each row carries the number of the run that added it.  What a broken-off
+    run left open is added, once, by the next one.  Returns all landed rows."""
+    runs = f"{base}/runs"
+    spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], "started_at timestamp").write.mode("append").parquet(runs)
+    number = spark.read.schema("started_at timestamp").parquet(runs).count()
+    stream = streams.stream_source(spark, source_path, schema).select(F.lit(number).alias("run"), "*")
+    streams.stream_land_raw(stream, f"{base}/landed", f"{base}/_checkpoint", available_now=True)
+    return spark.read.schema(stream.schema).parquet(f"{base}/landed")
+
+
 @job
 def bronze_ingest(spark: SparkSession, root: str, base: str | None = None, available_now: bool = True):
     """Land the raw envelope stream into the bronze table below ``base`` (default: a new

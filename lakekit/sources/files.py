@@ -57,15 +57,6 @@ def scan_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructTy
                         F.when(~json_parsed("parsed"), F.col("value")).alias(corrupt_column))
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` string per line; for inspecting damaged input."""
-    return spark.read.text(path)
-
-
 def scan_binary(spark: SparkSession, path: str, glob: str | None = None,
                 recursive: bool = False, with_content: bool = True) -> DataFrame:
     """One row per file: path, modificationTime, length and (optionally) content.
@@ -82,11 +73,6 @@ def scan_binary(spark: SparkSession, path: str, glob: str | None = None,
     return df if with_content else df.drop("content")
 
 
-def inline_table(spark: SparkSession, rows: Iterable, schema) -> DataFrame:
-    """A literal relation, e.g. a lookup or a change set."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 # --------------------------------------------------------------------- writers
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", files: int | None = None,
@@ -131,37 +117,12 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, header:
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
-def save_table(df: DataFrame, name: str, mode: str = "errorifexists", path: str | None = None,
-               fmt: str = "parquet", comment: str | None = None,
-               partition_by: Sequence[str] | None = None) -> str:
-    """Create or replace a catalog table from a query.  With ``path`` the table is
-    external (dropping it keeps the files)."""
-    w = df.write.mode(mode).format(fmt)
-    if path:
-        w = w.option("path", path)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
-    if comment:
-        df.sparkSession.sql(f"COMMENT ON TABLE {name} IS '{comment}'")
-    return name
-
-
 def tag_table(spark: SparkSession, name: str, **properties: str) -> None:
     """Attach table properties, e.g. ``quality='silver'``."""
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
 
 
-def save_view(df: DataFrame, name: str, temporary: bool = True) -> str:
-    """A named query evaluated on each read."""
-    if temporary:
-        df.createOrReplaceTempView(name)
-    else:
-        df.createOrReplaceGlobalTempView(name)
-    return name
-
-
 def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema: T.StructType | None = None, **options: str) -> DataFrame:
     """Expose files at ``path`` as a table without moving them."""

@@ -6,12 +6,14 @@ from __future__ import annotations
 import pytest
 
 from support import as_multiset, duck
-from lakekit.plans import activity, ml, registry, runlog, shop, telemetry, warehouse
+from lakekit.plans import activity, customers, films, ml, registry, runlog, shop, telemetry, warehouse
 
 CASES = {
     "nation_trade": (warehouse.nation_trade, warehouse.NATION_TRADE_SQL),
     "outages": (telemetry.outages, telemetry.OUTAGES_SQL),
     "order_attribution": (shop.order_attribution, shop.ORDER_ATTRIBUTION_SQL),
+    "typed_films": (films.typed_films, films.TYPED_FILMS_SQL),
+    "customer_view": (customers.customer_view, customers.CUSTOMER_VIEW_SQL),
     "sessions": (shop.sessions, shop.SESSIONS_SQL),
     "pricing_summary": (warehouse.pricing_summary, warehouse.PRICING_SUMMARY_SQL),
     "regional_suppliers": (warehouse.regional_suppliers, warehouse.REGIONAL_SUPPLIERS_SQL),
