@@ -4,7 +4,7 @@ Attention within a packed sequence stays inside each document, so a piece of n
 tokens costs about ``LINEAR * n + QUADRATIC * n * n``.  Documents are placed in
 descending length, each into the cheapest open sequence that has room for it.
 The number of sequences is the least that holds all tokens; what fits nowhere
-whole is cut and continues in the next cheapest one, so hardly any padding stays.
+whole fills the emptiest one, and its rest is placed as a shorter document, so hardly any padding stays.
 
 A task packs its own documents, a bounded window of tokens at a time: nothing is
 shuffled, and memory does not grow with the table.
@@ -27,7 +27,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 WINDOW_TOKENS = 1 << 22
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
-TRIED_SEQUENCES = 32
 CACHED_WORDS = 1_600_000
 GROUPED_WORDS = 200_000
 ID_BYTES = 4
@@ -63,26 +62,28 @@ def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[Piece]:
         if length > whole:
             tails.append((whole - length, document, whole))
     open_count = -(sum(tail[0] for tail in tails) // capacity)
-    # (cost, sequence, tokens in it): the cheapest comes first.
-    queue = [(0.0, sequence + i, 0) for i in range(open_count)]
-    for negative, document, start in sorted(tails):
+    # (cost, sequence, tokens in it), the cheapest first; and those too full for the document at hand, the emptiest first.
+    queue, full = [(0.0, sequence + i, 0) for i in range(open_count)], []
+    heapq.heapify(tails)
+    while tails:
+        negative, document, start = heapq.heappop(tails)
         left = -negative
-        while left:
-            passed = []
-            while queue and len(passed) < TRIED_SEQUENCES and capacity - queue[0][2] < left:
-                passed.append(heapq.heappop(queue))
-            if queue and capacity - queue[0][2] >= left:
-                cost, target, used = heapq.heappop(queue)
-            else:
-                passed.sort(key=lambda open_one: open_one[2])
-                cost, target, used = passed.pop(0)
-            for open_one in passed:
-                heapq.heappush(queue, open_one)
-            taken = min(left, capacity - used)
-            pieces.append(Piece(document, start, taken, target, used))
-            start, left, used = start + taken, left - taken, used + taken
-            if used < capacity:
-                heapq.heappush(queue, (cost + piece_cost(taken), target, used))
+        while full and capacity - full[0][0] >= left:
+            used, target, cost = heapq.heappop(full)
+            heapq.heappush(queue, (cost, target, used))
+        while queue and capacity - queue[0][2] < left:
+            cost, target, used = heapq.heappop(queue)
+            heapq.heappush(full, (used, target, cost))
+        if queue:
+            cost, target, used = heapq.heappop(queue)
+        else:
+            used, target, cost = heapq.heappop(full)
+        taken = min(left, capacity - used)
+        pieces.append(Piece(document, start, taken, target, used))
+        if taken < left:
+            heapq.heappush(tails, (taken - left, document, start + taken))
+        if used + taken < capacity:
+            heapq.heappush(queue, (cost + piece_cost(taken), target, used + taken))
     return pieces
 
 

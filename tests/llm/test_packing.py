@@ -38,6 +38,20 @@ def test_pack_keeps_all_tokens_in_the_fewest_sequences(lengths):
     assert sequences == -(-sum(lengths) // 16)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 63), min_size=1, max_size=300))
+def test_each_document_goes_to_the_cheapest_sequence_with_room(lengths):
+    """It is cut only while no open sequence has room for all of it."""
+    pieces = packing.pack(lengths, 64)
+    room, cost = dict.fromkeys((p.sequence for p in pieces), 64), defaultdict(float)
+    for p in pieces:
+        left = lengths[p.document] - p.start
+        fitting = [(cost[s], s) for s, free in room.items() if free >= left]
+        assert p.sequence == min(fitting)[1] if fitting else p.length < left
+        room[p.sequence] -= p.length
+        cost[p.sequence] += packing.piece_cost(p.length)
+
+
 def test_costs_are_balanced():
     pieces = packing.pack([9] * 4 + [1] * 28, 16)
     cost = defaultdict(float)
