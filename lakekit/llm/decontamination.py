@@ -28,6 +28,8 @@ from lakekit.llm.text import windows
 MASKS = ((0, 1, 2, 4, 7), (0, 1, 3, 6, 7), (0, 2, 3, 5, 6), (0, 3, 4, 5, 7))
 LEAST_WORDS = 8
 PASSAGE_WORDS = 13
+#: Up to this length an item is compared as a whole: a changed word near an end would leave too short a run.
+WHOLE_WORDS = 16
 LEAST_EQUAL = 0.75
 MISMATCH = 2
 BLOCK_CHARS = 16_000_000
@@ -85,9 +87,15 @@ class SeedIndex:
                 diagonals.update((item, int(at) - place) for item, place in self.places[low:high].tolist())
         best: dict[int, tuple[int, int, int]] = {}
         for item, shift in sorted(diagonals):
-            equal, start, length = overlap(hashes, self.words[item], shift)
-            needed = min(PASSAGE_WORDS, len(self.words[item]))
-            if length >= needed and equal >= LEAST_EQUAL * length and equal > best.get(item, (0,))[0]:
+            words = self.words[item]
+            if len(words) <= WHOLE_WORDS:
+                first, last = max(0, shift), min(len(hashes), shift + len(words))
+                equal = int(np.count_nonzero(hashes[first:last] == words[first - shift:last - shift]))
+                start, length, found = first, last - first, equal >= LEAST_EQUAL * len(words)
+            else:
+                equal, start, length = overlap(hashes, words, shift)
+                found = length >= PASSAGE_WORDS and equal >= LEAST_EQUAL * length
+            if found and equal > best.get(item, (0,))[0]:
                 best[item] = equal, start, length
         return [{"item_id": self.ids[item], "start": start, "length": length, "equal": equal}
                 for item, (equal, start, length) in sorted(best.items())]
@@ -113,8 +121,8 @@ def benchmark_matches(spark: SparkSession, text: Column, benchmark: DataFrame,
     """For each whole text an array of ``item_id, start, length, equal``, counted in words.
 
     ``benchmark`` has ``item_id`` and ``text``.  An item is reported when at least 13 of
-    its words (all of them if it has fewer) follow each other in the text and three
-    quarters or more are equal.  Items of fewer than eight words, which occur by
+    its words follow each other in the text and three quarters or more of these are equal;
+    an item of up to 16 words, when three quarters of all its words are.  Items of fewer than eight words, which occur by
     chance, and null ones match nothing, and so do null and empty texts.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()

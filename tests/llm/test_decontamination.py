@@ -39,6 +39,18 @@ def test_planted_passages(spark, documents, odd_rows, benchmark, block_chars):
     assert kept.count() == len(rows) - len(planted)
 
 
+def test_one_changed_word_in_short_items():
+    """A change at any place leaves the item in the text; half of an item is no match."""
+    for length in range(8, 20):
+        item = [f"w{i}" for i in range(length)]
+        index = dc.SeedIndex([(1, " ".join(item))])
+        for at in range(length):
+            changed = [*item[:at], "other", *item[at + 1:]]
+            for around in (["x"] * 5, []):
+                assert index.matches(" ".join([*around, *changed, *around])), (length, at)
+        assert not index.matches(" ".join(["x", *item[:length // 2], *["y"] * length]))
+
+
 def test_empty_tables(spark, documents, benchmark):
     none = benchmark[1].limit(0)
     assert dc.without_benchmark(spark, documents([(1, "a b c " * 9)]), none).count() == 1
