@@ -23,7 +23,7 @@ from lakekit.session import work_dir
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 TRAINING_DOCUMENTS = 10_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LEAST_SCORE = 0.5
 #: How many words the frequencies over all languages count for.
 PRIOR = 1000.0

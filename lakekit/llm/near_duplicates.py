@@ -48,6 +48,10 @@ SET_WORDS = 16
 #: Bits of the filter that tells which texts occur in a pair: 8 MB for any corpus.
 FILTER_BITS = 1 << 26
 
+#: Texts that a worker is handed at once; with Spark's 10,000, long ones fill its memory.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCHED_TEXTS = 1000
+
 _MULTIPLIERS = odd_multipliers(SAMPLES, seed=7)
 _SALTS = odd_multipliers(SAMPLES, seed=11)
 _BAND_PLACES = odd_multipliers(SAMPLES, seed=13).reshape(BANDS, BAND_ROWS)
@@ -179,8 +183,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
     if percent < 75:
         raise ValueError("the bands are laid out for similarities of 75 % and more")
     def save(rows: DataFrame, name: str) -> DataFrame:
-        path = work_dir(spark, name)
-        rows.write.parquet(path)
+        path, before = work_dir(spark, name), spark.conf.get(BATCH_ROWS)
+        spark.conf.set(BATCH_ROWS, str(min(int(before), BATCHED_TEXTS) if int(before) > 0 else BATCHED_TEXTS))
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(BATCH_ROWS, before)
         return spark.read.parquet(path)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
