@@ -5,16 +5,18 @@ every path the mean text length, punctuation and share of link text of its block
 taken together, fused into one score and smoothed over the page: article paragraphs
 share a path with long, punctuated text, menus one with short links.  Paths above a
 threshold show where the article is; its headings and short paragraphs come along.
+An article element is believed if its paths score like the best of the page.
 Elements that HTML or their names declare to be something else are left out first.
+The time grows in proportion to the page, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ ASIDE_NAMES = frozenset(
     "complementary contentinfo cookie cookies dialog disclaimer disqus footer form menu modal nav navbar "
     "navigation newsletter notice notices notification pagination popup promo promoted promotion related "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside these in a name, as in site-footer; has-sidebar names no sidebar.
+PLACE_NAMES = frozenset("area bar block bottom box container content global inner item items left links list main page "
+                        "primary right secondary section site slot top".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: An opening tag of the key ends open tags of its values.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -45,15 +50,22 @@ _NAME = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 
-class Element(NamedTuple):
+@dataclass(slots=True, eq=False)
+class Element:
     tag: str
-    path: str
-    left_out: bool
-    article: bool
-
-
-class Block(NamedTuple):
-    parents: tuple[int, ...]
+    path: int
+    parent: Element | None
+    left_out: bool = False
+    article: bool = False
+    link: bool = False
+    begin: int = 0  #: the number of blocks before it
+    end: int = 0  #: the number of blocks up to its end
+    around: Element | None = None  #: itself, or for inline elements the one that its text flows in
+
+
+@dataclass(slots=True)
+class Block:
+    number: int
     element: Element
     text: str
     linked: int
@@ -64,18 +76,39 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [(0, Element("", "", False, False))]
+        root = Element("", 0, None)
+        root.around = root
+        self.open, self.open_tags = [root], Counter()
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[Block] = []
-        self.count, self.parts, self.linked = 0, [], 0
-        self.has_article = False
+        self.parts, self.linked = [], 0
+
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        if self.rawdata.startswith("<!"):  # an unclosed comment or declaration lasts to the end
+            self.rawdata = ""
+        self.close()
+        self.end_block()
+        self.end_elements(0)
+        return self.blocks
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips sections such as <![if IE]>, whatever they are called."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            levels = [(number, e) for number, e in self.open if e.tag not in INLINE]
-            self.blocks.append(Block(tuple(n for n, _ in levels), levels[-1][1], text, self.linked))
+            self.blocks.append(Block(len(self.blocks), self.open[-1].around, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def end_elements(self, first: int) -> None:
+        for element in self.open[first:]:
+            element.end = len(self.blocks)
+            self.open_tags[element.tag] -= 1
+        del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
             self.parts.append(" ")
@@ -87,13 +120,14 @@ class PageReader(HTMLParser):
             self.close_to({"p"}, SCOPES)
             if tag in ENDS:
                 self.close_to(ENDS[tag], SCOPES - ENDS[tag])
-        parent = self.open[-1][1]
+        parent = self.open[-1]
         article = parent.article or tag in ("article", "main")
-        self.has_article = self.has_article or article
-        self.count += 1
-        self.open.append((self.count, Element(
-            tag, parent.path if tag in INLINE else f"{parent.path}/{tag}",
-            parent.left_out or self.is_aside(tag, dict(attrs), article), article)))
+        path = parent.path if tag in INLINE else self.paths.setdefault((parent.path, tag), len(self.paths) + 1)
+        element = Element(tag, path, parent, parent.left_out or self.is_aside(tag, dict(attrs), article), article,
+                          parent.link or tag == "a", len(self.blocks))
+        element.around = parent.around if tag in INLINE else element
+        self.open.append(element)
+        self.open_tags[tag] += 1
 
     @staticmethod
     def is_aside(tag: str, attrs: dict, article: bool) -> bool:
@@ -101,15 +135,20 @@ class PageReader(HTMLParser):
             return False
         if tag in NOT_TEXT or (tag == "header" and not article) or "hidden" in attrs:
             return True
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
-        return not ASIDE_NAMES.isdisjoint(_NAME.findall(names))
+        for name in " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower().split():
+            words = set(_NAME.findall(name)) - PLACE_NAMES
+            if words and words <= ASIDE_NAMES:
+                return True
+        return False
 
     def close_to(self, tags: set[str], stop: frozenset[str]) -> None:
         """Ends the innermost open element of ``tags``, unless one of ``stop`` lies in between."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
-            tag = self.open[i][1].tag
+            tag = self.open[i].tag
             if tag in tags:
-                del self.open[i:]
+                self.end_elements(i)
                 return
             if tag in stop:
                 return
@@ -120,18 +159,18 @@ class PageReader(HTMLParser):
         self.close_to({tag}, frozenset() if tag not in INLINE | {"p"} else SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1].left_out:
+        if not self.open[-1].left_out:
             self.parts.append(data)
-            if any(e.tag == "a" for _, e in self.open):
+            if self.open[-1].link:
                 self.linked += len(data)
 
 
-def path_scores(blocks: list[Block]) -> dict[str, float]:
+def path_scores(blocks: list[Block]) -> dict[int, float]:
     """The fused and smoothed score of every tag path of a page."""
     sums = defaultdict(lambda: np.zeros(4))
     for block in blocks:
         sums[block.element.path] += 1, len(block.text), len(_MARKS.findall(block.text)), block.linked
-    fused = {path: np.sqrt(chars / n) * (1 + marks / n) * max(0.0, 1 - linked / chars)
+    fused = {path: np.log1p(chars / n) * (1 + np.log1p(marks / n)) * max(0.0, 1 - linked / chars)
              for path, (n, chars, marks, linked) in sums.items()}
     row = np.convolve(np.pad([fused[b.element.path] for b in blocks], 2, "edge"), _KERNEL, "valid")
     smooth = defaultdict(list)
@@ -142,25 +181,26 @@ def path_scores(blocks: list[Block]) -> dict[str, float]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one block a line; empty if there is none."""
-    reader = PageReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
-    blocks = [b for b in reader.blocks if not b.element.left_out]
-    if reader.has_article:
-        blocks = [b for b in blocks if b.element.article]
+    blocks = [b for b in PageReader().read(html or "") if not b.element.left_out]
     if not blocks:
         return ""
     scores = path_scores(blocks)
     least = THRESHOLD * max(scores.values())
-    chosen = [b for b in blocks if scores[b.element.path] >= least] or blocks
-    if not reader.has_article:
+    article = [b for b in blocks if b.element.article]
+    if article and max(scores[b.element.path] for b in article) >= least:
+        blocks = article
+        scores = path_scores(blocks)
+        least = THRESHOLD * max(scores.values())
+    else:
         # The innermost element around all chosen blocks, with the headings right before it.
-        shared = [level for level in chosen[0].parents if all(level in b.parents for b in chosen)][-1]
-        first = next(i for i, b in enumerate(blocks) if shared in b.parents)
+        chosen = [b for b in blocks if scores[b.element.path] >= least]
+        shared = chosen[0].element
+        while shared.end <= chosen[-1].number:
+            shared = shared.parent.around
+        first = next(i for i, b in enumerate(blocks) if b.number >= shared.begin)
         while first and blocks[first - 1].element.tag in HEADINGS:
             first -= 1
-        blocks = [b for i, b in enumerate(blocks) if shared in b.parents or
+        blocks = [b for i, b in enumerate(blocks) if shared.begin <= b.number < shared.end or
                   (i >= first and b.element.tag in HEADINGS and i < first + 3)]
     linked, length = defaultdict(int), defaultdict(int)
     for b in blocks:
@@ -171,7 +211,11 @@ def main_text(html: str | None) -> str:
 
 
 def article_text(html: Column) -> Column:
-    """The main text of each whole page; an empty string for a null or empty page."""
+    """The main text of each whole page; an empty string for a null or empty page.
+
+    Pages of any length are read whole.  Each row counts for itself, so repeated pages give equal
+    texts, and an empty table gives no rows.
+    """
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in batches:
             yield pa.array([main_text(page.as_py()) for page in pages], pa.string())

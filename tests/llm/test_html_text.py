@@ -2,6 +2,7 @@
 
 import html as html_lib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,16 +20,41 @@ PAGES = [
     ('<article><p><b>Open tags.<br><p>Next <a href="#">link</a> here.<div class="cookie-notice">We use '
      "cookies.</div></article>", "Open tags.\nNext link here."),
     ('<script>var t = "</p><article>";</script><p>only text</p>', "only text"),
-    ("<article></article><div>ad</div>", ""), ("plain text only", "plain text only"),
+    ('<article></article><div class="ad">ad</div>', ""), ("plain text only", "plain text only"),
     ("<p>", ""), ("", ""), (None, ""), ("<p>" * 3000 + "deep", "deep"),
 ]
 
 
+PARAGRAPH = "A sentence with a comma, and more of it to read. " * 4
+ITEM = "One long entry, with many marks; and so on. " * 11
+ARTICLE = "\n".join([PARAGRAPH.strip()] * 3)
+PAGES += [
+    ("<p>a, b.</p><![foo[x]]><p>c, d.</p><![endif]>", "a, b.\nc, d."), ("<p>a, b.</p><!-- never closed <p>c", "a, b."),
+    (f'<div class="text">{f"<p>{PARAGRAPH}</p>" * 3}</div><div class="comments"><article><p>Nice, I think.</p></article></div>', ARTICLE),
+    (f'<div class="has-sidebar"><article>{f"<p>{PARAGRAPH}</p>" * 3}</article><div class="sidebar-left">x, y.</div></div>', ARTICLE),
+    (f"<article></article><div>{f'<p>{PARAGRAPH}</p>' * 3}</div>", ARTICLE),
+    (f"<div>{f'<p>{PARAGRAPH}</p>' * 10}</div><ul>{f'<li>{ITEM}</li>' * 5}</ul>",
+     "\n".join([PARAGRAPH.strip()] * 10 + [ITEM.strip()] * 5)),
+]
+
+
 @pytest.mark.parametrize("page,text", PAGES)
 def test_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["<span>", "<div>", "<a>", "</b>", "<p><i>", "<ul><li>"])
+def test_time_grows_with_the_length(tag):
+    def seconds(count):
+        page = f"{tag}word, " * count
+        start = time.process_time()
+        assert html_text.main_text(page) or tag == "<a>"
+        return time.process_time() - start
+
+    seconds(100)
+    assert min(seconds(40_000) for _ in range(2)) < 40 * max(0.01, min(seconds(4_000) for _ in range(3)))
+
+
 def test_column_keeps_rows_and_clashing_names(spark):
     pages = spark.createDataFrame([(1, "x", p) for p, _ in PAGES] * 2, "page_id long, text string, html string")
     out = pages.withColumn("text", html_text.article_text(F.col("html"))).collect()
