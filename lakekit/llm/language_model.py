@@ -17,6 +17,7 @@ after n - 2 of them (a Dirichlet prior): it needs exact counts and nothing else.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ ORDER = 3
 #: How many words the shorter context's estimate counts for.
 PRIOR = 8.0
 ADDED = 0.1
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 19
+#: The ranges are counted in so many parts, one after the other, so that only a part of all keys is on disk at once.
+RANGE_PARTS = 4
 LEAST_RANGES = 1 << 10
 RANGE_TOKENS = 1 << 24
 #: Lets Spark free what a step has shuffled as soon as its result is written.
@@ -99,10 +102,14 @@ def chunk_keys(words: bytes, ids: bytes, lengths: bytes) -> tuple[np.ndarray, np
     return distinct, places, inside, sizes
 
 
+def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """The range, of so many of equal width, that each key is in."""
+    return ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
 def range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of equal width begins among sorted keys, and the end."""
-    own = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    return np.searchsorted(own, np.arange(ranges + 1).astype(np.uint64))
+    """Where each range begins among sorted keys, and the end."""
+    return np.searchsorted(range_of(keys, ranges), np.arange(ranges + 1).astype(np.uint64))
 
 
 def narrow(counts: np.ndarray) -> bytes:
@@ -130,13 +137,18 @@ def unpack_keys(data: bytes, count: int) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def count_keys(ranges: int):
-    """Rows of ``COUNTS`` from chunks: each distinct key once, with its count in training texts."""
+def count_keys(ranges: int, part: int):
+    """Rows of ``COUNTS`` from chunks: each distinct key once, with its count in training texts.
+
+    Only ranges whose number leaves the remainder ``part`` are counted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, training, lengths, words, ids in zip(*(column.to_pylist() for column in batch.columns)):
-                keys, places, inside, sizes = chunk_keys(words, ids, lengths)
+                sizes = np.frombuffer(lengths, np.int64)
+                keys, inside = gram_keys(np.frombuffer(words, np.uint64)[np.frombuffer(ids, np.uint32)], sizes)
+                inside &= range_of(keys, ranges) % np.uint64(RANGE_PARTS) == part
                 trained = np.broadcast_to(np.repeat(np.frombuffer(training, bool), sizes), inside.shape)[inside]
+                keys, places = np.unique(keys[inside], return_inverse=True)
                 n = np.bincount(places[trained], minlength=len(keys))
                 bounds = range_bounds(keys, ranges)
                 full = np.flatnonzero(np.diff(bounds))
@@ -220,9 +232,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, text
     tokens, size = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0)),
                               F.coalesce(F.sum(F.octet_length("ids") / 4), F.lit(0)).cast("long")).first()
     ranges = max(LEAST_RANGES, -(-size // RANGE_TOKENS))
-    answers = stored(chunks.select("chunk", "training", "lengths", "words", "ids")
-                     .mapInArrow(count_keys(ranges), COUNTS)
-                     .groupBy("range").applyInArrow(add_up, ANSWERS), "corpus-counts")
+    counted = [stored(chunks.select("chunk", "training", "lengths", "words", "ids")
+                      .mapInArrow(count_keys(ranges, part), COUNTS)
+                      .groupBy("range").applyInArrow(add_up, ANSWERS), "corpus-counts") for part in range(RANGE_PARTS)]
+    answers = reduce(DataFrame.unionByName, counted)
     words = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     scores = (chunks.drop("training", "trained").groupBy("chunk")
               .cogroup(answers.drop("words").groupBy("chunk"))
