@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from lakekit.llm.batches import small_batches
 from lakekit.llm.components import connected_components
 from lakekit.llm.text import mix, odd_multipliers, shingle_set
 from lakekit.session import work_dir
@@ -48,9 +49,8 @@ SET_WORDS = 16
 #: Bits of the filter that tells which texts occur in a pair: 8 MB for any corpus.
 FILTER_BITS = 1 << 26
 
-#: Texts that a worker is handed at once; with Spark's 10,000, long ones fill its memory.
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCHED_TEXTS = 1000
+#: A set that more than one in so many documents share is joined without a shuffle; there are fewer such sets than this.
+HOT_SHARE = 1 << 10
 
 _MULTIPLIERS = odd_multipliers(SAMPLES, seed=7)
 _SALTS = odd_multipliers(SAMPLES, seed=11)
@@ -183,19 +183,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
     if percent < 75:
         raise ValueError("the bands are laid out for similarities of 75 % and more")
     def save(rows: DataFrame, name: str) -> DataFrame:
-        path, before = work_dir(spark, name), spark.conf.get(BATCH_ROWS)
-        spark.conf.set(BATCH_ROWS, str(min(int(before), BATCHED_TEXTS) if int(before) > 0 else BATCHED_TEXTS))
-        try:
+        path = work_dir(spark, name)
+        with small_batches(spark):
             rows.write.parquet(path)
-        finally:
-            spark.conf.set(BATCH_ROWS, before)
         return spark.read.parquet(path)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     features = save(docs.select("doc_id", F.col("text").cast("binary"))
                     .mapInArrow(_features, FEATURES), "shingle-features")
     usable = features.where("doc_id is not null and n_shingles > 0")
-    classes = usable.groupBy("set_id").agg(F.min("doc_id").alias("head"))
+    classes = save(usable.groupBy("set_id").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")),
+                   "shingle-sets")
     heads = save(usable.join(classes.select("set_id", F.col("head").alias("doc_id")), ["set_id", "doc_id"])
                  .dropDuplicates(["set_id", "doc_id"]), "shingle-classes")
 
@@ -216,11 +214,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text",
                 links = links.union(found)
                 components = connected_components(spark, links)
 
-    return (features.join(classes, "set_id", "left")
-            .join(components.toDF("head", "component"), "head", "left")
+    labels = classes.join(components.toDF("head", "component"), "head", "left").select(
+        "set_id", "copies", F.coalesce("component", "head").alias("component"))
+    return (_labelled(features.select("doc_id", "n_shingles", "set_id"), labels)
             .select("doc_id", "n_shingles",
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id"))
-                    .alias("component_id"))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -238,6 +236,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "t
     return single.unionByName(docs.where("doc_id is null"))
 
 
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row with the ``component`` of its set, null if it has none.
+
+    A shuffle would send all rows of a very common set to one task, so the few labels of
+    such sets are sent to the rows instead.
+    """
+    least = -(-rows.count() // HOT_SHARE)
+    hot = F.broadcast(labels.where(F.col("copies") > least).drop("copies"))
+    others = rows.where("set_id is not null").join(hot, "set_id", "left_anti")
+    return rows.join(hot, "set_id").unionByName(
+        others.join(labels.where(F.col("copies") <= least).drop("copies"), "set_id", "left")).unionByName(
+        rows.where("set_id is null").withColumn("component", F.lit(None).cast("long")))
+
+
 def _shared_buckets(heads: DataFrame) -> DataFrame:
     """``band, key, id`` of every bucket with several members, its size and least member."""
     rows = heads.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))

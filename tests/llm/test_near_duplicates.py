@@ -115,3 +115,13 @@ def test_components_of_long_chains(spark):
     links = [(i + 1, i) for i in range(50)] + [(100, 90), (90, 100), (7, 7), (200, None)]
     found = connected_components(spark, spark.createDataFrame(links, "x long, y long")).collect()
     assert {r.node: r.component for r in found} == {**{i: 0 for i in range(51)}, 90: 90, 100: 90}
+
+
+def test_a_very_common_text_is_not_gathered_in_one_task(spark, documents):
+    common = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, common if i % 10 == 0 else f"text {i} of its own with number {i * 7}") for i in range(1, 3000)]
+    rows += [(i, "") for i in range(3000, 3100)]
+    labels = near_duplicates.near_duplicates(spark, documents(rows))
+    compare(labels.collect(), rows)
+    broadcasts = labels._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in broadcasts
