@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.llm import decontamination, languages, near_duplicates, packing
+from lakekit.llm.batches import small_batches
 from lakekit.llm.queries import tokenizer_file
 from lakekit.session import work_dir
 from lakekit.sources.tables import read_table
@@ -23,7 +24,9 @@ from lakekit.sources.tables import read_table
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters and a clear language, by a model of the labelled ones."""
-    return languages.with_known_language(spark, docs, languages.train(docs))
+    with small_batches(spark):
+        model = languages.train(docs)
+    return languages.with_known_language(spark, docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
