@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.functions.scalar import row_hash
 from lakekit.sources.files import scan_binary
@@ -74,6 +75,59 @@ def cluster_files(df: DataFrame, dst: str, cols: list[str], target_bytes: int =
     return spark.read.format(fmt).load(dst)
 
 
+def two_way_files(df: DataFrame, dst: str, first: str, second: str, files: int = 64,
+                  target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+    """Writes at most ``files`` files such that a value of either column is in few of them.
+
+    The rows are cut into slices of about equal size along the first column, and each slice
+    is cut in the same way along the second.  A value of one column is then in about the
+    square root of all files.  The other column and a row hash come next in each order, so
+    that a value with very many rows is spread too.  ``df`` should be a stored table, as the
+    cuts come from a sample that is read first.
+    """
+    if files < 1:
+        raise ValueError("at least one file is needed")
+    spark, slices = df.sparkSession, math.isqrt(files)
+    sliced = f"{dst}-slices"
+    tasks = max(1, math.ceil(sum(total_bytes(spark, path) for path in _folders(df)) / target_bytes / slices))
+    order = [F.col(first).asc_nulls_first(), F.col(second).asc_nulls_first(), row_hash(df)]
+    (df.repartitionByRange(slices * tasks, *order)
+     .withColumn("_slice", F.floor(F.spark_partition_id() / tasks).cast("int"))
+     .write.partitionBy("_slice").parquet(sliced))
+    rows = spark.read.schema(T.StructType([*df.schema, T.StructField("_slice", T.IntegerType())])).parquet(sliced)
+    for number in range(slices):
+        part = rows.where(F.col("_slice") == number).drop("_slice")
+        order = [F.col(second).asc_nulls_first(), F.col(first).asc_nulls_first(), row_hash(part)]
+        part.repartitionByRange(files // slices, *order).write.mode("append").parquet(dst)
+    return spark.read.schema(df.schema).parquet(dst)
+
+
+def _folders(df: DataFrame) -> set[str]:
+    return {path.rsplit("/", 1)[0] for path in df.inputFiles()}
+
+
+def files_by_value(stored: DataFrame, columns: list[str]) -> DataFrame:
+    """For each value of the columns, its rows and the files that a lookup has to open.
+
+    A reader skips a file if the value lies outside the file's range, from its least to its
+    greatest value; for null, if the file has no null.  Values are compared as text.
+    """
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in columns)))
+    counts = (stored.select(F.col("_metadata.file_path").alias("file"), pairs.alias("pair"))
+              .groupBy("file", "pair.column_name", "pair.value").agg(F.count("*").alias("n")))
+    ranges = counts.groupBy("file", "column_name").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.max(F.col("value").isNull()).alias("has_null"))
+    # One row for each column, with as many ranges as there are files.
+    by_column = ranges.groupBy("column_name").agg(F.collect_list(F.struct("low", "high", "has_null")).alias("ranges"))
+    values = counts.groupBy("column_name", "value").agg(F.sum("n").alias("row_count"))
+    needed = F.filter("ranges", lambda r: F.when(F.col("value").isNull(), r["has_null"])
+                      .otherwise(F.col("value").between(r["low"], r["high"])))
+    return values.join(F.broadcast(by_column), "column_name").select(
+        "column_name", "value", "row_count", F.size(needed).cast("long").alias("files_needed"),
+        F.size("ranges").cast("long").alias("files_total"))
+
+
 def file_actions(log: DataFrame) -> DataFrame:
     """Per data file of a versioned table: when it was added and removed, and
     whether it is live in the latest version.

@@ -420,6 +420,16 @@ def cluster_silver(spark: SparkSession, root: str, column: str = "connection_dev
     return out.select(*cols)
 
 
+@job
+def two_way_layout(spark: SparkSession, root: str, files: int = 64) -> DataFrame:
+    """Store silver rows for lookups by gateway and by day; how many files each lookup opens."""
+    base = work_dir(spark, "telemetry-two-way")
+    _silver(spark, root).withColumn("event_date", F.to_date("event_enqueued_utc_time")).write.parquet(f"{base}/silver")
+    stored = layout.two_way_files(spark.read.parquet(f"{base}/silver"), f"{base}/files",
+                                  "connection_device_id", "event_date", files)
+    return layout.files_by_value(stored, ["connection_device_id", "event_date"])
+
+
 @job
 def layout_report(spark: SparkSession, root: str) -> DataFrame:
     """File count and sizes of the written silver and gold tables."""

@@ -87,11 +87,12 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", files: int |
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True,
-              sep: str = ",") -> str:
-    """Delimited export.  Quotes and escapes are RFC-4180 style so text with commas,
+              sep: str = ",", file_rows: int = 1_000_000) -> str:
+    """Delimited export, at most ``file_rows`` rows to a file: a reader takes each file as one task.  Quotes and escapes are RFC-4180 style so text with commas,
     quotes and newlines survives; null is written unquoted-empty and empty text
     as a quoted empty string, so the two stay distinct."""
-    (df.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
+    (df.write.mode(mode).option("maxRecordsPerFile", file_rows)
+     .option("header", str(header).lower()).option("sep", sep)
      .option("quote", '"').option("escape", '"').option("nullValue", "")
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
