@@ -1,4 +1,4 @@
-"""How much text a Python worker is handed at once."""
+"""How much text tasks and their Python workers take in at once."""
 
 from __future__ import annotations
 
@@ -8,19 +8,25 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 #: A worker's tables of words grow with its batches, and so do Spark's copies of them.
 MOST_BYTES = 4 << 20
+#: Shuffled texts wait in memory outside the heap until their task has read them.
+MOST_SHUFFLED = 16 << 20
 
 
 @contextmanager
-def small_batches(spark: SparkSession, most: int = MOST_BYTES) -> Iterator[None]:
-    """Hands workers about ``most`` bytes at once in all jobs that run inside.
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bounds the bytes that tasks read from a shuffle, and hand to workers at once, in all jobs that run inside.
 
-    A longer text is still handed over whole.
+    A longer text is still taken in whole.
     """
-    before = spark.conf.get(BATCH_BYTES)
-    spark.conf.set(BATCH_BYTES, str(most))
+    bounds = {BATCH_BYTES: MOST_BYTES, SHUFFLE_BYTES: MOST_SHUFFLED}
+    before = {name: spark.conf.get(name) for name in bounds}
+    for name, most in bounds.items():
+        spark.conf.set(name, str(most))
     try:
         yield
     finally:
-        spark.conf.set(BATCH_BYTES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
