@@ -1,5 +1,5 @@
 """File layout of written tables: listing and sizes, compaction, clustering, and
-commit-record (add/remove file) analysis.
+the files of a history that are still in use.
 
 Sizes come from a distributed listing (``binaryFile`` without content); the only
 values brought to the driver are a few totals used to choose file counts.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,18 +128,20 @@ def files_by_value(stored: DataFrame, columns: list[str]) -> DataFrame:
         F.size("ranges").cast("long").alias("files_total"))
 
 
-def file_actions(log: DataFrame) -> DataFrame:
-    """Per data file of a versioned table: when it was added and removed, and
-    whether it is live in the latest version.
+def files_in_use(history: DataFrame, keys: list[str]) -> DataFrame:
+    """Which stored files of an append-only history still hold a current row.
 
-    ``log`` holds one row per commit action with ``version`` (long), ``action``
-    ('add' or 'remove') and ``path``.  A file is live when its latest action is
-    an add.
+    ``history`` is read from its files and has ``version`` and ``change``.  A row is current
+    until a later version has one for the same key; a 'delete' never is.  For each file:
+    ``path``, ``added_version``, its ``row_count`` and ``current_rows``, whether it is
+    ``live``, and if not, the ``removed_version`` that replaced its last current row.
     """
-    per_file = log.groupBy("path").agg(
-        F.min(F.when(F.col("action") == "add", F.col("version"))).alias("added_version"),
-        F.max(F.when(F.col("action") == "remove", F.col("version"))).alias("removed_version"),
-        F.max_by("action", F.struct("version", (F.col("action") == "add").alias("_a"))).alias("_last"),
-    )
-    return per_file.select("path", "added_version", "removed_version",
-                           (F.col("_last") == "add").alias("live"))
+    rows = history.select(*keys, F.col("version").cast("long"), "change", F.col("_metadata.file_path").alias("path"))
+    following = F.lead("version").over(Window.partitionBy(*keys).orderBy("version"))
+    replaced = F.when(F.col("change") == "delete", F.col("version")).otherwise(following)
+    return (rows.withColumn("replaced", replaced).groupBy("path")
+            .agg(F.min("version").alias("added_version"), F.count("*").alias("row_count"),
+                 F.count_if(F.col("replaced").isNull()).alias("current_rows"), F.max("replaced").alias("last"))
+            .select("path", "added_version",
+                    F.when(F.col("current_rows") == 0, F.col("last")).alias("removed_version"),
+                    (F.col("current_rows") > 0).alias("live"), "row_count", "current_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.scalar import utc_date
-from lakekit.operators import changes, history
+from lakekit.operators import changes, history, layout
 from lakekit.operators.changes import Clause, ConstraintViolation
 from lakekit.operators.clean import dedupe_by_key
 from lakekit.session import job, work_dir
@@ -107,6 +107,14 @@ def _history(spark, root) -> DataFrame:
 HISTORY_COLUMNS = [*REGISTRY_COLUMNS, "version", "committed_at", "operation", "change"]
 
 
+@job
+def registry_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that each version of the registry's history added, and which are still in use."""
+    path = work_dir(spark, "registry-versions")
+    _history(spark, root).hint("rebalance", "version").write.partitionBy("version").parquet(path)
+    return layout.files_in_use(spark.read.parquet(path), KEYS)
+
+
 @job
 def registry_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into the registry; write the result as a new version."""

@@ -1,16 +1,12 @@
 """Pipeline run-log analytics: latest run, audit trail, lineage (direct and
-transitive), data-quality totals, run outcomes, and commit-record file actions."""
+transitive), data-quality totals and run outcomes."""
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.operators import layout
-from lakekit.session import job, work_dir
+from lakekit.session import job
 from lakekit.sources.tables import read_table
 
 FLOW_DEFINITION = "flow_definition struct<output_dataset: string, input_datasets: array<string>, flow_type: string>"
@@ -143,50 +139,6 @@ def runlog_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return run_outcomes(_events(spark, root))
 
 
-# ------------------------------------------------- versioned table commit records
-
-def commit_version(spark: SparkSession, df: DataFrame, base: str, version: int,
-                   replaces: list[str] | None = None) -> list[str]:
-    """Writes one table version's data files and its commit record.
-
-    The record (``_log/<version>.json``) holds one ``add`` per new data file and
-    one ``remove`` per file of the previous version it replaces.  Returns the new
-    version's data file paths (a listing, one row per file).
-    """
-    data = f"{base}/data/v{version}"
-    df.write.parquet(data)
-    added = [r["path"] for r in layout.file_listing(spark, data).select("path").collect()]
-    actions = [{"add": {"path": p, "dataChange": True}} for p in added]
-    actions += [{"remove": {"path": p, "dataChange": True}} for p in (replaces or [])]
-    spark.createDataFrame([(json.dumps(a),) for a in actions], "value string") \
-        .coalesce(1).write.text(f"{base}/_log/{version:020d}")
-    return added
-
-
-def read_commit_log(spark: SparkSession, base: str) -> DataFrame:
-    """(version, action, path) for every add/remove record of every commit."""
-    raw = spark.read.schema("add struct<path: string>, remove struct<path: string>") \
-        .json(f"{base}/_log/*/*.txt").withColumn("_file", F.col("_metadata.file_path"))
-    version = F.regexp_extract("_file", r"_log/(\d+)/", 1).cast("long")
-    return raw.select(version.alias("version"),
-                      F.when(F.col("add").isNotNull(), F.lit("add")).otherwise(F.lit("remove")).alias("action"),
-                      F.coalesce("add.path", "remove.path").alias("path"))
-
-
-@job
-def table_file_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Commit records of a versioned copy of the gateway registry (create, merge,
-    compaction) and each data file's added/removed versions and liveness."""
-    from lakekit.plans.registry import REGISTRY_COLUMNS, apply_changes
-    base = work_dir(spark, f"versioned-registry-{uuid.uuid4().hex[:6]}")
-    reg = read_table(spark, root, "device_registry").select(*REGISTRY_COLUMNS)
-    v0 = commit_version(spark, reg.repartition(4), base, 0)
-    merged = apply_changes(spark.read.parquet(f"{base}/data/v0"), read_table(spark, root, "device_changes"))
-    v1 = commit_version(spark, merged, base, 1, replaces=v0)
-    commit_version(spark, spark.read.parquet(f"{base}/data/v1").coalesce(1), base, 2, replaces=v1)
-    return layout.file_actions(read_commit_log(spark, base))
-
-
 # ------------------------------------------------------------------ the same results in plain SQL (DuckDB dialect)
 
 LATEST_UPDATE_SQL = """

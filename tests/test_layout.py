@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakekit.operators import layout
 from lakekit.operators.compare import multiset_equal
-from lakekit.plans import telemetry, warehouse
+from lakekit.plans import registry, telemetry, warehouse
 from lakekit.session import work_dir
 
 
@@ -55,3 +55,16 @@ def test_text_and_parquet_copies_count_the_same_rows(spark):
     assert [(r.format, r.cached, r.row_count) for r in got] == [
         (name, cached, 11) for name in ("csv", "parquet") for cached in (False, True)]
     assert all(r.seconds > 0 for r in got)
+
+
+def test_files_of_a_history_that_are_in_use(spark, odd):
+    path = work_dir(spark, "history-test")
+    spark.createDataFrame([("a", 0, "insert"), ("b", 0, "insert"), ("a", 1, "update"), ("c", 1, "insert"),
+                           ("b", 2, "delete"), ("a", 3, "update"), ("c", 4, "update")],
+                          "key string, version long, change string").coalesce(1).write.partitionBy("version").parquet(path)
+    got = layout.files_in_use(spark.read.parquet(path), ["key"]).orderBy("added_version").collect()
+    assert [tuple(r)[1:] for r in got] == [(0, 2, False, 2, 0), (1, 4, False, 2, 0), (2, 2, False, 1, 0),
+                                           (3, None, True, 1, 1), (4, None, True, 1, 1)]
+    files = registry.registry_files(spark, odd).agg(F.sum("row_count"), F.sum("current_rows")).first()
+    history = registry.registry_change_history(spark, odd)
+    assert files[0] == history.count() and 0 < files[1] <= files[0]
