@@ -7,8 +7,9 @@ Mahalanobis distance from the centre is beyond what nearly all usual texts keep.
 
 The estimate starts from the medians and from the most frequent values, and each step takes the
 closest three quarters anew until the determinant no longer falls; the smaller one wins.  A step
-is one grouped sum over all documents: they are summed by distance, so a group sends a few hundred
-rows however large it is, and all sums are of whole numbers, so their order does not matter.
+is one grouped sum over the documents of the groups whose determinant still falls: they are summed by
+distance, so a group sends a few hundred rows however large it is, and all sums are of whole numbers,
+so their order does not matter.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ CLOSEST = 0.75
 #: The share of usual texts that would be rejected if the vectors were normally distributed.
 REJECTED = 1e-6
 MOST_STEPS = 20
+#: A determinant whose logarithm sinks by less than this no longer falls.
+LEAST_FALL = 0.001
 #: The vectors are whole numbers from 0 to this.
 LEVELS = 1000
 #: Differences of this size do not matter, even where all usual texts are equal.
@@ -110,14 +113,17 @@ def chi_square_bound(share: float, degrees: int) -> float:
 
 #: The covariance of the closest part of a normal distribution is smaller than that of all.
 _WIDEN = CLOSEST / chi_square_share(chi_square_bound(CLOSEST, _SIZE), _SIZE + 2)
-ESTIMATE = "group string, start int, centre array<double>, inverse array<double>, determinant double"
+ESTIMATE = "group string, start int, centre array<double>, inverse array<double>, determinant double, falls boolean"
 
 
-def _estimate(group: str, start: int, centre: np.ndarray, covariance: np.ndarray) -> pa.Table:
+def _estimate(group: str, start: int, centre: np.ndarray, covariance: np.ndarray, before: float | None) -> pa.Table:
+    """``before`` is the determinant of the step before, if there was one."""
     covariance = covariance + np.eye(_SIZE) * TOLERANCE ** 2
+    determinant = float(np.linalg.slogdet(covariance)[1])
     return pa.table({"group": [group], "start": pa.array([start], pa.int32()), "centre": [centre.tolist()],
                      "inverse": [np.linalg.inv(covariance).ravel().tolist()],
-                     "determinant": [float(np.linalg.slogdet(covariance)[1])]})
+                     "determinant": [determinant if before is not None else np.inf],
+                     "falls": [before is None or determinant <= before - LEAST_FALL]})
 
 
 def first_estimates(rows: pa.Table) -> pa.Table:
@@ -128,8 +134,8 @@ def first_estimates(rows: pa.Table) -> pa.Table:
     low, middle, high = (np.argmax(below >= part, axis=1).astype(float) for part in (0.25, 0.5, 0.75))
     spread = np.diag(((high - low) / 1.349) ** 2)
     group = rows["group"][0].as_py()
-    return pa.concat_tables([_estimate(group, 0, middle, spread),
-                             _estimate(group, 1, np.argmax(held, axis=1).astype(float), spread)])
+    return pa.concat_tables([_estimate(group, 0, middle, spread, None),
+                             _estimate(group, 1, np.argmax(held, axis=1).astype(float), spread, None)])
 
 
 def next_estimate(rows: pa.Table) -> pa.Table:
@@ -142,7 +148,7 @@ def next_estimate(rows: pa.Table) -> pa.Table:
     for i, j in _PAIRS:
         squares[i, j] = squares[j, i] = rows[f"q{i}_{j}"][:last].to_numpy().sum() / counts[last - 1]
     return _estimate(rows["group"][0].as_py(), rows["start"][0].as_py(), sums,
-                     (squares - np.outer(sums, sums)) * _WIDEN)
+                     (squares - np.outer(sums, sums)) * _WIDEN, rows["determinant"][0].as_py())
 
 
 def squared_distance(shares: Column, centre: Column, inverse: Column) -> Column:
@@ -172,27 +178,29 @@ def group_names(spark: SparkSession, rows: DataFrame, depth: int) -> DataFrame:
 
 def robust_estimates(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The minimum-covariance-determinant estimate of each ``group`` from the ``shares`` of all its rows."""
-    def stored(estimates: DataFrame) -> DataFrame:
-        path = work_dir(spark, "estimates")
-        estimates.write.parquet(path)
-        return spark.read.schema(ESTIMATE).parquet(path)
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        path = work_dir(spark, name)
+        found.write.parquet(path)
+        return spark.read.schema(found.schema).parquet(path)
 
+    rows = stored(rows.select("group", "shares"), "quality-shares")
     values = rows.select("group", F.posexplode("shares").alias("share", "value")).groupBy("group", "share", "value")
-    found = stored(values.agg(F.count("*").alias("n")).groupBy("group").applyInArrow(first_estimates, ESTIMATE))
+    found = stored(values.agg(F.count("*").alias("n")).groupBy("group").applyInArrow(first_estimates, ESTIMATE),
+                   "estimates")
     sums = [F.sum(F.col("shares")[i]).alias(f"s{i}") for i in range(_SIZE)]
     squares = [F.sum(F.col("shares")[i] * F.col("shares")[j]).alias(f"q{i}_{j}") for i, j in _PAIRS]
-    before = None
+    distance = F.round(16 * F.log2(1 + squared_distance(F.col("shares"), F.col("centre"), F.col("inverse"))))
+    settled = found.where("not falls")
     for _ in range(MOST_STEPS):
-        distance = F.round(16 * F.log2(1 + squared_distance(F.col("shares"), F.col("centre"), F.col("inverse"))))
-        found = stored(rows.join(found, "group").groupBy("group", "start", distance.cast("int").alias("distance"))
+        found = stored(rows.join(found.where("falls"), "group")
+                       .groupBy("group", "start", "determinant", distance.cast("int").alias("distance"))
                        .agg(F.count("*").alias("n"), *sums, *squares)
-                       .groupBy("group", "start").applyInArrow(next_estimate, ESTIMATE))
-        total = found.agg(F.sum(F.round("determinant", 3))).first()[0]
-        if total == before:
+                       .groupBy("group", "start").applyInArrow(next_estimate, ESTIMATE), "estimates")
+        settled = settled.union(found.where("not falls"))
+        if found.where("falls").isEmpty():
             break
-        before = total
-    return found.groupBy("group").agg(F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start"))
-                                      .alias("usual"))
+    return settled.union(found.where("falls")).groupBy("group").agg(
+        F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("usual"))
 
 
 def judge_quality(spark: SparkSession, docs: DataFrame, text: str = "text",

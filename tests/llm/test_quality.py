@@ -47,6 +47,19 @@ def test_estimate_ignores_a_quarter_of_bad_rows(spark):
     assert np.allclose(spread, np.hypot([5, 10, 20, 40, 60, 80], quality.TOLERANCE), rtol=0.12)
 
 
+def test_settled_groups_leave_the_steps(spark, monkeypatch):
+    paths, work_dir = [], quality.work_dir
+    monkeypatch.setattr(quality, "work_dir", lambda *args: paths.append(work_dir(*args)) or paths[-1])
+    random = np.random.default_rng(5)
+    spread = random.normal(300, 15, (3000, 6)) + random.exponential(120, (3000, 1)) * [1, 1, -1, 1, -1, 1]
+    rows = [("equal", [500] * 6)] * 200 + [("wide", [int(x) for x in row]) for row in np.clip(spread, 0, 1000)]
+    found = quality.robust_estimates(spark, spark.createDataFrame(rows, "group string, shares array<long>"))
+    assert {r.group for r in found.collect()} == {"equal", "wide"}
+    steps = [path for path in paths if "/estimates-" in path]
+    assert len(steps) < quality.MOST_STEPS
+    assert {r.group for r in spark.read.parquet(steps[-1]).collect()} == {"wide"}
+
+
 def test_chi_square():
     assert abs(quality.chi_square_share(5.348, 6) - 0.5) < 1e-4
     assert abs(quality.chi_square_bound(0.95, 6) - 12.592) < 1e-3
