@@ -9,6 +9,7 @@ from lakekit.operators import layout
 from lakekit.operators.compare import multiset_equal
 from lakekit.plans import registry, telemetry, warehouse
 from lakekit.session import work_dir
+from lakekit.sources.files import partitioned_table
 
 
 def test_lookups_by_either_column_open_few_files(spark):
@@ -68,3 +69,10 @@ def test_files_of_a_history_that_are_in_use(spark, odd):
     files = registry.registry_files(spark, odd).agg(F.sum("row_count"), F.sum("current_rows")).first()
     history = registry.registry_change_history(spark, odd)
     assert files[0] == history.count() and 0 < files[1] <= files[0]
+
+
+def test_export_tasks_sort_few_stored_bytes(spark):
+    path = work_dir(spark, "export-test")
+    partitioned_table(spark, spark.range(16 << 20).withColumn("day", F.lit(1)), path, ["day"])  # 192 MB
+    stored = spark.read.parquet(path)
+    assert len(stored.inputFiles()) >= 12 and stored.count() == 16 << 20
