@@ -167,3 +167,17 @@ def test_refreshed_vectors_cover_every_item(spark):
                           5: ([5.0], True)}, 5)
     assert spark.read.parquet(path).count() == 5
     assert [i for i, (_, computed) in sorted(refresh()[0].items()) if computed] == [4, 5]
+
+
+def test_training_rows_use_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=1)
+    for per_task, tasks in ((1000, 1), (999, cores), (10, max(100, cores))):
+        spread = mlplan.spread_rows(rows, "id", per_task)
+        assert spread.rdd.getNumPartitions() == tasks and spread.distinct().count() == 1000
+
+
+def test_errors_are_counted_on_stored_scores(spark, sf01):
+    out = mlplan.contacts_error_analysis(spark, sf01)
+    assert out.inputFiles() and all("/contacts-scored-" in path for path in out.inputFiles())
+    assert out.agg(F.sum("row_count")).first()[0] == spark.read.parquet(f"{sf01}/campaign_contacts.parquet").count()
