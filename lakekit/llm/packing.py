@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -158,15 +158,24 @@ def text_encoder(tokenizer):
     return by_words if [ids(probe)] == list(by_words([probe])) else lambda texts: map(ids, texts)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str):
-    """The encoder of a worker, which keeps the words it has met from one task to the next."""
-    from tokenizers import Tokenizer
+class SharedEncoder:
+    """The encoder of a tokenizer that is broadcast by its definition.
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return text_encoder(tokenizer)
+    A worker builds it once and keeps the words it has met from one task to the next.  All of it
+    goes with the broadcast, as soon as the worker turns to other work.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def encode(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return text_encoder(tokenizer)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
@@ -182,7 +191,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     left out.  An empty table gives no pieces.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast(SharedEncoder(file.read()))
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
                         ("offset", pa.int64()), ("ids", pa.binary())])
@@ -200,7 +209,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         return pa.RecordBatch.from_arrays(columns, schema=schema), first + pieces[-1].sequence + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_encoder(definition.value)
+        encode = shared.value.encode
         end = id_bytes([end_id])
         # Unique for each task's sequences, and the same when a task is run again.
         first = TaskContext.get().partitionId() << 32

@@ -1,10 +1,12 @@
 """Packing: every id lies in one piece, sequences have no gaps and hardly any padding."""
 
+import gc
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -91,3 +93,16 @@ def test_all_documents(spark, sf01):
 
 def test_empty_table(spark, documents):
     assert packing.pack_documents(spark, documents([]), PATH).count() == 0
+
+
+def test_workers_let_go_of_the_words_they_met(spark, documents, odd_rows):
+    assert packing.pack_documents(spark, documents(odd_rows), PATH).count() > 0
+
+    def kept(batches):
+        gc.collect()
+        found = sum(type(x).__name__ == "WordIds" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([found] * len(batch), pa.int64())], ["kept"])
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    assert {row.kept for row in spark.range(0, tasks, 1, tasks).mapInArrow(kept, "kept long").collect()} == {0}
